@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enerflow.plans import clean, crisis, energy, market, quality
+from enerflow.plans import clean, crisis, energy, market, merge, profile, quality, refresh
 from enerflow.plans.crisis import DEFAULT_AS_OF, PAD_DAYS
+from enerflow.session import scratch_path
 from enerflow.sources import payloads
-from enerflow.sources.tables import Tables
+from enerflow.sources.tables import Tables, stream_pattern
+from enerflow.streaming import jobs as streams
 
 
 # ---- clean tables -------------------------------------------------------
@@ -345,3 +347,76 @@ def ingest_status_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed request: status, rows yielded or failure message."""
     t = Tables(spark, folder)
     return payloads.ingest_status(t.api_payloads, t.countries)
+
+
+# ---- incremental merges, nightly build, profile -------------------------
+
+def merge_price_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean prices built from rows before 2026-01-01, then the later rows merged in place."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "merge_price_batch")
+    return merge.merge_price_batch(spark, t.price_quotes, t.instruments, t.fx_quotes, root)
+
+
+def merge_fx_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean FX built from rows before 2026-01-01, then the later rows merged in place."""
+    root = scratch_path(spark, "merge_fx_batch")
+    return merge.merge_fx_batch(spark, Tables(spark, folder).fx_quotes, root)
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all eleven nightly tables; one row per table with its row count."""
+    out = scratch_path(spark, "nightly_refresh")
+    return refresh.nightly_refresh(spark, folder, out)
+
+
+def country_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per country across balance, trade, scorecards and crises."""
+    t = Tables(spark, folder)
+    overview = _overview(t)
+    first_low = crisis.crisis_analysis(_window_prices(t), t.instruments, t.countries,
+                                       t.energy_products, overview, "first")
+    performance = market.stock_performance(t.instruments, _clean_prices(t), t.countries,
+                                           t.energy_products, t.risk_free_rates, overview)
+    return profile.country_profile(t.countries, t.instruments, overview, _trade(t),
+                                   performance, first_low)
+
+
+# ---- streaming loads ------------------------------------------------------
+
+def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Price and FX payloads flattened from the payload stream, exactly once."""
+    base = scratch_path(spark, "stream_payload_ingest")
+    return streams.stream_payload_ingest(spark, stream_pattern(folder, "api_payloads"),
+                                         f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest raw quote per ticker and day maintained from the raw price stream."""
+    base = scratch_path(spark, "stream_latest_quotes")
+    return streams.stream_latest_quotes(spark, stream_pattern(folder, "price_quotes"),
+                                        f"{base}/table", f"{base}/checkpoint")
+
+
+def stream_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean FX rates kept current from the raw rate stream."""
+    base = scratch_path(spark, "stream_fx_rates")
+    return streams.stream_fx_rates(spark, stream_pattern(folder, "fx_quotes"),
+                                   f"{base}/table", f"{base}/checkpoint")
+
+
+def stream_monthly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly native bars of known instruments maintained from the price stream."""
+    base = scratch_path(spark, "stream_monthly_price_bars")
+    return streams.stream_monthly_price_bars(spark, stream_pattern(folder, "price_quotes"),
+                                             Tables(spark, folder).instruments,
+                                             f"{base}/table", f"{base}/checkpoint")
+
+
+def stream_energy_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean energy observations appended from the raw energy stream."""
+    t = Tables(spark, folder)
+    base = scratch_path(spark, "stream_energy_observations")
+    return streams.stream_energy_observations(spark, stream_pattern(folder, "energy_series"),
+                                              t.countries, t.energy_products,
+                                              f"{base}/out", f"{base}/checkpoint")

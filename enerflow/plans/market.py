@@ -59,16 +59,17 @@ def benchmark_price_trends(prices: DataFrame, energy_products: DataFrame,
         pct_change(avg, F.lag(avg, 12).over(w)).alias("price_yoy_change_pct"))
 
 
-def monthly_price_bars(prices: DataFrame) -> DataFrame:
-    """Monthly bars per instrument: native and US-dollar mean, high and low
+def monthly_price_bars(prices: DataFrame, with_usd: bool = True) -> DataFrame:
+    """Monthly bars per instrument: native (and US-dollar) mean, high and low
     close, total volume and trading days."""
+    native = [exact_mean("close_price").alias("avg_close"),
+              F.max("close_price").alias("high_close"),
+              F.min("close_price").alias("low_close")]
+    usd = [exact_mean("close_price_usd").alias("avg_close_usd"),
+           F.max("close_price_usd").alias("high_close_usd"),
+           F.min("close_price_usd").alias("low_close_usd")] if with_usd else []
     return (prices.groupBy("ticker", month_start("trade_date").alias("period"))
-            .agg(exact_mean("close_price").alias("avg_close"),
-                 F.max("close_price").alias("high_close"),
-                 F.min("close_price").alias("low_close"),
-                 exact_mean("close_price_usd").alias("avg_close_usd"),
-                 F.max("close_price_usd").alias("high_close_usd"),
-                 F.min("close_price_usd").alias("low_close_usd"),
+            .agg(*native, *usd,
                  F.sum("volume").alias("total_volume"),
                  F.count("close_price").alias("trading_days")))
 
