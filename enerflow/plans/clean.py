@@ -255,3 +255,124 @@ def calendar(spark, start: str = "2000-01-01", end: str = "2025-12-31") -> DataF
         F.date_format("date_key", "EEEE").alias("day_name"),
         F.dayofweek("date_key").isin(1, 7).cast("int").alias("is_weekend"),
         F.date_format("date_key", "yyyy-MM").alias("year_month"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+# Each constant states what the matching plan returns, over the raw tables
+# registered as views under their own names.
+
+def _pct(cur: str, prev: str) -> str:
+    return f"CAST({cur} - {prev} AS DOUBLE) / NULLIF(CAST({prev} AS DOUBLE), 0) * 100"
+
+
+CLEAN_FX_RATES_CTE = f"""clean_fx_rates AS (
+  SELECT currency_pair, trade_date, close_rate,
+         {_pct('close_rate', 'lag(close_rate) OVER w')} AS daily_change_pct,
+         CAST(CASE WHEN currency_pair IS NOT NULL AND trade_date IS NOT NULL
+                    AND close_rate IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS is_valid
+  FROM (
+    SELECT currency_pair, CAST(trade_date AS DATE) AS trade_date,
+           CAST(close_rate AS DECIMAL(18,6)) AS close_rate
+    FROM fx_quotes
+    QUALIFY row_number() OVER (PARTITION BY currency_pair, trade_date
+                               ORDER BY api_fetched_at DESC, close_rate DESC NULLS LAST) = 1)
+  WINDOW w AS (PARTITION BY currency_pair ORDER BY trade_date))"""
+
+CLEAN_FX_RATES_SQL = f"WITH {CLEAN_FX_RATES_CTE}\nSELECT * FROM clean_fx_rates"
+
+CLEAN_STOCK_PRICES_CTE = f"""clean_stock_prices AS (
+  WITH latest AS (
+    SELECT * FROM price_quotes
+    WHERE ticker IN (SELECT ticker FROM instruments)
+    QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY api_fetched_at DESC,
+                               close_price DESC NULLS LAST, volume DESC NULLS LAST) = 1),
+  typed AS (
+    SELECT l.ticker, CAST(l.trade_date AS DATE) AS trade_date,
+           CAST(open_price AS DECIMAL(18,6)) AS open_price,
+           CAST(high_price AS DECIMAL(18,6)) AS high_price,
+           CAST(low_price AS DECIMAL(18,6)) AS low_price,
+           CAST(close_price AS DECIMAL(18,6)) AS close_price,
+           CAST(volume AS BIGINT) AS volume, i.currency, i.asset_type
+    FROM latest l JOIN instruments i ON l.ticker = i.ticker),
+  fx AS (
+    SELECT trade_date,
+           max(CASE WHEN currency_pair = 'USD/INR' THEN close_rate END) AS u,
+           max(CASE WHEN currency_pair = 'EUR/INR' THEN close_rate END) AS e
+    FROM clean_fx_rates GROUP BY trade_date)
+  SELECT t.ticker, t.trade_date, open_price, high_price, low_price, close_price,
+         CAST(CASE WHEN currency = 'USD' THEN close_price
+                   WHEN currency = 'INR' THEN CASE WHEN u <> 0 THEN round(close_price / u, 6) END
+                   WHEN currency = 'EUR' THEN CASE WHEN u <> 0 AND e <> 0 THEN
+                        round(CAST(close_price AS DECIMAL(38,6)) * CAST(e AS DECIMAL(38,6)) / u, 6) END
+                   ELSE 0 END AS DECIMAL(18,6)) AS close_price_usd,
+         volume,
+         {_pct('close_price', 'lag(close_price) OVER w')} AS daily_return_pct,
+         asset_type,
+         CAST(CASE WHEN close_price IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS is_valid
+  FROM typed t LEFT JOIN fx ON t.trade_date = fx.trade_date
+  WINDOW w AS (PARTITION BY t.ticker ORDER BY t.trade_date))"""
+
+CLEAN_STOCK_PRICES_SQL = (f"WITH {CLEAN_FX_RATES_CTE},\n{CLEAN_STOCK_PRICES_CTE}\n"
+                          "SELECT * FROM clean_stock_prices")
+
+KEPT_ENERGY_CTE = """kept_energy AS (
+  SELECT s.*, c.country_id, p.energy_product_id, p.annual_conversion_factor, p.annual_unit,
+         TRY_CAST(s.value AS DECIMAL(18,4)) AS raw_value
+  FROM energy_series s
+  JOIN countries c ON s.country_region_id = c.eia_code
+  JOIN energy_products p ON TRY_CAST(s.product_id AS BIGINT) = p.eia_product_id
+                        AND s.unit = p.eia_unit
+  WHERE s.value IS NOT NULL AND trim(s.value) <> '')"""
+
+CLEAN_ENERGY_OBSERVATIONS_CTE = """clean_energy_observations AS (
+  SELECT country_id, period_date AS period, CAST(year(period_date) AS INTEGER) AS year,
+         CAST(month(period_date) AS INTEGER) AS month, energy_product_id,
+         CASE WHEN activity_name = 'Generation' THEN 'Production' ELSE activity_name END AS activity_type,
+         raw_value, unit AS raw_unit,
+         CAST(raw_value * annual_conversion_factor AS DECIMAL(38,4)) AS annualized_value,
+         annual_unit, data_flag_description AS data_flag, 1 AS is_valid
+  FROM (SELECT *, CASE WHEN length(rtrim(period)) = 7 THEN CAST(rtrim(period) || '-01' AS DATE)
+                       WHEN length(rtrim(period)) = 4 THEN CAST(rtrim(period) || '-01-01' AS DATE)
+                  END AS period_date
+        FROM kept_energy))"""
+
+CLEAN_ENERGY_OBSERVATIONS_SQL = (f"WITH {KEPT_ENERGY_CTE},\n{CLEAN_ENERGY_OBSERVATIONS_CTE}\n"
+                                 "SELECT * FROM clean_energy_observations")
+
+CLEAN_MACRO_INDICATORS_CTE = """clean_macro_indicators AS (
+  SELECT c.country_id, CAST(i.year AS INTEGER) AS year,
+         CAST(max(CASE WHEN indicator_code = 'NY.GDP.MKTP.CD' THEN value END) AS DECIMAL(20,4)) AS gdp_usd,
+         CAST(trunc(max(CASE WHEN indicator_code = 'SP.POP.TOTL' THEN value END)) AS BIGINT) AS population,
+         max(CASE WHEN indicator_code = 'NY.GDP.MKTP.CD' THEN data_source END) AS gdp_data_source,
+         1 AS is_valid
+  FROM indicator_values i JOIN countries c ON i.country_code = c.eia_code
+  GROUP BY c.country_id, CAST(i.year AS INTEGER))"""
+
+CLEAN_MACRO_INDICATORS_SQL = f"WITH {CLEAN_MACRO_INDICATORS_CTE}\nSELECT * FROM clean_macro_indicators"
+
+MACRO_INDICATORS_BY_PRIORITY_SQL = """WITH rows AS (
+  SELECT c.country_id, CAST(i.year AS INTEGER) AS year, i.*
+  FROM indicator_values i JOIN countries c ON i.country_code = c.eia_code),
+gdp AS (
+  SELECT country_id, year, value, data_source FROM rows
+  WHERE indicator_code = 'NY.GDP.MKTP.CD'
+  QUALIFY row_number() OVER (
+    PARTITION BY country_id, year
+    ORDER BY CASE data_source WHEN 'World Bank' THEN 0 WHEN 'IMF' THEN 1 ELSE 2 END,
+             data_source, api_fetched_at DESC, value DESC) = 1),
+pop AS (
+  SELECT country_id, year, value FROM rows WHERE indicator_code = 'SP.POP.TOTL'
+  QUALIFY row_number() OVER (PARTITION BY country_id, year
+                             ORDER BY api_fetched_at DESC, value DESC) = 1),
+grp AS (SELECT DISTINCT country_id, year FROM rows)
+SELECT g.country_id, g.year, CAST(gdp.value AS DECIMAL(20,4)) AS gdp_usd,
+       CAST(trunc(pop.value) AS BIGINT) AS population, gdp.data_source AS gdp_data_source
+FROM grp g LEFT JOIN gdp USING (country_id, year) LEFT JOIN pop USING (country_id, year)"""
+
+BUILD_CALENDAR_SQL = """SELECT CAST(d AS DATE) AS date_key, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, 'Q' || quarter(d) AS quarter_name,
+       CAST(month(d) AS INTEGER) AS month_number, monthname(d) AS month_name,
+       CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, dayname(d) AS day_name,
+       CAST(CASE WHEN dayofweek(d) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       strftime(d, '%Y-%m') AS year_month
+FROM range(DATE '2000-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)"""

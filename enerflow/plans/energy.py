@@ -221,3 +221,155 @@ def select_energy_series(energy_series: DataFrame, countries: DataFrame) -> Data
     return (energy_series.join(ctry, "country_region_id", "left_semi")
             .join(grid, ["product_id", "activity_name"], "left_semi")
             .select(*energy_series.columns))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+from enerflow.plans.clean import (  # noqa: E402
+    CLEAN_ENERGY_OBSERVATIONS_CTE,
+    CLEAN_FX_RATES_CTE,
+    CLEAN_MACRO_INDICATORS_CTE,
+    CLEAN_STOCK_PRICES_CTE,
+    KEPT_ENERGY_CTE,
+)
+from enerflow.plans.sqltext import with_ctes  # noqa: E402
+
+
+def _balance_cte(name: str, agg: str) -> str:
+    def vol(activity: str) -> str:
+        v = f"CASE WHEN activity_type = '{activity}' THEN annualized_value END"
+        if agg == "max":
+            return f"max({v})"
+        return f"CAST(sum({v}) AS DOUBLE) / NULLIF(count({v}), 0)"
+    return f"""{name} AS (
+  SELECT o.country_id, c.country_name, c.region, o.year, p.product_name AS energy_product,
+         {vol('Production')} AS production_volume, {vol('Consumption')} AS consumption_volume,
+         {vol('Imports')} AS import_volume, {vol('Exports')} AS export_volume,
+         p.annual_unit AS volume_unit
+  FROM clean_energy_observations o
+  JOIN countries c ON o.country_id = c.country_id
+  JOIN energy_products p ON o.energy_product_id = p.energy_product_id
+  GROUP BY o.country_id, c.country_name, c.region, o.year, o.energy_product_id,
+           p.product_name, p.annual_unit)"""
+
+
+ENERGY_YEARLY_BALANCE_CTE = _balance_cte("energy_yearly_balance", "max")
+ENERGY_BASE = (KEPT_ENERGY_CTE, CLEAN_ENERGY_OBSERVATIONS_CTE, ENERGY_YEARLY_BALANCE_CTE)
+
+ENERGY_YEARLY_BALANCE_SQL = with_ctes(*ENERGY_BASE, select="SELECT * FROM energy_yearly_balance")
+ENERGY_YEARLY_BALANCE_MEAN_SQL = with_ctes(
+    KEPT_ENERGY_CTE, CLEAN_ENERGY_OBSERVATIONS_CTE, _balance_cte("balance_mean", "mean"),
+    select="SELECT * FROM balance_mean")
+
+ROLE_SQL = """CASE WHEN {p} IS NULL OR {c} IS NULL THEN NULL
+            WHEN {p} / NULLIF({c}, 0) * 100 > 100 THEN 'Producer' ELSE 'Consumer' END"""
+
+YEARLY_BENCHMARK_PRICES_CTE = """yearly_benchmark_prices AS (
+  SELECT ticker AS benchmark_ticker, CAST(year(trade_date) AS INTEGER) AS year,
+         CAST(sum(close_price) AS DOUBLE) / count(close_price) AS avg_close,
+         count(close_price) AS trading_days
+  FROM clean_stock_prices
+  WHERE close_price IS NOT NULL
+    AND ticker IN (SELECT benchmark_ticker FROM energy_products WHERE benchmark_ticker IS NOT NULL)
+  GROUP BY ticker, year(trade_date))"""
+
+PRICE_BASE = (CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE)
+
+YEARLY_BENCHMARK_PRICES_SQL = with_ctes(*PRICE_BASE, YEARLY_BENCHMARK_PRICES_CTE,
+                                        select="SELECT * FROM yearly_benchmark_prices")
+
+ENERGY_OVERVIEW_CTE = f"""energy_overview AS (
+  SELECT b.country_id, b.country_name, b.region, b.year, b.energy_product,
+         prod AS production_volume, cons AS consumption_volume, imp AS import_volume,
+         exp AS export_volume, b.volume_unit,
+         prod / NULLIF(cons, 0) * 100 AS self_sufficiency_ratio,
+         {ROLE_SQL.format(p='prod', c='cons')} AS energy_role,
+         exp - imp AS net_trade_position,
+         y.avg_close AS benchmark_price_avg,
+         imp * y.avg_close * CAST(p.volume_to_price_conversion AS DOUBLE) AS estimated_import_cost_usd,
+         CAST(m.gdp_usd AS DOUBLE) AS gdp_usd, m.year AS gdp_year_used, m.gdp_data_source,
+         imp * y.avg_close * CAST(p.volume_to_price_conversion AS DOUBLE)
+             / NULLIF(CAST(m.gdp_usd AS DOUBLE), 0) * 100 AS energy_cost_burden_pct,
+         m.population,
+         cons / NULLIF(CAST(m.population AS DOUBLE), 0) AS per_capita_consumption
+  FROM (SELECT *, CAST(production_volume AS DOUBLE) AS prod, CAST(consumption_volume AS DOUBLE) AS cons,
+               CAST(import_volume AS DOUBLE) AS imp, CAST(export_volume AS DOUBLE) AS exp
+        FROM energy_yearly_balance) b
+  LEFT JOIN energy_products p ON b.energy_product = p.product_name
+  LEFT JOIN yearly_benchmark_prices y ON y.benchmark_ticker = p.benchmark_ticker AND y.year = b.year
+  LEFT JOIN clean_macro_indicators m ON m.country_id = b.country_id AND m.year = b.year)"""
+
+OVERVIEW_BASE = (*ENERGY_BASE, *PRICE_BASE, YEARLY_BENCHMARK_PRICES_CTE, CLEAN_MACRO_INDICATORS_CTE,
+                 ENERGY_OVERVIEW_CTE)
+
+ENERGY_OVERVIEW_SQL = with_ctes(*OVERVIEW_BASE, select="SELECT * FROM energy_overview")
+
+
+def _round4(x: str) -> str:
+    return f"floor(({x}) * 10000.0 + 0.5) / 10000.0"
+
+
+TRADE_ANALYSIS_CTE = f"""trade_analysis AS (
+  SELECT country_id, country_name, region, year, energy_product,
+         prod AS production_volume, cons AS consumption_volume, imp AS import_volume,
+         exp AS export_volume, volume_unit,
+         {ROLE_SQL.format(p='prod', c='cons')} AS energy_role,
+         CASE WHEN cons > 0 THEN imp / cons * 100 END AS import_dependency_pct,
+         exp - imp AS net_trade_balance,
+         {_round4("(imp - lag(imp) OVER w) / NULLIF(lag(imp) OVER w, 0) * 100")} AS yoy_import_change_pct,
+         {_round4("(exp - lag(exp) OVER w) / NULLIF(lag(exp) OVER w, 0) * 100")} AS yoy_export_change_pct
+  FROM (SELECT *, CAST(production_volume AS DOUBLE) AS prod, CAST(consumption_volume AS DOUBLE) AS cons,
+               CAST(import_volume AS DOUBLE) AS imp, CAST(export_volume AS DOUBLE) AS exp
+        FROM energy_yearly_balance)
+  WINDOW w AS (PARTITION BY country_id, energy_product ORDER BY year ASC NULLS FIRST))"""
+
+TRADE_ANALYSIS_SQL = with_ctes(*ENERGY_BASE, TRADE_ANALYSIS_CTE, select="SELECT * FROM trade_analysis")
+
+IMPORT_COST_BY_REGION_SQL = with_ctes(*OVERVIEW_BASE, select="""SELECT region, year, energy_product,
+       count(*) AS countries, sum(estimated_import_cost_usd) AS total_import_cost_usd,
+       sum(net_trade_position) AS total_net_trade,
+       count(CASE WHEN energy_role = 'Producer' THEN 1 END) AS producers,
+       count(CASE WHEN energy_role = 'Consumer' THEN 1 END) AS consumers,
+       avg(energy_cost_burden_pct) AS mean_cost_burden_pct
+FROM energy_overview WHERE year IS NOT NULL
+GROUP BY region, year, energy_product""")
+
+ENERGY_ROLE_CHANGES_SQL = with_ctes(*ENERGY_BASE, TRADE_ANALYSIS_CTE, select="""SELECT * FROM (
+  SELECT country_id, energy_product, year, energy_role,
+         lag(year) OVER w AS previous_year, lag(energy_role) OVER w AS previous_role
+  FROM trade_analysis WHERE year IS NOT NULL AND energy_role IS NOT NULL
+  WINDOW w AS (PARTITION BY country_id, energy_product ORDER BY year))
+WHERE previous_role IS NOT NULL AND previous_role <> energy_role""")
+
+ENERGY_SERIES_COVERAGE_SQL = with_ctes(
+    KEPT_ENERGY_CTE, CLEAN_ENERGY_OBSERVATIONS_CTE, select="""SELECT country_id, energy_product_id, activity_type,
+       min(period) AS first_period, max(period) AS last_period, count(*) AS rows,
+       count(DISTINCT period) AS distinct_periods,
+       CASE WHEN energy_product_id IN (1, 2)
+            THEN datediff('month', min(period), max(period)) + 1
+            ELSE year(max(period)) - year(min(period)) + 1 END AS expected_periods,
+       greatest(CASE WHEN energy_product_id IN (1, 2)
+                     THEN datediff('month', min(period), max(period)) + 1
+                     ELSE year(max(period)) - year(min(period)) + 1 END
+                - count(DISTINCT period), 0) AS missing_periods
+FROM clean_energy_observations
+WHERE period IS NOT NULL AND raw_value IS NOT NULL
+GROUP BY country_id, energy_product_id, activity_type""")
+
+ENERGY_VALUE_MARKERS_SQL = with_ctes(KEPT_ENERGY_CTE, select="""SELECT energy_product_id, activity_name,
+       trim(value) AS marker, count(*) AS observations, count(DISTINCT country_id) AS countries
+FROM kept_energy WHERE raw_value IS NULL
+GROUP BY energy_product_id, activity_name, trim(value)""")
+
+ENERGY_UNIT_CONFLICTS_SQL = """SELECT country_region_id, product_id, activity_name, period,
+       list_sort(list_distinct(list(unit))) AS units, count(*) AS row_count
+FROM energy_series
+GROUP BY country_region_id, product_id, activity_name, period
+HAVING count(DISTINCT unit) > 1"""
+
+SELECT_ENERGY_SERIES_SQL = """SELECT s.* FROM energy_series s
+WHERE s.country_region_id IN (SELECT eia_code FROM countries)
+  AND (s.product_id, s.activity_name) IN (
+    VALUES ('57', 'Production'), ('57', 'Imports'), ('57', 'Exports'), ('54', 'Consumption'),
+           ('26', 'Production'), ('26', 'Consumption'), ('26', 'Imports'), ('26', 'Exports'),
+           ('7', 'Production'), ('7', 'Consumption'), ('7', 'Imports'), ('7', 'Exports'),
+           ('2', 'Generation'), ('2', 'Consumption'), ('2', 'Imports'), ('2', 'Exports'))"""
