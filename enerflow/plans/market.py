@@ -307,3 +307,163 @@ def return_quantiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n"), q.alias("q")))
     names = ["p01", "p05", "p50", "p95", "p99"]
     return agg.select("asset_type", "year", "n", *[F.col("q")[i].alias(nm) for i, nm in enumerate(names)])
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+from enerflow.plans.clean import CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE  # noqa: E402
+from enerflow.plans.energy import OVERVIEW_BASE  # noqa: E402
+from enerflow.plans.sqltext import with_ctes  # noqa: E402
+
+PRICE_BASE = (CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE)
+
+
+def _pct(cur: str, prev: str) -> str:
+    return f"CAST({cur} - {prev} AS DOUBLE) / NULLIF(CAST({prev} AS DOUBLE), 0) * 100"
+
+
+def _mean(col: str) -> str:
+    return f"CAST(sum({col}) AS DOUBLE) / NULLIF(count({col}), 0)"
+
+
+def _benchmark_sql(partition: str, order: str) -> str:
+    return with_ctes(*PRICE_BASE, select=f"""SELECT energy_product, period, CAST(year(period) AS INTEGER) AS year,
+       CAST(month(period) AS INTEGER) AS month, benchmark_ticker, avg_monthly_price,
+       high_monthly_price, low_monthly_price, price_unit,
+       {_pct('avg_monthly_price', f'lag(avg_monthly_price, 1) OVER (PARTITION BY {partition} ORDER BY {order})')}
+           AS price_mom_change_pct,
+       {_pct('avg_monthly_price', f'lag(avg_monthly_price, 12) OVER (PARTITION BY {partition} ORDER BY {order})')}
+           AS price_yoy_change_pct
+FROM (
+  SELECT p.product_name AS energy_product, m.period, m.ticker AS benchmark_ticker,
+         m.avg_monthly_price, m.high_monthly_price, m.low_monthly_price, p.price_unit
+  FROM (SELECT ticker, CAST(date_trunc('month', trade_date) AS DATE) AS period,
+               {_mean('close_price')} AS avg_monthly_price,
+               max(close_price) AS high_monthly_price, min(close_price) AS low_monthly_price
+        FROM clean_stock_prices WHERE ticker IN ('CL', 'NG') AND close_price IS NOT NULL
+        GROUP BY ALL) m
+  JOIN energy_products p ON p.benchmark_ticker = m.ticker)""")
+
+
+BENCHMARK_PRICE_TRENDS_SQL = _benchmark_sql("energy_product", "period")
+BENCHMARK_PRICE_TRENDS_BY_TICKER_SQL = _benchmark_sql("benchmark_ticker", "period, energy_product")
+
+MONTHLY_PRICE_BARS_SQL = with_ctes(*PRICE_BASE, select=f"""SELECT ticker,
+       CAST(date_trunc('month', trade_date) AS DATE) AS period,
+       {_mean('close_price')} AS avg_close, max(close_price) AS high_close, min(close_price) AS low_close,
+       {_mean('close_price_usd')} AS avg_close_usd, max(close_price_usd) AS high_close_usd,
+       min(close_price_usd) AS low_close_usd, CAST(sum(volume) AS BIGINT) AS total_volume,
+       count(close_price) AS trading_days
+FROM clean_stock_prices GROUP BY ALL""")
+
+FX_MONTHLY_RATES_SQL = with_ctes(CLEAN_FX_RATES_CTE, select=f"""SELECT *,
+       {_pct('avg_rate', 'lag(avg_rate) OVER (PARTITION BY currency_pair ORDER BY month)')} AS mom_change_pct
+FROM (SELECT currency_pair, CAST(date_trunc('month', trade_date) AS DATE) AS month,
+             {_mean('close_rate')} AS avg_rate, max(close_rate) AS high_rate,
+             min(close_rate) AS low_rate, count(*) AS trading_days
+      FROM clean_fx_rates WHERE close_rate IS NOT NULL GROUP BY ALL)""")
+
+LATEST_QUOTE_PER_TICKER_SQL = with_ctes(*PRICE_BASE, select="""SELECT ticker, trade_date, close_price,
+       close_price_usd, volume, daily_return_pct
+FROM clean_stock_prices
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) = 1""")
+
+YEAR_AGO_CTE = """year_ago AS (
+  SELECT l.ticker, l.latest_date, l.cutoff_date, a.trade_date AS year_ago_date,
+         a.close_price_usd AS year_ago_price_usd
+  FROM (SELECT ticker, max(trade_date) AS latest_date,
+               CAST(max(trade_date) - INTERVAL 1 YEAR AS DATE) AS cutoff_date
+        FROM clean_stock_prices GROUP BY ticker) l
+  LEFT JOIN LATERAL (
+    SELECT trade_date, close_price_usd FROM clean_stock_prices p
+    WHERE p.ticker = l.ticker AND p.trade_date <= l.cutoff_date
+    ORDER BY trade_date DESC LIMIT 1) a ON TRUE)"""
+
+YEAR_AGO_PRICES_SQL = with_ctes(*PRICE_BASE, YEAR_AGO_CTE, select="SELECT * FROM year_ago")
+
+TRAILING_CTE = """trailing_stats AS (
+  SELECT ticker, CAST(count(*) AS INTEGER) AS rows_used, min(trade_date) AS window_start,
+         max(close_price_usd) AS high_usd, min(close_price_usd) AS low_usd,
+         stddev_samp(daily_return_pct) * sqrt(252) AS volatility,
+         CAST(CASE WHEN count(volume) > 0 THEN trunc(sum(volume) / count(volume)) END AS BIGINT)
+             AS avg_daily_volume
+  FROM (SELECT * FROM clean_stock_prices
+        QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) <= 252)
+  GROUP BY ticker)"""
+
+TRAILING_252_STATS_SQL = with_ctes(*PRICE_BASE, TRAILING_CTE, select="SELECT * FROM trailing_stats")
+
+STOCK_PERFORMANCE_CTE = f"""stock_performance AS (
+  SELECT i.ticker, i.company_name, i.country_id, c.country_name, o.energy_role, i.asset_type,
+         i.category, i.currency, lt.close_price AS current_price, lt.close_price_usd AS current_price_usd,
+         {_pct('lt.close_price_usd', 'ya.year_ago_price_usd')} AS yoy_return_pct,
+         tr.high_usd AS week_52_high, tr.low_usd AS week_52_low, tr.volatility,
+         ({_pct('lt.close_price_usd', 'ya.year_ago_price_usd')} - r.rate_pct)
+             / NULLIF(tr.volatility, 0) AS sharpe_ratio,
+         r.rate_pct AS risk_free_rate_used, tr.avg_daily_volume, lt.trade_date AS price_date
+  FROM instruments i
+  LEFT JOIN (SELECT * FROM clean_stock_prices
+             QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) = 1) lt
+         ON lt.ticker = i.ticker
+  LEFT JOIN year_ago ya ON ya.ticker = i.ticker
+  LEFT JOIN trailing_stats tr ON tr.ticker = i.ticker
+  LEFT JOIN risk_free_rates r ON r.year = year(lt.trade_date)
+  LEFT JOIN countries c ON c.country_id = i.country_id
+  LEFT JOIN energy_products ep ON ep.energy_product_id = i.primary_energy_product_id
+  LEFT JOIN energy_overview o ON o.country_id = i.country_id AND o.year = year(lt.trade_date)
+                             AND o.energy_product = ep.product_name)"""
+
+PERFORMANCE_BASE = (*OVERVIEW_BASE, YEAR_AGO_CTE, TRAILING_CTE, STOCK_PERFORMANCE_CTE)
+
+STOCK_PERFORMANCE_SQL = with_ctes(*PERFORMANCE_BASE, select="SELECT * FROM stock_performance")
+
+SECTOR_PERFORMANCE_SQL = with_ctes(*PERFORMANCE_BASE, select="""SELECT asset_type, category,
+       count(*) AS instruments, count(price_date) AS priced,
+       avg(yoy_return_pct) AS mean_yoy_return_pct, avg(volatility) AS mean_volatility,
+       avg(sharpe_ratio) AS mean_sharpe_ratio,
+       arg_min(ticker, (-yoy_return_pct, ticker)) FILTER (WHERE yoy_return_pct IS NOT NULL) AS best_ticker
+FROM stock_performance GROUP BY asset_type, category""")
+
+RESTATE_USD_IN_INR_SQL = with_ctes(*PRICE_BASE, select="""SELECT p.ticker, p.trade_date, p.close_price_usd,
+       f.close_rate AS usd_inr_rate,
+       CAST(CAST(p.close_price_usd AS DECIMAL(38,6)) * CAST(f.close_rate AS DECIMAL(38,6)) AS DOUBLE)
+           AS close_price_inr
+FROM clean_stock_prices p
+LEFT JOIN clean_fx_rates f ON f.trade_date = p.trade_date AND f.currency_pair = 'USD/INR'""")
+
+MISSING_FX_DAYS_SQL = with_ctes(*PRICE_BASE, select="""SELECT trade_date,
+       list_sort(list_distinct(flatten(list(missing)))) AS missing_pairs, count(*) AS affected_rows
+FROM (
+  SELECT p.trade_date,
+         list_filter([CASE WHEN u.close_rate IS NULL THEN 'USD/INR' END,
+                      CASE WHEN i.currency = 'EUR' AND e.close_rate IS NULL THEN 'EUR/INR' END],
+                     lambda x: x IS NOT NULL) AS missing
+  FROM clean_stock_prices p JOIN instruments i ON i.ticker = p.ticker
+  LEFT JOIN clean_fx_rates u ON u.trade_date = p.trade_date AND u.currency_pair = 'USD/INR'
+  LEFT JOIN clean_fx_rates e ON e.trade_date = p.trade_date AND e.currency_pair = 'EUR/INR'
+  WHERE i.currency IN ('INR', 'EUR'))
+WHERE len(missing) > 0
+GROUP BY trade_date""")
+
+PRICE_SERIES_GAPS_SQL = with_ctes(*PRICE_BASE, select="""SELECT ticker, gap_start, gap_end,
+       CAST(gap_end - gap_start AS INTEGER) AS gap_days
+FROM (SELECT ticker, lag(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) AS gap_start,
+             trade_date AS gap_end FROM clean_stock_prices)
+WHERE gap_end - gap_start > 5""")
+
+MONTHLY_SCORECARD_HISTORY_SQL = with_ctes(*PRICE_BASE, select=f"""SELECT e.ticker, e.month, e.price_date,
+       e.current_price_usd, {_pct('e.current_price_usd', 'a.close_price_usd')} AS yoy_return_pct,
+       e.week_52_high, e.week_52_low, e.volatility
+FROM (
+  SELECT ticker, CAST(date_trunc('month', trade_date) AS DATE) AS month, trade_date AS price_date,
+         close_price_usd AS current_price_usd, week_52_high, week_52_low, volatility,
+         CAST(trade_date - INTERVAL 1 YEAR AS DATE) AS cutoff
+  FROM (SELECT *, max(close_price_usd) OVER f AS week_52_high, min(close_price_usd) OVER f AS week_52_low,
+               stddev_samp(daily_return_pct) OVER f * sqrt(252) AS volatility,
+               max(trade_date) OVER (PARTITION BY ticker, date_trunc('month', trade_date)) AS month_last
+        FROM clean_stock_prices
+        WINDOW f AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW))
+  WHERE trade_date = month_last) e
+LEFT JOIN LATERAL (
+  SELECT close_price_usd FROM clean_stock_prices p
+  WHERE p.ticker = e.ticker AND p.trade_date <= e.cutoff
+  ORDER BY p.trade_date DESC LIMIT 1) a ON TRUE""")
