@@ -210,3 +210,134 @@ def max_drawdown_running_peak(window_prices: DataFrame) -> DataFrame:
             .agg(F.max("max_dd").alias("max_drawdown_pct"),
                  F.min(F.when(at_peak, date)).alias("peak_date"),
                  F.max("trough_date").alias("trough_date")))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+from enerflow.plans.clean import CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE  # noqa: E402
+from enerflow.plans.energy import OVERVIEW_BASE  # noqa: E402
+from enerflow.plans.sqltext import with_ctes  # noqa: E402
+
+
+def _pct(cur: str, prev: str) -> str:
+    return f"CAST({cur} - {prev} AS DOUBLE) / NULLIF(CAST({prev} AS DOUBLE), 0) * 100"
+
+
+CRISIS_WINDOW_PRICES_CTE = f"""crisis_window_prices AS (
+  SELECT w.crisis_id, w.crisis_name, w.start_date, w.end_date, w.is_ongoing, w.crisis_duration_days,
+         w.analysis_window_start, w.analysis_window_end, i.ticker, i.company_name, i.country_id,
+         i.asset_type, i.category, p.trade_date, p.close_price_usd
+  FROM (SELECT crisis_id, crisis_name, start_date, end_date, is_ongoing,
+               CAST(end_date - start_date AS INTEGER) AS crisis_duration_days,
+               CAST(start_date - INTERVAL {PAD_DAYS} DAY AS DATE) AS analysis_window_start,
+               CAST(coalesce(end_date, DATE '{DEFAULT_AS_OF}') + INTERVAL {PAD_DAYS} DAY AS DATE)
+                   AS analysis_window_end
+        FROM crisis_events) w
+  CROSS JOIN instruments i
+  LEFT JOIN clean_stock_prices p ON p.ticker = i.ticker
+        AND p.trade_date BETWEEN w.analysis_window_start AND w.analysis_window_end)"""
+
+WINDOW_BASE = (CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE, CRISIS_WINDOW_PRICES_CTE)
+
+CRISIS_WINDOW_PRICES_SQL = with_ctes(*WINDOW_BASE, select="SELECT * FROM crisis_window_prices")
+
+PAIR_METRICS_CTE = """pair_metrics AS (
+  WITH r AS (SELECT * FROM crisis_window_prices WHERE close_price_usd IS NOT NULL),
+  s AS (SELECT crisis_id, ticker, min(trade_date) AS pre_crisis_date, max(trade_date) AS post_crisis_date,
+               arg_min(close_price_usd, trade_date) AS pre_crisis_price,
+               arg_max(close_price_usd, trade_date) AS post_crisis_price,
+               min(close_price_usd) AS crisis_low, max(close_price_usd) AS crisis_high,
+               count(*) AS priced_days
+        FROM r GROUP BY crisis_id, ticker),
+  l AS (SELECT r.crisis_id, r.ticker, min(r.trade_date) AS first_low_date
+        FROM r JOIN s USING (crisis_id, ticker) WHERE r.close_price_usd = s.crisis_low
+        GROUP BY r.crisis_id, r.ticker),
+  rec AS (SELECT r.crisis_id, r.ticker, min(r.trade_date) AS recovery_date
+          FROM r JOIN s USING (crisis_id, ticker) JOIN l USING (crisis_id, ticker)
+          WHERE r.trade_date > l.first_low_date AND r.close_price_usd >= s.pre_crisis_price
+          GROUP BY r.crisis_id, r.ticker)
+  SELECT s.*, l.first_low_date, rec.recovery_date
+  FROM s JOIN l USING (crisis_id, ticker) LEFT JOIN rec USING (crisis_id, ticker))"""
+
+CRISIS_EVENT_SUMMARY_SQL = with_ctes(*WINDOW_BASE, PAIR_METRICS_CTE, select="""SELECT crisis_id, ticker,
+       pre_crisis_date, post_crisis_date, pre_crisis_price, post_crisis_price, crisis_low, crisis_high,
+       priced_days FROM pair_metrics""")
+
+CRISIS_LOW_DATES_SQL = with_ctes(*WINDOW_BASE, PAIR_METRICS_CTE, select="""SELECT r.crisis_id, r.ticker,
+       r.trade_date AS crisis_low_date, m.crisis_low,
+       CAST(row_number() OVER (PARTITION BY r.crisis_id, r.ticker ORDER BY r.trade_date) AS INTEGER) AS low_rank
+FROM crisis_window_prices r JOIN pair_metrics m USING (crisis_id, ticker)
+WHERE r.close_price_usd = m.crisis_low""")
+
+CRISIS_FIRST_RECOVERY_SQL = with_ctes(*WINDOW_BASE, PAIR_METRICS_CTE, select="""SELECT crisis_id, ticker,
+       first_low_date AS earliest_low_date, pre_crisis_price, recovery_date,
+       CAST(recovery_date - first_low_date AS INTEGER) AS days_to_recover
+FROM pair_metrics""")
+
+
+def _analysis_cte(name: str, first_only: bool) -> str:
+    extra = "AND r.trade_date = m.first_low_date" if first_only else ""
+    return f"""{name} AS (
+  SELECT r.crisis_id, r.crisis_name, r.is_ongoing, r.crisis_duration_days, r.start_date, r.ticker,
+         r.company_name, r.country_id, r.asset_type, r.category, m.pre_crisis_date, m.post_crisis_date,
+         m.crisis_low, m.crisis_high, m.pre_crisis_price, m.post_crisis_price, c.country_name,
+         o.energy_role,
+         {_pct('m.post_crisis_price', 'm.pre_crisis_price')} AS crisis_return_pct,
+         {_pct('m.crisis_low', 'm.pre_crisis_price')} AS max_drawdown_pct,
+         CASE WHEN m.post_crisis_price >= m.pre_crisis_price THEN 1 ELSE 0 END AS has_recovered,
+         r.trade_date AS crisis_low_date,
+         CAST(m.recovery_date - r.trade_date AS INTEGER) AS recovery_days
+  FROM crisis_window_prices r JOIN pair_metrics m USING (crisis_id, ticker)
+  JOIN instruments i ON i.ticker = r.ticker
+  LEFT JOIN countries c ON c.country_id = r.country_id
+  LEFT JOIN energy_products ep ON ep.energy_product_id = i.primary_energy_product_id
+  LEFT JOIN energy_overview o ON o.country_id = r.country_id AND o.year = year(r.start_date)
+                             AND o.energy_product = ep.product_name
+  WHERE r.close_price_usd = m.crisis_low {extra})"""
+
+
+ANALYSIS_BASE = (*OVERVIEW_BASE, CRISIS_WINDOW_PRICES_CTE, PAIR_METRICS_CTE)
+FIRST_LOW_CTE = _analysis_cte("crisis_analysis_first_low", True)
+
+CRISIS_ANALYSIS_SQL = with_ctes(*ANALYSIS_BASE, _analysis_cte("crisis_analysis", False),
+                                select="SELECT * FROM crisis_analysis")
+CRISIS_ANALYSIS_FIRST_LOW_SQL = with_ctes(*ANALYSIS_BASE, FIRST_LOW_CTE,
+                                          select="SELECT * FROM crisis_analysis_first_low")
+
+CRISIS_RANKING_SQL = with_ctes(*ANALYSIS_BASE, FIRST_LOW_CTE, select="""SELECT crisis_id, ticker,
+       crisis_return_pct,
+       CAST(rank() OVER (PARTITION BY crisis_id ORDER BY crisis_return_pct DESC) AS INTEGER) AS best_rank,
+       CAST(rank() OVER (PARTITION BY crisis_id ORDER BY crisis_return_pct ASC) AS INTEGER) AS worst_rank
+FROM crisis_analysis_first_low WHERE crisis_return_pct IS NOT NULL""")
+
+ROLE_VS_RETURN_SQL = with_ctes(*ANALYSIS_BASE, FIRST_LOW_CTE, select="""SELECT crisis_id, energy_role,
+       count(*) AS instruments, avg(crisis_return_pct) AS mean_return_pct,
+       avg(max_drawdown_pct) AS mean_drawdown_pct, avg(CAST(has_recovered AS DOUBLE)) AS recovered_share
+FROM crisis_analysis_first_low GROUP BY crisis_id, energy_role""")
+
+CRISIS_COUNTRY_SUMMARY_SQL = with_ctes(*ANALYSIS_BASE, FIRST_LOW_CTE, select="""SELECT crisis_id, country_id,
+       max(country_name) AS country_name, count(*) AS instruments,
+       avg(crisis_return_pct) AS mean_return_pct, min(max_drawdown_pct) AS worst_drawdown_pct,
+       count(CASE WHEN has_recovered = 1 THEN 1 END) AS recovered
+FROM crisis_analysis_first_low WHERE country_id IS NOT NULL GROUP BY crisis_id, country_id""")
+
+MAX_DRAWDOWN_RUNNING_PEAK_SQL = with_ctes(*WINDOW_BASE, select=f"""SELECT crisis_id, ticker,
+       max(max_dd) AS max_drawdown_pct,
+       min(CASE WHEN trade_date <= trough_date AND close_price_usd = trough_peak THEN trade_date END) AS peak_date,
+       max(trough_date) AS trough_date
+FROM (
+  SELECT *, max(CASE WHEN trade_date = trough_date THEN peak END) OVER p AS trough_peak
+  FROM (
+    SELECT *, min(CASE WHEN dd = max_dd THEN trade_date END) OVER p AS trough_date
+    FROM (
+      SELECT *, min(dd) OVER p AS max_dd
+      FROM (
+        SELECT crisis_id, ticker, trade_date, close_price_usd, peak,
+               {_pct('close_price_usd', 'peak')} AS dd
+        FROM (SELECT crisis_id, ticker, trade_date, close_price_usd,
+                     max(close_price_usd) OVER (PARTITION BY crisis_id, ticker ORDER BY trade_date
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+              FROM crisis_window_prices WHERE close_price_usd IS NOT NULL))
+      WINDOW p AS (PARTITION BY crisis_id, ticker))
+    WINDOW p AS (PARTITION BY crisis_id, ticker))
+  WINDOW p AS (PARTITION BY crisis_id, ticker))
+GROUP BY crisis_id, ticker""")
