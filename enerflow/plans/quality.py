@@ -201,3 +201,112 @@ def gdp_source_conflicts(indicator_values: DataFrame, countries: DataFrame) -> D
         "country_id", "year", F.col("wb.v").alias("wb_gdp"), F.col("imf.v").alias("imf_gdp"),
         (F.try_divide(F.col("imf.v") - F.col("wb.v"), F.col("wb.v")) * F.lit(100.0)).alias("diff_pct"),
         F.coalesce(mislabelled, F.lit(False)).cast("int").alias("mislabelled"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+def _num_sql(col: str) -> str:
+    return f"TRY_CAST({col} AS DECIMAL(38,10))"
+
+
+VALIDATE_PRICE_QUOTES_SQL = f"""SELECT ticker, trade_date, open_price, high_price, low_price, close_price,
+       volume, api_fetched_at, rule
+FROM (
+  SELECT q.*, unnest(list_filter([
+    CASE WHEN q.ticker NOT IN (SELECT ticker FROM instruments WHERE ticker IS NOT NULL)
+         THEN 'unknown_ticker' END,
+    CASE WHEN NOT coalesce(regexp_full_match(q.trade_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                           AND TRY_CAST(q.trade_date AS DATE) IS NOT NULL, FALSE)
+         THEN 'bad_date' END,
+    CASE WHEN (open_price IS NOT NULL AND {_num_sql('open_price')} IS NULL)
+           OR (high_price IS NOT NULL AND {_num_sql('high_price')} IS NULL)
+           OR (low_price IS NOT NULL AND {_num_sql('low_price')} IS NULL)
+           OR (close_price IS NOT NULL AND {_num_sql('close_price')} IS NULL)
+           OR (volume IS NOT NULL AND TRY_CAST(volume AS BIGINT) IS NULL)
+         THEN 'bad_number' END,
+    CASE WHEN close_price IS NULL THEN 'null_close' END,
+    CASE WHEN coalesce({_num_sql('open_price')} <= 0, FALSE) OR coalesce({_num_sql('high_price')} <= 0, FALSE)
+           OR coalesce({_num_sql('low_price')} <= 0, FALSE) OR coalesce({_num_sql('close_price')} <= 0, FALSE)
+         THEN 'nonpositive_price' END,
+    CASE WHEN {_num_sql('open_price')} IS NOT NULL AND {_num_sql('high_price')} IS NOT NULL
+          AND {_num_sql('low_price')} IS NOT NULL AND {_num_sql('close_price')} IS NOT NULL
+          AND ({_num_sql('low_price')} > {_num_sql('high_price')}
+               OR {_num_sql('open_price')} < {_num_sql('low_price')}
+               OR {_num_sql('open_price')} > {_num_sql('high_price')}
+               OR {_num_sql('close_price')} < {_num_sql('low_price')}
+               OR {_num_sql('close_price')} > {_num_sql('high_price')})
+         THEN 'ohlc_bounds' END], lambda x: x IS NOT NULL)) AS rule
+  FROM price_quotes q)"""
+
+
+def _dup_sql(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'duplicate_key' AS rule, "
+            f"CAST({column} AS VARCHAR) AS bad_value FROM {table} "
+            f"GROUP BY {column} HAVING count(*) > 1")
+
+
+VALIDATE_DIMENSIONS_SQL = "\nUNION ALL\n".join([
+    _dup_sql("countries", "country_id"), _dup_sql("countries", "eia_code"),
+    _dup_sql("instruments", "ticker"), _dup_sql("energy_products", "energy_product_id"),
+    _dup_sql("energy_products", "eia_product_id"), _dup_sql("crisis_events", "crisis_id"),
+    _dup_sql("risk_free_rates", "year"),
+    """SELECT 'instruments', 'country_id', 'orphan_reference', CAST(country_id AS VARCHAR)
+FROM instruments WHERE country_id IS NOT NULL
+  AND country_id NOT IN (SELECT country_id FROM countries WHERE country_id IS NOT NULL)""",
+    """SELECT 'instruments', 'primary_energy_product_id', 'orphan_reference',
+       CAST(primary_energy_product_id AS VARCHAR)
+FROM instruments WHERE primary_energy_product_id IS NOT NULL
+  AND primary_energy_product_id NOT IN (SELECT energy_product_id FROM energy_products
+                                        WHERE energy_product_id IS NOT NULL)""",
+    """SELECT 'instruments', 'currency', 'unsupported_currency', currency
+FROM instruments WHERE NOT coalesce(currency IN ('USD', 'INR', 'EUR'), FALSE)""",
+    """SELECT 'crisis_events', 'end_date', 'bad_interval', CAST(end_date AS VARCHAR)
+FROM crisis_events WHERE coalesce(end_date < start_date, FALSE)
+   OR (end_date IS NULL AND is_ongoing = 0) OR (end_date IS NOT NULL AND is_ongoing = 1)""",
+    """SELECT 'energy_products', 'benchmark_ticker', 'missing_benchmark', benchmark_ticker
+FROM energy_products WHERE benchmark_ticker IS NOT NULL
+  AND benchmark_ticker NOT IN (SELECT ticker FROM instruments WHERE ticker IS NOT NULL)"""])
+
+QUOTE_REVISIONS_SQL = """SELECT ticker, trade_date, count(*) AS loads,
+       count(DISTINCT CAST(close_price AS DOUBLE)) AS distinct_closes,
+       arg_min(CAST(close_price AS DOUBLE), api_fetched_at) FILTER (WHERE close_price IS NOT NULL) AS first_close,
+       arg_max(CAST(close_price AS DOUBLE), api_fetched_at) FILTER (WHERE close_price IS NOT NULL) AS last_close,
+       (arg_max(CAST(close_price AS DOUBLE), api_fetched_at) FILTER (WHERE close_price IS NOT NULL)
+        - arg_min(CAST(close_price AS DOUBLE), api_fetched_at) FILTER (WHERE close_price IS NOT NULL))
+       / NULLIF(arg_min(CAST(close_price AS DOUBLE), api_fetched_at) FILTER (WHERE close_price IS NOT NULL), 0)
+       * 100 AS revision_pct
+FROM price_quotes GROUP BY ticker, trade_date
+HAVING count(DISTINCT CAST(close_price AS DOUBLE)) >= 2"""
+
+LATE_ARRIVING_QUOTES_SQL = """SELECT ticker, count(*) AS late_rows, CAST(max(lag) AS INTEGER) AS max_lag_days,
+       min(d) AS earliest_late_date
+FROM (SELECT ticker, CAST(trade_date AS DATE) AS d,
+             CAST(api_fetched_at AS DATE) - CAST(trade_date AS DATE) AS lag
+      FROM price_quotes)
+WHERE lag > 3 GROUP BY ticker"""
+
+
+def _load_sql(table: str) -> str:
+    keys = ", ".join(LOAD_KEYS[table])
+    return f"""SELECT '{table}' AS table_name, load_date, sum(n) AS rows, count(*) AS distinct_keys
+FROM (SELECT CAST(api_fetched_at AS DATE) AS load_date, {keys}, count(*) AS n
+      FROM {table} GROUP BY ALL) GROUP BY load_date"""
+
+
+LOAD_RUN_COUNTS_SQL = "SELECT table_name, load_date, CAST(rows AS BIGINT) AS rows, distinct_keys FROM (" + \
+    "\nUNION ALL\n".join(_load_sql(t) for t in LOAD_KEYS) + ")"
+
+GDP_SOURCE_CONFLICTS_SQL = """SELECT country_id, year, wb_gdp, imf_gdp,
+       (imf_gdp - wb_gdp) / NULLIF(wb_gdp, 0) * 100 AS diff_pct,
+       CAST(CASE WHEN top_imf = top AND (top_other IS NULL OR top_other < top) THEN 1 ELSE 0 END AS INTEGER)
+           AS mislabelled
+FROM (
+  SELECT c.country_id, CAST(i.year AS INTEGER) AS year,
+         arg_max(value, (api_fetched_at, value)) FILTER (WHERE data_source = 'World Bank') AS wb_gdp,
+         arg_max(value, (api_fetched_at, value)) FILTER (WHERE data_source = 'IMF') AS imf_gdp,
+         max(value) AS top, max(value) FILTER (WHERE data_source <> 'IMF') AS top_other,
+         max(value) FILTER (WHERE data_source = 'IMF') AS top_imf
+  FROM indicator_values i JOIN countries c ON i.country_code = c.eia_code
+  WHERE indicator_code = 'NY.GDP.MKTP.CD'
+  GROUP BY c.country_id, CAST(i.year AS INTEGER))
+WHERE wb_gdp IS NOT NULL AND imf_gdp IS NOT NULL"""
