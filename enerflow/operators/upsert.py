@@ -45,6 +45,13 @@ def read_bucketed(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     return spark.read.schema(_with_bucket(schema)).parquet(root).drop(BUCKET)
 
 
+def ensure_bucketed(spark: SparkSession, root: str, schema: T.StructType) -> None:
+    """Create the bucketed table at ``root`` empty unless it exists (an
+    append of no rows, so existing buckets -- e.g. after a restart -- stay)."""
+    empty = spark.createDataFrame([], _with_bucket(schema))
+    empty.write.mode("append").partitionBy(BUCKET).parquet(root)
+
+
 def merge_batch(spark: SparkSession, root: str, schema: T.StructType, batch: DataFrame,
                 keys: Sequence[str], buckets: int,
                 rebuild: Callable[[DataFrame, DataFrame], DataFrame]) -> int:

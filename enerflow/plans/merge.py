@@ -104,3 +104,11 @@ def merge_fx_batch(spark: SparkSession, fx_quotes: DataFrame, root: str,
     before, batch = split_at(fx_quotes, cutoff)
     write_bucketed(clean.clean_fx_rates(before), root, ["currency_pair"], FX_BUCKETS)
     return merge_fx_rows(spark, root, batch)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+# A merged table must equal the full rebuild over every raw row.
+from enerflow.plans.clean import CLEAN_FX_RATES_SQL, CLEAN_STOCK_PRICES_SQL  # noqa: E402
+
+MERGE_PRICE_BATCH_SQL = CLEAN_STOCK_PRICES_SQL
+MERGE_FX_BATCH_SQL = CLEAN_FX_RATES_SQL

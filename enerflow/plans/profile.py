@@ -53,3 +53,44 @@ def country_profile(countries: DataFrame, instruments: DataFrame, overview: Data
         "mean_yoy_return_pct", "mean_volatility",
         F.coalesce("crises", F.lit(0)).cast("bigint").alias("crises"),
         "mean_crisis_return_pct")
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+from enerflow.plans.crisis import ANALYSIS_BASE, FIRST_LOW_CTE  # noqa: E402
+from enerflow.plans.energy import TRADE_ANALYSIS_CTE  # noqa: E402
+from enerflow.plans.market import PERFORMANCE_BASE  # noqa: E402
+from enerflow.plans.sqltext import with_ctes  # noqa: E402
+
+COUNTRY_PROFILE_SQL = with_ctes(*ANALYSIS_BASE, FIRST_LOW_CTE, TRADE_ANALYSIS_CTE, *PERFORMANCE_BASE,
+                                select="""SELECT c.country_id, c.country_name, c.region, l.latest_year,
+       coalesce(b.producer_products, 0) AS producer_products,
+       coalesce(b.consumer_products, 0) AS consumer_products,
+       b.total_import_cost_usd, d.mean_import_dependency_pct,
+       coalesce(n.instruments, 0) AS instruments, s.mean_yoy_return_pct, s.mean_volatility,
+       coalesce(k.crises, 0) AS crises, k.mean_crisis_return_pct
+FROM countries c
+LEFT JOIN (SELECT country_id, max(year) AS latest_year FROM energy_overview
+           WHERE year IS NOT NULL GROUP BY country_id) l ON l.country_id = c.country_id
+LEFT JOIN (SELECT o.country_id,
+                  count(CASE WHEN energy_role = 'Producer' THEN 1 END) AS producer_products,
+                  count(CASE WHEN energy_role = 'Consumer' THEN 1 END) AS consumer_products,
+                  sum(estimated_import_cost_usd) AS total_import_cost_usd
+           FROM energy_overview o
+           JOIN (SELECT country_id, max(year) AS y FROM energy_overview GROUP BY country_id) m
+             ON m.country_id = o.country_id AND o.year = m.y
+           GROUP BY o.country_id) b ON b.country_id = c.country_id
+LEFT JOIN (SELECT t.country_id, avg(import_dependency_pct) AS mean_import_dependency_pct
+           FROM trade_analysis t
+           JOIN (SELECT country_id, max(year) AS y FROM energy_overview GROUP BY country_id) m
+             ON m.country_id = t.country_id AND t.year = m.y
+           GROUP BY t.country_id) d ON d.country_id = c.country_id
+LEFT JOIN (SELECT country_id, count(*) AS instruments FROM instruments
+           WHERE country_id IS NOT NULL GROUP BY country_id) n ON n.country_id = c.country_id
+LEFT JOIN (SELECT country_id, avg(yoy_return_pct) AS mean_yoy_return_pct,
+                  avg(volatility) AS mean_volatility
+           FROM stock_performance WHERE country_id IS NOT NULL GROUP BY country_id) s
+       ON s.country_id = c.country_id
+LEFT JOIN (SELECT country_id, count(DISTINCT crisis_id) AS crises,
+                  avg(crisis_return_pct) AS mean_crisis_return_pct
+           FROM crisis_analysis_first_low WHERE country_id IS NOT NULL GROUP BY country_id) k
+       ON k.country_id = c.country_id""")

@@ -80,3 +80,21 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str, run_id: str
         if stop_after == name:
             break
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+from enerflow.plans.clean import BUILD_CALENDAR_SQL  # noqa: E402
+from enerflow.plans.crisis import ANALYSIS_BASE, _analysis_cte  # noqa: E402
+from enerflow.plans.energy import TRADE_ANALYSIS_CTE  # noqa: E402
+from enerflow.plans.market import PERFORMANCE_BASE, _benchmark_sql  # noqa: E402
+from enerflow.plans.sqltext import with_ctes  # noqa: E402
+
+_TREND = _benchmark_sql("energy_product", "period")
+_TREND_SELECT = _TREND[_TREND.index("SELECT energy_product, period"):]
+
+NIGHTLY_REFRESH_SQL = with_ctes(
+    *ANALYSIS_BASE, _analysis_cte("crisis_analysis", False), TRADE_ANALYSIS_CTE, *PERFORMANCE_BASE,
+    f"build_calendar AS ({BUILD_CALENDAR_SQL})",
+    f"benchmark_price_trends AS ({_TREND_SELECT})",
+    select="\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in BUILD_ORDER))

@@ -183,23 +183,23 @@ INGEST_PRICE_PAYLOADS_SQL = f"""SELECT ticker, v.datetime AS trade_date, v.open
        v.high AS high_price, v.low AS low_price, v.close AS close_price, v.volume AS volume,
        api_fetched_at
 FROM (SELECT ticker, api_fetched_at, unnest(from_json(json_extract(body, '$.values'), '{_BAR_JSON}')) AS v
-      FROM api_payloads
-      WHERE feed = 'prices' AND json_valid(body) AND json_type(body, '$.values') = 'ARRAY')"""
+      FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_payloads)
+      WHERE feed = 'prices' AND json_type(body, '$.values') = 'ARRAY')"""
 
 INGEST_FX_PAYLOADS_SQL = f"""SELECT currency_pair, v.datetime AS trade_date, v.open AS open_rate,
        v.high AS high_rate, v.low AS low_rate, v.close AS close_rate, api_fetched_at
 FROM (SELECT currency_pair, api_fetched_at,
              unnest(from_json(json_extract(body, '$.values'), '{_BAR_JSON}')) AS v
-      FROM api_payloads
-      WHERE feed = 'fx' AND json_valid(body) AND json_type(body, '$.values') = 'ARRAY')"""
+      FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_payloads)
+      WHERE feed = 'fx' AND json_type(body, '$.values') = 'ARRAY')"""
 
 _ROWS_JSON = '[{"date":"VARCHAR","value":"DOUBLE"}]'
 
 INGEST_INDICATOR_PAYLOADS_SQL = f"""SELECT country_code, country_name, indicator_code, indicator_name,
        CAST(r.date AS BIGINT) AS year, r.value AS value, 'World Bank' AS data_source, api_fetched_at
 FROM (SELECT *, unnest(from_json(json_extract(body, '$[1]'), '{_ROWS_JSON}')) AS r
-      FROM api_payloads
-      WHERE feed = 'indicators' AND json_valid(body) AND json_type(body, '$[1]') = 'ARRAY')
+      FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_payloads)
+      WHERE feed = 'indicators' AND json_type(body, '$[1]') = 'ARRAY')
 WHERE r.value IS NOT NULL"""
 
 _ESTIMATE = """TRY_CAST(json_extract(p.body, '$.values.NGDPD."' || c.eia_code || '"."2025"') AS DOUBLE)"""
@@ -207,36 +207,39 @@ _ESTIMATE = """TRY_CAST(json_extract(p.body, '$.values.NGDPD."' || c.eia_code ||
 INGEST_GDP_ESTIMATES_SQL = f"""SELECT c.eia_code AS country_code, c.country_name,
        'NY.GDP.MKTP.CD' AS indicator_code, 'GDP (current US$)' AS indicator_name,
        CAST(2025 AS BIGINT) AS year, {_ESTIMATE} * 1e9 AS value, 'IMF' AS data_source, p.api_fetched_at
-FROM api_payloads p CROSS JOIN countries c
-WHERE p.feed = 'gdp_estimates' AND json_valid(p.body) AND {_ESTIMATE} IS NOT NULL AND {_ESTIMATE} <> 0"""
+FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_payloads) p
+CROSS JOIN countries c
+WHERE p.feed = 'gdp_estimates' AND {_ESTIMATE} IS NOT NULL AND {_ESTIMATE} <> 0"""
 
-_MESSAGE = """CASE WHEN json_valid(body) AND json_type(body, '$.message') = 'VARCHAR'
+_MESSAGE = """CASE WHEN json_type(body, '$.message') = 'VARCHAR'
                  THEN substr(json_extract_string(body, '$.message'), 1, 50) ELSE 'Unknown error' END"""
 
-INGEST_STATUS_REPORT_SQL = f"""SELECT feed, ticker AS request_key, api_fetched_at,
+INGEST_STATUS_REPORT_SQL = f"""WITH _payloads AS (
+  SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_payloads)
+SELECT feed, ticker AS request_key, api_fetched_at,
        CASE WHEN ok THEN 'OK' ELSE 'FAILED' END AS status,
        CAST(CASE WHEN ok THEN json_array_length(body, '$.values') ELSE 0 END AS BIGINT) AS rows,
        CASE WHEN ok THEN NULL ELSE {_MESSAGE} END AS message
-FROM (SELECT *, coalesce(json_valid(body) AND json_type(body, '$.values') = 'ARRAY', FALSE) AS ok
-      FROM api_payloads WHERE feed = 'prices')
+FROM (SELECT *, coalesce(json_type(body, '$.values') = 'ARRAY', FALSE) AS ok
+      FROM _payloads WHERE feed = 'prices')
 UNION ALL
 SELECT feed, currency_pair, api_fetched_at, CASE WHEN ok THEN 'OK' ELSE 'FAILED' END,
        CAST(CASE WHEN ok THEN json_array_length(body, '$.values') ELSE 0 END AS BIGINT),
        CASE WHEN ok THEN NULL ELSE {_MESSAGE} END
-FROM (SELECT *, coalesce(json_valid(body) AND json_type(body, '$.values') = 'ARRAY', FALSE) AS ok
-      FROM api_payloads WHERE feed = 'fx')
+FROM (SELECT *, coalesce(json_type(body, '$.values') = 'ARRAY', FALSE) AS ok
+      FROM _payloads WHERE feed = 'fx')
 UNION ALL
 SELECT feed, concat_ws('|', country_code, indicator_code), api_fetched_at,
        CASE WHEN ok THEN 'OK' ELSE 'FAILED' END,
        CAST(CASE WHEN ok THEN len(list_filter(from_json(json_extract(body, '$[1]'), '{_ROWS_JSON}'),
                                              lambda r: r.value IS NOT NULL)) ELSE 0 END AS BIGINT),
        CASE WHEN ok THEN NULL ELSE {_MESSAGE} END
-FROM (SELECT *, coalesce(json_valid(body) AND json_type(body, '$[1]') = 'ARRAY'
+FROM (SELECT *, coalesce(json_type(body, '$[1]') = 'ARRAY'
                          AND json_array_length(body, '$[1]') > 0, FALSE) AS ok
-      FROM api_payloads WHERE feed = 'indicators')
+      FROM _payloads WHERE feed = 'indicators')
 UNION ALL
 SELECT p.feed, c.eia_code, p.api_fetched_at,
-       CASE WHEN coalesce({_ESTIMATE} <> 0, FALSE) AND json_valid(p.body) THEN 'OK' ELSE 'MISSING' END,
-       CAST(CASE WHEN coalesce({_ESTIMATE} <> 0, FALSE) AND json_valid(p.body) THEN 1 ELSE 0 END AS BIGINT),
+       CASE WHEN coalesce({_ESTIMATE} <> 0, FALSE) THEN 'OK' ELSE 'MISSING' END,
+       CAST(CASE WHEN coalesce({_ESTIMATE} <> 0, FALSE) THEN 1 ELSE 0 END AS BIGINT),
        CAST(NULL AS VARCHAR)
-FROM api_payloads p CROSS JOIN countries c WHERE p.feed = 'gdp_estimates'"""
+FROM _payloads p CROSS JOIN countries c WHERE p.feed = 'gdp_estimates'"""

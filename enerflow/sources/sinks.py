@@ -30,21 +30,20 @@ def _manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
 
-def read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The committed versions of a derived table, or None when it has none."""
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(_manifest_path(root))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+def ensure_manifest(spark: SparkSession, root: str) -> None:
+    """Create the (empty) manifest of a derived table if it is missing."""
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").json(_manifest_path(root))
+
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The committed versions of a derived table (empty when it has none)."""
+    ensure_manifest(spark, root)
+    return spark.read.schema(MANIFEST_SCHEMA).json(_manifest_path(root))
 
 
 def committed_version(spark: SparkSession, root: str, run_id: str | None = None) -> dict | None:
     """The newest committed version (optionally of one run) as a small dict."""
     manifest = read_manifest(spark, root)
-    if manifest is None:
-        return None
     if run_id is not None:
         manifest = manifest.filter(F.col("run_id") == run_id)
     newest = manifest.orderBy(F.col("committed_ms").desc(), F.col("version").desc()).limit(1).collect()

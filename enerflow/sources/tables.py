@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from enerflow import schemas
+from enerflow.session import apply_required_conf
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,6 +40,9 @@ class Tables:
     folder: str
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        apply_required_conf(self.spark)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)

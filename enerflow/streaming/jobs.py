@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from enerflow import schemas
 from enerflow.operators.dedup import latest_per_key
-from enerflow.operators.upsert import merge_batch, read_bucketed, write_bucketed
+from enerflow.operators.upsert import ensure_bucketed, merge_batch, read_bucketed
 from enerflow.plans import clean, market
 from enerflow.plans.merge import FX_COLUMNS
 from enerflow.sources import payloads as pl
@@ -77,16 +77,6 @@ def _latest_rebuild(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFra
     return rebuild
 
 
-def _ensure_table(spark: SparkSession, root: str, schema, keys: list[str], buckets: int) -> None:
-    """Create the keyed table empty unless it exists (a restart keeps it)."""
-    try:
-        read_bucketed(spark, root, schema).limit(1).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        write_bucketed(spark.createDataFrame([], schema), root, keys, buckets)
-
-
 def stream_latest_quotes(spark: SparkSession, pattern: str, root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the latest raw quote per (ticker, trade_date) from the raw price stream.
@@ -96,7 +86,7 @@ def stream_latest_quotes(spark: SparkSession, pattern: str, root: str, checkpoin
     late it arrives, and nothing is dropped for lateness.
     """
     keys = ["ticker", "trade_date"]
-    _ensure_table(spark, root, schemas.PRICE_QUOTES, ["ticker"], QUOTE_BUCKETS)
+    ensure_bucketed(spark, root, schemas.PRICE_QUOTES)
     stream = read_stream(spark, pattern, "price_quotes", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -118,7 +108,7 @@ def stream_fx_rates(spark: SparkSession, pattern: str, root: str, checkpoint: st
     """
     keys = ["currency_pair", "trade_date"]
     raw_root = f"{root.rstrip('/')}/latest_raw"
-    _ensure_table(spark, raw_root, schemas.FX_QUOTES, ["currency_pair"], 8)
+    ensure_bucketed(spark, raw_root, schemas.FX_QUOTES)
     stream = read_stream(spark, pattern, "fx_quotes", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -141,7 +131,7 @@ def stream_monthly_price_bars(spark: SparkSession, pattern: str, instruments: Da
     """
     keys = ["ticker", "trade_date"]
     raw_root = f"{root.rstrip('/')}/latest_raw"
-    _ensure_table(spark, raw_root, schemas.PRICE_QUOTES, ["ticker"], QUOTE_BUCKETS)
+    ensure_bucketed(spark, raw_root, schemas.PRICE_QUOTES)
     stream = read_stream(spark, pattern, "price_quotes", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -154,3 +144,37 @@ def stream_monthly_price_bars(spark: SparkSession, pattern: str, instruments: Da
     typed = clean.type_quotes(read_bucketed(spark, raw_root, schemas.PRICE_QUOTES))
     bars = market.monthly_price_bars(typed, with_usd=False)
     return bars.select("ticker", "period", "avg_close", "high_close", "low_close", "trading_days")
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+# After the whole raw table has streamed in, each result equals a batch query.
+from enerflow.plans.clean import (  # noqa: E402
+    CLEAN_ENERGY_OBSERVATIONS_SQL,
+    CLEAN_FX_RATES_CTE,
+    CLEAN_FX_RATES_SQL,
+    CLEAN_STOCK_PRICES_CTE,
+)
+from enerflow.plans.sqltext import with_ctes  # noqa: E402
+from enerflow.sources.payloads import INGEST_FX_PAYLOADS_SQL, INGEST_PRICE_PAYLOADS_SQL  # noqa: E402
+
+STREAM_PAYLOAD_INGEST_SQL = f"""SELECT 'prices' AS feed, ticker AS symbol, trade_date, open_price AS open,
+       high_price AS high, low_price AS low, close_price AS close, volume, api_fetched_at
+FROM ({INGEST_PRICE_PAYLOADS_SQL})
+UNION ALL
+SELECT 'fx', currency_pair, trade_date, open_rate, high_rate, low_rate, close_rate,
+       CAST(NULL AS VARCHAR), api_fetched_at
+FROM ({INGEST_FX_PAYLOADS_SQL})"""
+
+STREAM_LATEST_QUOTES_SQL = """SELECT * FROM price_quotes
+QUALIFY row_number() OVER (PARTITION BY ticker, trade_date
+                           ORDER BY api_fetched_at DESC, close_price DESC NULLS LAST) = 1"""
+
+STREAM_FX_RATES_SQL = CLEAN_FX_RATES_SQL
+
+STREAM_MONTHLY_PRICE_BARS_SQL = with_ctes(CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE, select="""SELECT ticker,
+       CAST(date_trunc('month', trade_date) AS DATE) AS period,
+       CAST(sum(close_price) AS DOUBLE) / NULLIF(count(close_price), 0) AS avg_close,
+       max(close_price) AS high_close, min(close_price) AS low_close, count(close_price) AS trading_days
+FROM clean_stock_prices GROUP BY ALL""")
+
+STREAM_ENERGY_OBSERVATIONS_SQL = CLEAN_ENERGY_OBSERVATIONS_SQL
