@@ -63,3 +63,28 @@ def asof_backward(probes: DataFrame, series: DataFrame, keys: Sequence[str],
     return out.select(*[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
                       F.col("_last.d").alias(f"{prefix}date"),
                       *[F.col(f"_last.{v}").alias(f"{prefix}{v}") for v in values])
+
+
+def frame_stats_at(rows: DataFrame, anchors: DataFrame, keys: Sequence[str], index: str,
+                   anchor_index: str, n: int, aggs: Sequence[Column]) -> DataFrame:
+    """Aggregate the ``n``-row frame ending at each anchor row: rows of the same
+    key whose ``index`` lies in ``[anchor_index - n + 1, anchor_index]``.
+
+    ``index`` numbers a series' rows 1, 2, ... in order. Rows are grouped in
+    blocks of ``n`` consecutive indexes; an anchor's frame spans at most two
+    blocks, so each anchor is joined on (key, block) to at most ``2n`` rows,
+    filtered to its frame and aggregated. This touches each row once per
+    anchor frame containing it, which is far cheaper than a sliding window
+    frame evaluated at every row when only some rows are anchors, and the
+    aggregate runs partially before its shuffle. Returns keys,
+    ``anchor_index`` and the aggregate columns.
+    """
+    blk = "_block"
+    r = rows.withColumn(blk, F.floor((F.col(index) - 1) / n))
+    first_block = F.floor(F.greatest(F.col(anchor_index) - n, F.lit(0)) / n)
+    last_block = F.floor((F.col(anchor_index) - 1) / n)
+    a = anchors.select(*keys, anchor_index).withColumn(
+        blk, F.explode(F.sequence(first_block, last_block)))
+    joined = a.join(r, [*keys, blk], "inner").filter(
+        (F.col(index) > F.col(anchor_index) - n) & (F.col(index) <= F.col(anchor_index)))
+    return joined.groupBy(*keys, anchor_index).agg(*aggs)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enerflow.functions import exact_mean, month_start, pct_change
-from enerflow.operators.timeseries import asof_backward
+from enerflow.operators.timeseries import asof_backward, frame_stats_at
 from enerflow.plans.clean import USD_INR
 
 TRADING_DAYS = 252
@@ -232,28 +232,30 @@ def sector_performance(performance: DataFrame) -> DataFrame:
 def monthly_scorecard_history(prices: DataFrame, n: int = TRADING_DAYS) -> DataFrame:
     """The scorecard recomputed as of every month end with a row.
 
-    Sliding ``n``-row frames give range and volatility at each month's last
-    row; the year-ago price comes from a sort-based as-of lookup, so the cost
-    is linear in an instrument's rows rather than quadratic.
+    Each ticker-month is anchored at its last row. Range and volatility over
+    the newest ``n`` rows come from ``frame_stats_at`` (a bucketed equi-join
+    that evaluates frames only at the anchors) and the year-ago price from a
+    sort-based as-of lookup, so the cost stays linear in an instrument's rows.
     """
     order = Window.partitionBy("ticker").orderBy("trade_date")
-    frame = order.rowsBetween(-(n - 1), Window.currentRow)
-    month = Window.partitionBy("ticker", month_start("trade_date"))
-    rows = prices.select(
-        "ticker", "trade_date", "close_price_usd",
-        F.max("close_price_usd").over(frame).alias("week_52_high"),
-        F.min("close_price_usd").over(frame).alias("week_52_low"),
-        (F.stddev_samp("daily_return_pct").over(frame) * F.lit(SQRT_TRADING_DAYS)).alias("volatility"),
-        F.max("trade_date").over(month).alias("_month_last"))
-    ends = (rows.filter(F.col("trade_date") == F.col("_month_last"))
-            .select("ticker", month_start("trade_date").alias("month"),
-                    F.col("trade_date").alias("price_date"),
-                    F.col("close_price_usd").alias("current_price_usd"),
-                    "week_52_high", "week_52_low", "volatility",
-                    year_ago_cutoff(F.col("trade_date")).alias("_cutoff")))
+    numbered = prices.select(
+        "ticker", "trade_date", "close_price_usd", "daily_return_pct",
+        F.row_number().over(order).alias("rn"),
+        F.lead("trade_date").over(order).alias("_next"))
+    month_end = (F.col("_next").isNull()
+                 | (month_start("_next") != month_start("trade_date")))
+    ends = numbered.filter(month_end).select(
+        "ticker", F.col("rn").alias("end_rn"), month_start("trade_date").alias("month"),
+        F.col("trade_date").alias("price_date"), F.col("close_price_usd").alias("current_price_usd"),
+        year_ago_cutoff(F.col("trade_date")).alias("_cutoff"))
+    stats = frame_stats_at(
+        numbered, ends, ["ticker"], "rn", "end_rn", n,
+        [F.max("close_price_usd").alias("week_52_high"),
+         F.min("close_price_usd").alias("week_52_low"),
+         _volatility(F.col("daily_return_pct")).alias("volatility")])
     looked = asof_backward(ends, prices, ["ticker"], "_cutoff", "trade_date",
                            ["close_price_usd"], prefix="_ago_")
-    return looked.select(
+    return looked.join(stats, ["ticker", "end_rn"], "inner").select(
         "ticker", "month", "price_date", "current_price_usd",
         pct_change(F.col("current_price_usd"), F.col("_ago_close_price_usd")).alias("yoy_return_pct"),
         "week_52_high", "week_52_low", "volatility")
