@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enerflow.plans import clean, crisis, energy, market, merge, profile, quality, refresh
+from enerflow import schemas
+from enerflow.plans import clean, crisis, energy, ingest, market, merge, profile, quality, refresh
 from enerflow.plans.crisis import DEFAULT_AS_OF, PAD_DAYS
 from enerflow.session import scratch_path
 from enerflow.sources import payloads
@@ -279,9 +280,12 @@ def max_drawdown_running_peak(spark: SparkSession, folder: str) -> DataFrame:
 # ---- quality and audits -------------------------------------------------
 
 def validate_price_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw price rows breaking a rule, with the rule named."""
+    """Raw price rows breaking a rule, with the rule named, written to a
+    quarantine table (under the shared checkpoint folder) and read back."""
     t = Tables(spark, folder)
-    return quality.validate_price_quotes(t.price_quotes, t.instruments)
+    path = scratch_path(spark, "quarantine", "price_quotes")
+    quality.validate_price_quotes(t.price_quotes, t.instruments).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def validate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,27 +324,36 @@ def gdp_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.gdp_source_conflicts(t.indicator_values, t.countries)
 
 
-# ---- payload ingestion (flattening; see plans.ingest for the appends) -----
+# ---- payload ingestion -------------------------------------------------------
+# Each ingest job appends the flattened rows of one feed to a raw table and
+# the per-request status to a status table (under the shared checkpoint
+# folder), and returns the rows it appended.
+
+def _ingest(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    t = Tables(spark, folder)
+    base = scratch_path(spark, f"ingest_{feed}")
+    result = ingest.load_feed(spark, t.api_payloads, t.countries, feed, f"{base}/raw", f"{base}/status")
+    return spark.read.schema(schemas.TABLES[result.table]).parquet(result.path)
+
 
 def ingest_price_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw price rows flattened from landed price responses."""
-    return payloads.flatten_prices(Tables(spark, folder).api_payloads)
+    """Raw price rows flattened from landed price responses and appended."""
+    return _ingest(spark, folder, "prices")
 
 
 def ingest_fx_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw FX rows flattened from landed rate responses."""
-    return payloads.flatten_fx(Tables(spark, folder).api_payloads)
+    """Raw FX rows flattened from landed rate responses and appended."""
+    return _ingest(spark, folder, "fx")
 
 
 def ingest_indicator_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly indicator rows flattened from landed indicator responses."""
-    return payloads.flatten_indicators(Tables(spark, folder).api_payloads)
+    """Yearly indicator rows flattened from landed indicator responses and appended."""
+    return _ingest(spark, folder, "indicators")
 
 
 def ingest_gdp_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest-year GDP estimates of known countries, tagged IMF."""
-    t = Tables(spark, folder)
-    return payloads.extract_gdp_estimates(t.api_payloads, t.countries)
+    """Latest-year GDP estimates of known countries, tagged IMF, appended."""
+    return _ingest(spark, folder, "gdp_estimates")
 
 
 def ingest_status_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,79 +1,92 @@
-"""Upsert into a bucket-partitioned Parquet table, rewriting only touched buckets.
-
-A keyed table is stored partitioned by ``bucket = pmod(xxhash64(key), n)``.
-Merging a batch reads only the buckets the batch touches (partition pruning),
-rebuilds them with a caller-supplied function, stages the result under the
-shared checkpoint folder and then overwrites just those bucket partitions
-(dynamic partition overwrite). Re-running a merge, or resuming one that stopped
-between the staging write and the overwrite, yields the same table because
-the rebuild is a pure function of (current rows, batch rows) that is
-idempotent for a repeated batch.
+"""Upsert into a partitioned Parquet table, rewriting only touched partitions.
+
+A keyed table is stored partitioned by a column ``part`` computed from each
+row: a hash bucket of the series key (``by_bucket``) when a change can affect
+a whole series, or the trade month (``by_month``) when rows only depend on
+others of the same month. Merging a batch reads only the partitions the batch
+touches (partition pruning), rebuilds them with a caller-supplied function,
+stages the result under the shared checkpoint folder and then overwrites just
+those partitions (dynamic partition overwrite). Re-running a merge, or
+resuming one that stopped between the staging write and the overwrite, yields
+the same table, because the rebuild is a pure function of (current rows,
+batch rows) that is idempotent for a repeated batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enerflow.session import scratch_path
 
-BUCKET = "bucket"
+PART = "part"
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    """Stable bucket number of a row from its partition keys."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+@dataclass(frozen=True)
+class Partitioning:
+    """How a row maps to its partition: an expression and its type."""
 
+    expr: Column
+    dtype: T.DataType
 
-def write_bucketed(df: DataFrame, root: str, keys: Sequence[str], buckets: int) -> None:
-    """(Re)create the table at ``root`` from ``df``, partitioned by bucket."""
-    tagged = df.withColumn(BUCKET, bucket_of(keys, buckets))
-    tagged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(root)
 
+def by_bucket(keys: Sequence[str], buckets: int) -> Partitioning:
+    """Stable hash bucket of the series key."""
+    expr = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    return Partitioning(expr, T.IntegerType())
 
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
 
+def by_month(date_col: str) -> Partitioning:
+    """The ``yyyy-MM`` month of a date (or ``yyyy-MM-dd`` text) column."""
+    return Partitioning(F.substring(F.col(date_col).cast("string"), 1, 7), T.StringType())
 
-def read_bucketed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The table at ``root`` (rows of ``schema``) without its bucket column.
 
+def _with_part(schema: T.StructType, part: Partitioning) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(PART, part.dtype)])
+
+
+def write_partitioned(df: DataFrame, root: str, part: Partitioning) -> None:
+    """(Re)create the table at ``root`` from ``df``."""
+    tagged = df.withColumn(PART, part.expr)
+    tagged.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(root)
+
+
+def read_partitioned(spark: SparkSession, root: str, schema: T.StructType,
+                     part: Partitioning) -> DataFrame:
+    """The table at ``root`` (rows of ``schema``) without its partition column.
     The schema is declared, so an empty table reads as empty."""
-    return spark.read.schema(_with_bucket(schema)).parquet(root).drop(BUCKET)
+    return spark.read.schema(_with_part(schema, part)).parquet(root).drop(PART)
 
 
-def ensure_bucketed(spark: SparkSession, root: str, schema: T.StructType) -> None:
-    """Create the bucketed table at ``root`` empty unless it exists (an
-    append of no rows, so existing buckets -- e.g. after a restart -- stay)."""
-    empty = spark.createDataFrame([], _with_bucket(schema))
-    empty.write.mode("append").partitionBy(BUCKET).parquet(root)
+def ensure_table(spark: SparkSession, root: str, schema: T.StructType, part: Partitioning) -> None:
+    """Create the table at ``root`` empty unless it exists (an append of no
+    rows, so existing partitions -- e.g. after a restart -- stay)."""
+    empty = spark.createDataFrame([], _with_part(schema, part))
+    empty.write.mode("append").partitionBy(PART).parquet(root)
 
 
 def merge_batch(spark: SparkSession, root: str, schema: T.StructType, batch: DataFrame,
-                keys: Sequence[str], buckets: int,
-                rebuild: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-    """Merge ``batch`` into the bucketed table at ``root`` holding rows of ``schema``.
+                part: Partitioning,
+                rebuild: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge ``batch`` into the table at ``root`` holding rows of ``schema``.
 
     ``rebuild(current, batch)`` receives the current rows of the touched
-    buckets and the batch rows of those buckets (both without the bucket
-    column) and returns the new rows for those buckets. Returns the number of
-    buckets rewritten.
+    partitions and the batch rows (both without the partition column) and
+    returns the new rows for those partitions.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    tagged = batch.withColumn(BUCKET, bucket_of(keys, buckets))
     staged_batch = scratch_path(spark, "merge-batch")
-    tagged.write.mode("overwrite").parquet(staged_batch)
+    batch.withColumn(PART, part.expr).write.mode("overwrite").parquet(staged_batch)
     tagged = spark.read.parquet(staged_batch)
-    touched = tagged.select(BUCKET).distinct()
-    stored = spark.read.schema(_with_bucket(schema)).parquet(root)
-    current = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-    rebuilt = rebuild(current.drop(BUCKET), tagged.drop(BUCKET))
+    touched = tagged.select(PART).distinct()
+    stored = spark.read.schema(_with_part(schema, part)).parquet(root)
+    current = stored.join(F.broadcast(touched), PART, "left_semi")
+    rebuilt = rebuild(current.drop(PART), tagged.drop(PART))
     staged = scratch_path(spark, "merge-out")
-    rebuilt.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").parquet(staged)
+    rebuilt.withColumn(PART, part.expr).write.mode("overwrite").parquet(staged)
     new_rows = spark.read.parquet(staged)
-    n_touched = new_rows.select(BUCKET).distinct().count()
-    new_rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(root)
-    return n_touched
+    new_rows.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(root)

@@ -3,7 +3,8 @@
 Instead of rebuilding a clean table from the whole raw history, a batch of raw
 rows is merged into it: a key present in both takes the later-fetched row, new
 keys are inserted and the percent changes of the touched series are recomputed.
-Only the bucket partitions holding touched series are rewritten
+Only the partitions (hash buckets of the series key) holding touched series
+are rewritten
 (``operators.upsert``), and the result equals a full rebuild.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from enerflow.operators.dedup import latest_per_key
 from enerflow.operators.timeseries import with_lag_change
-from enerflow.operators.upsert import merge_batch, read_bucketed, write_bucketed
+from enerflow.operators.upsert import by_bucket, merge_batch, read_partitioned, write_partitioned
 from enerflow.plans import clean
 
 DEFAULT_CUTOFF = "2026-01-01 00:00:00"
@@ -57,8 +58,9 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
         rows = keep.drop("daily_return_pct", "is_valid").unionByName(batch)
         return clean.with_returns(rows)
 
-    merge_batch(spark, root, CLEAN_PRICE_SCHEMA, fresh, ["ticker"], buckets, rebuild)
-    return read_bucketed(spark, root, CLEAN_PRICE_SCHEMA).select(*clean.CLEAN_PRICE_COLUMNS)
+    part = by_bucket(["ticker"], buckets)
+    merge_batch(spark, root, CLEAN_PRICE_SCHEMA, fresh, part, rebuild)
+    return read_partitioned(spark, root, CLEAN_PRICE_SCHEMA, part).select(*clean.CLEAN_PRICE_COLUMNS)
 
 
 def merge_price_batch(spark: SparkSession, price_quotes: DataFrame, instruments: DataFrame,
@@ -68,7 +70,7 @@ def merge_price_batch(spark: SparkSession, price_quotes: DataFrame, instruments:
     before, batch = split_at(price_quotes, cutoff)
     fx = clean.clean_fx_rates(fx_quotes)
     existing = clean.clean_stock_prices(before, instruments, fx)
-    write_bucketed(existing, root, ["ticker"], PRICE_BUCKETS)
+    write_partitioned(existing, root, by_bucket(["ticker"], PRICE_BUCKETS))
     return merge_price_rows(spark, root, batch, instruments, fx)
 
 
@@ -94,15 +96,16 @@ def merge_fx_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
                  & F.col("close_rate").isNotNull()).cast("int")
         return changed.withColumn("is_valid", valid).select(*FX_COLUMNS)
 
-    merge_batch(spark, root, CLEAN_FX_SCHEMA, fresh, ["currency_pair"], buckets, rebuild)
-    return read_bucketed(spark, root, CLEAN_FX_SCHEMA).select(*FX_COLUMNS)
+    part = by_bucket(["currency_pair"], buckets)
+    merge_batch(spark, root, CLEAN_FX_SCHEMA, fresh, part, rebuild)
+    return read_partitioned(spark, root, CLEAN_FX_SCHEMA, part).select(*FX_COLUMNS)
 
 
 def merge_fx_batch(spark: SparkSession, fx_quotes: DataFrame, root: str,
                    cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Build the clean FX table from rows before ``cutoff`` and merge the rest in."""
     before, batch = split_at(fx_quotes, cutoff)
-    write_bucketed(clean.clean_fx_rates(before), root, ["currency_pair"], FX_BUCKETS)
+    write_partitioned(clean.clean_fx_rates(before), root, by_bucket(["currency_pair"], FX_BUCKETS))
     return merge_fx_rows(spark, root, batch)
 
 

@@ -27,6 +27,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def read_seed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a reference list kept as CSV: a header line, quoted fields may hold
+    commas, empty fields are NULL, and a malformed line fails the read."""
+    return (spark.read.schema(schema)
+            .option("header", True).option("quote", '"').option("escape", '"')
+            .option("mode", "FAILFAST").csv(path))
+
+
 @dataclass
 class Tables:
     """Lazy access to the tables of one folder, each scanned once per job.

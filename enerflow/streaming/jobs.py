@@ -6,15 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enerflow import schemas
 from enerflow.operators.dedup import latest_per_key
-from enerflow.operators.upsert import ensure_bucketed, merge_batch, read_bucketed
+from enerflow.operators.upsert import (
+    PART,
+    Partitioning,
+    by_month,
+    ensure_table,
+    merge_batch,
+    read_partitioned,
+)
 from enerflow.plans import clean, market
 from enerflow.plans.merge import FX_COLUMNS
 from enerflow.sources import payloads as pl
 
-QUOTE_BUCKETS = 64
 STREAM_ROW_COLUMNS = ["feed", "symbol", "trade_date", "open", "high", "low", "close", "volume",
                       "api_fetched_at"]
 
@@ -77,25 +84,36 @@ def _latest_rebuild(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFra
     return rebuild
 
 
+def _upsert_latest(spark: SparkSession, root: str, schema, batch: DataFrame, keys: list[str],
+                   part: Partitioning) -> None:
+    """Reduce a micro-batch to its latest row per key and upsert it."""
+    merge_batch(spark, root, schema, latest_per_key(batch, keys, "api_fetched_at"), part,
+                _latest_rebuild(keys))
+
+
+QUOTE_KEYS = ["ticker", "trade_date"]
+FX_KEYS = ["currency_pair", "trade_date"]
+
+
 def stream_latest_quotes(spark: SparkSession, pattern: str, root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the latest raw quote per (ticker, trade_date) from the raw price stream.
 
     Each micro-batch is reduced to its latest row per key and upserted into a
-    bucketed keyed table; an earlier fetch never replaces a later one, however
+    keyed table partitioned by trade month, so a batch rewrites only the
+    months it touches. An earlier fetch never replaces a later one, however
     late it arrives, and nothing is dropped for lateness.
     """
-    keys = ["ticker", "trade_date"]
-    ensure_bucketed(spark, root, schemas.PRICE_QUOTES)
+    part = by_month("trade_date")
+    ensure_table(spark, root, schemas.PRICE_QUOTES, part)
     stream = read_stream(spark, pattern, "price_quotes", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         del batch_id
-        merge_batch(spark, root, schemas.PRICE_QUOTES, latest_per_key(batch, keys, "api_fetched_at"),
-                    ["ticker"], QUOTE_BUCKETS, _latest_rebuild(keys))
+        _upsert_latest(spark, root, schemas.PRICE_QUOTES, batch, QUOTE_KEYS, part)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    return read_bucketed(spark, root, schemas.PRICE_QUOTES)
+    return read_partitioned(spark, root, schemas.PRICE_QUOTES, part)
 
 
 def stream_fx_rates(spark: SparkSession, pattern: str, root: str, checkpoint: str,
@@ -103,21 +121,28 @@ def stream_fx_rates(spark: SparkSession, pattern: str, root: str, checkpoint: st
     """Keep the clean FX table current from the raw rate stream.
 
     The stream maintains the latest raw rate per (pair, date) in a keyed
-    table; the clean rates and daily changes are derived from it, so a late
-    or revised rate changes its own day and the following day's change.
+    table partitioned by month; the clean rates and daily changes are derived
+    from it (one row per pair and day), so a late or revised rate changes its
+    own day and the following day's change.
     """
-    keys = ["currency_pair", "trade_date"]
+    part = by_month("trade_date")
     raw_root = f"{root.rstrip('/')}/latest_raw"
-    ensure_bucketed(spark, raw_root, schemas.FX_QUOTES)
+    ensure_table(spark, raw_root, schemas.FX_QUOTES, part)
     stream = read_stream(spark, pattern, "fx_quotes", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         del batch_id
-        merge_batch(spark, raw_root, schemas.FX_QUOTES, latest_per_key(batch, keys, "api_fetched_at"),
-                    ["currency_pair"], 8, _latest_rebuild(keys))
+        _upsert_latest(spark, raw_root, schemas.FX_QUOTES, batch, FX_KEYS, part)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    return clean.clean_fx_rates(read_bucketed(spark, raw_root, schemas.FX_QUOTES)).select(*FX_COLUMNS)
+    latest = read_partitioned(spark, raw_root, schemas.FX_QUOTES, part)
+    return clean.clean_fx_rates(latest).select(*FX_COLUMNS)
+
+
+BARS_SCHEMA = T.StructType([
+    T.StructField("ticker", T.StringType()), T.StructField("period", T.DateType()),
+    T.StructField("avg_close", T.DoubleType()), T.StructField("high_close", T.DecimalType(18, 6)),
+    T.StructField("low_close", T.DecimalType(18, 6)), T.StructField("trading_days", T.LongType())])
 
 
 def stream_monthly_price_bars(spark: SparkSession, pattern: str, instruments: DataFrame,
@@ -125,25 +150,33 @@ def stream_monthly_price_bars(spark: SparkSession, pattern: str, instruments: Da
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly native-currency bars of known instruments from the raw price stream.
 
-    The latest raw quote per (ticker, date) of known instruments is kept in a
-    keyed table; bars are an aggregate of that table, so late and revised
-    quotes are applied and nothing is discarded as late.
+    The latest raw quote per (ticker, day) of known instruments is kept in a
+    month-partitioned keyed table; after each micro-batch the bars of the
+    touched months are recomputed from it and overwrite those months of the
+    bar table. Late and revised quotes are applied; nothing is discarded.
     """
-    keys = ["ticker", "trade_date"]
+    raw_part = by_month("trade_date")
+    bar_part = by_month("period")
     raw_root = f"{root.rstrip('/')}/latest_raw"
-    ensure_bucketed(spark, raw_root, schemas.PRICE_QUOTES)
+    bars_root = f"{root.rstrip('/')}/bars"
+    ensure_table(spark, raw_root, schemas.PRICE_QUOTES, raw_part)
+    ensure_table(spark, bars_root, BARS_SCHEMA, bar_part)
     stream = read_stream(spark, pattern, "price_quotes", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         del batch_id
         known = batch.join(instruments.select("ticker"), "ticker", "left_semi")
-        merge_batch(spark, raw_root, schemas.PRICE_QUOTES, latest_per_key(known, keys, "api_fetched_at"),
-                    ["ticker"], QUOTE_BUCKETS, _latest_rebuild(keys))
+        _upsert_latest(spark, raw_root, schemas.PRICE_QUOTES, known, QUOTE_KEYS, raw_part)
+        months = known.select(raw_part.expr.alias(PART)).distinct()
+        stored = spark.read.schema(T.StructType([*schemas.PRICE_QUOTES.fields,
+                                                 T.StructField(PART, T.StringType())])).parquet(raw_root)
+        touched = stored.join(F.broadcast(months), PART, "left_semi").drop(PART)
+        bars = market.monthly_price_bars(clean.type_quotes(touched), with_usd=False)
+        (bars.select(*BARS_SCHEMA.fieldNames()).withColumn(PART, bar_part.expr)
+             .repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(bars_root))
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    typed = clean.type_quotes(read_bucketed(spark, raw_root, schemas.PRICE_QUOTES))
-    bars = market.monthly_price_bars(typed, with_usd=False)
-    return bars.select("ticker", "period", "avg_close", "high_close", "low_close", "trading_days")
+    return read_partitioned(spark, bars_root, BARS_SCHEMA, bar_part)
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------
