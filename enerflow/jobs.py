@@ -26,8 +26,13 @@ def clean_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     return clean.clean_fx_rates(Tables(spark, folder).fx_quotes)
 
 
+def _fx(t: Tables) -> DataFrame:
+    return t.derived("fx", lambda: clean.clean_fx_rates(t.fx_quotes))
+
+
 def _clean_prices(t: Tables) -> DataFrame:
-    return clean.clean_stock_prices(t.price_quotes, t.instruments, clean.clean_fx_rates(t.fx_quotes))
+    return t.derived("prices", lambda: clean.clean_stock_prices(t.price_quotes, t.instruments, _fx(t)),
+                     shared=True)
 
 
 def clean_stock_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +41,8 @@ def clean_stock_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _observations(t: Tables) -> DataFrame:
-    return clean.clean_energy_observations(t.energy_series, t.countries, t.energy_products)
+    return t.derived("observations", lambda: clean.clean_energy_observations(
+        t.energy_series, t.countries, t.energy_products))
 
 
 def clean_energy_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +71,8 @@ def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
 # ---- energy ---------------------------------------------------------------
 
 def _balance(t: Tables, agg: str = "max") -> DataFrame:
-    return energy.yearly_balance(_observations(t), t.countries, t.energy_products, agg)
+    return t.derived(f"balance_{agg}", lambda: energy.yearly_balance(
+        _observations(t), t.countries, t.energy_products, agg), shared=True)
 
 
 def energy_yearly_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +86,10 @@ def energy_yearly_balance_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _overview(t: Tables) -> DataFrame:
-    macro = clean.clean_macro_indicators(t.indicator_values, t.countries)
-    return energy.energy_overview(_balance(t), macro, _clean_prices(t), t.energy_products)
+    def build() -> DataFrame:
+        macro = clean.clean_macro_indicators(t.indicator_values, t.countries)
+        return energy.energy_overview(_balance(t), macro, _clean_prices(t), t.energy_products)
+    return t.derived("overview", build, shared=True)
 
 
 def energy_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,12 +190,12 @@ def _performance(t: Tables) -> DataFrame:
 
 def stock_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per-instrument scorecard: return, range, volatility, Sharpe ratio, volume."""
-    return _performance(Tables(spark, folder))
+    return _performance(Tables(spark, folder, reuse=True))
 
 
 def sector_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Scorecards rolled up by asset type and category."""
-    return market.sector_performance(_performance(Tables(spark, folder)))
+    return market.sector_performance(_performance(Tables(spark, folder, reuse=True)))
 
 
 def monthly_scorecard_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +228,8 @@ def return_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 # ---- crises ---------------------------------------------------------------
 
 def _window_prices(t: Tables, as_of: str = DEFAULT_AS_OF, pad_days: int = PAD_DAYS) -> DataFrame:
-    return crisis.crisis_window_prices(t.crisis_events, t.instruments, _clean_prices(t), as_of, pad_days)
+    return t.derived(f"window_{as_of}_{pad_days}", lambda: crisis.crisis_window_prices(
+        t.crisis_events, t.instruments, _clean_prices(t), as_of, pad_days))
 
 
 def crisis_window_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,12 +244,12 @@ def _analysis(t: Tables, low_ties: str) -> DataFrame:
 
 def crisis_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Return, drawdown, recovery flag and recovery days; one row per low date."""
-    return _analysis(Tables(spark, folder), "all")
+    return _analysis(Tables(spark, folder, reuse=True), "all")
 
 
 def crisis_analysis_first_low(spark: SparkSession, folder: str) -> DataFrame:
     """Crisis analysis with one row per crisis and instrument (earliest low)."""
-    return _analysis(Tables(spark, folder), "first")
+    return _analysis(Tables(spark, folder, reuse=True), "first")
 
 
 def crisis_event_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,17 +269,17 @@ def crisis_first_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def crisis_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Instruments ranked by crisis return within each crisis."""
-    return crisis.crisis_ranking(_analysis(Tables(spark, folder), "first"))
+    return crisis.crisis_ranking(_analysis(Tables(spark, folder, reuse=True), "first"))
 
 
 def role_vs_return(spark: SparkSession, folder: str) -> DataFrame:
     """Crisis outcomes per crisis and energy role."""
-    return crisis.role_vs_return(_analysis(Tables(spark, folder), "first"))
+    return crisis.role_vs_return(_analysis(Tables(spark, folder, reuse=True), "first"))
 
 
 def crisis_country_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Crisis outcomes per crisis and country."""
-    return crisis.crisis_country_summary(_analysis(Tables(spark, folder), "first"))
+    return crisis.crisis_country_summary(_analysis(Tables(spark, folder, reuse=True), "first"))
 
 
 def max_drawdown_running_peak(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,7 +395,7 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per country across balance, trade, scorecards and crises."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, reuse=True)
     overview = _overview(t)
     first_low = crisis.crisis_analysis(_window_prices(t), t.instruments, t.countries,
                                        t.energy_products, overview, "first")

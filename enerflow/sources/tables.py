@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from enerflow import schemas
-from enerflow.session import apply_required_conf
+from enerflow.session import apply_required_conf, checkpoint_root
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,6 +36,9 @@ def read_seed(spark: SparkSession, path: str, schema) -> DataFrame:
             .option("mode", "FAILFAST").csv(path))
 
 
+CHECKPOINT_SHARED = "spark.enerflow.checkpointShared"
+
+
 @dataclass
 class Tables:
     """Lazy access to the tables of one folder, each scanned once per job.
@@ -46,10 +50,37 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    reuse: bool | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict)
+    _derived: dict[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         apply_required_conf(self.spark)
+        if self.reuse is None:
+            self.reuse = False
+        elif self.reuse:
+            # Composite jobs ask for reuse; it takes effect when the session
+            # enables it, which pays off once recomputing a shared table costs
+            # more than writing and re-reading it (large inputs).
+            self.reuse = self.spark.conf.get(CHECKPOINT_SHARED, "false").lower() == "true"
+
+    def derived(self, key: str, build: Callable[[], DataFrame], shared: bool = False) -> DataFrame:
+        """A derived table built once per job.
+
+        When the table is ``shared`` and the job reads it from several
+        branches (``reuse=True``) it is
+        materialised with a reliable ``checkpoint()`` into the session's
+        checkpoint folder: the branches then read it instead of recomputing
+        it, and its lineage is cut, so a lost executor re-reads the
+        checkpoint rather than replaying the raw-table pipeline.
+        """
+        if key not in self._derived:
+            df = build()
+            if self.reuse and shared:
+                checkpoint_root(self.spark)
+                df = df.checkpoint(eager=True)
+            self._derived[key] = df
+        return self._derived[key]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
