@@ -43,7 +43,8 @@ def benchmark_price_trends(prices: DataFrame, energy_products: DataFrame,
     A benchmark shared by two products gives both the same figures. With
     ``lag_by='product'`` changes compare within a product; with
     ``lag_by='ticker'`` all rows of a benchmark form one sequence ordered by
-    month, then product, as the original shared-benchmark report did.
+    month, then product, so a shared benchmark's second product shows no
+    monthly change and twelve rows back is six months.
     """
     months = _benchmark_months(prices, energy_products, tickers)
     if lag_by == "ticker":
