@@ -19,15 +19,29 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` on DuckDB with every table of ``folder`` as a view."""
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple], list[str]]:
+    """Run ``sql`` on DuckDB with every table of ``folder`` as a view; returns
+    column names, rows and column types (as Spark type strings)."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
+    rel = con.sql(sql)
+    cols, types = rel.columns, [spark_type(str(t)) for t in rel.types]
+    return cols, rel.fetchall(), types
+
+
+def spark_type(duck: str) -> str:
+    """The Spark type string matching a DuckDB type name."""
+    simple = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+              "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp", "BOOLEAN": "boolean"}
+    if duck in simple:
+        return simple[duck]
+    if duck.startswith("DECIMAL"):
+        return duck.lower().replace(" ", "")
+    if duck.endswith("[]"):
+        return f"array<{spark_type(duck[:-2])}>"
+    return duck
 
 
 def _norm(v):
@@ -70,8 +84,10 @@ def assert_same_rows(spark_df, folder: str, sql: str, rel: float = 1e-9) -> int:
     Doubles compare with a relative tolerance; decimals compare by value.
     Returns the number of rows compared.
     """
-    cols, expected = duckdb_rows(folder, sql)
+    cols, expected, types = duckdb_rows(folder, sql)
     assert cols == spark_df.columns, f"columns differ: {cols} vs {spark_df.columns}"
+    got_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert types == got_types, f"types differ: sql {types} vs spark {got_types}"
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     exp = [tuple(_norm(v) for v in r) for r in expected]
     assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs sql {len(exp)}"
