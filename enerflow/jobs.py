@@ -168,6 +168,11 @@ def fx_monthly_rates(spark: SparkSession, folder: str) -> DataFrame:
     return market.fx_monthly_rates(clean.clean_fx_rates(Tables(spark, folder).fx_quotes))
 
 
+def fx_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly annualised volatility of daily FX changes per pair."""
+    return market.fx_volatility(_fx(Tables(spark, folder)))
+
+
 def latest_quote_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
     """The newest clean bar of every instrument with prices."""
     return market.latest_quote_per_ticker(_clean_prices(Tables(spark, folder)))
@@ -405,6 +410,13 @@ def country_profile(spark: SparkSession, folder: str) -> DataFrame:
                                    performance, first_low)
 
 
+def energy_import_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Instrument scorecards beside their country-product energy exposure."""
+    t = Tables(spark, folder, reuse=True)
+    return profile.energy_import_exposure(_performance(t), t.instruments, t.energy_products,
+                                          _overview(t), _trade(t))
+
+
 # ---- streaming loads ------------------------------------------------------
 
 def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -312,6 +312,20 @@ def return_quantiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:
     return agg.select("asset_type", "year", "n", *[F.col("q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
+def fx_volatility(fx_rates: DataFrame) -> DataFrame:
+    """Currency risk per pair and calendar year: trading days with a close,
+    mean daily change and the annualised volatility of daily changes
+    (sample standard deviation x sqrt(252); NULL below two changes)."""
+    chg = F.col("daily_change_pct")
+    return (fx_rates.groupBy("currency_pair", F.year("trade_date").alias("year"))
+            .agg(F.count("close_rate").alias("trading_days"),
+                 F.count(chg).alias("changes"),
+                 F.avg(chg).alias("mean_change_pct"),
+                 _volatility(chg).alias("volatility_pct"),
+                 F.min(chg).alias("worst_change_pct"),
+                 F.max(chg).alias("best_change_pct")))
+
+
 # ---- reference SQL (DuckDB) ------------------------------------------------
 from enerflow.plans.clean import CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE  # noqa: E402
 from enerflow.plans.energy import OVERVIEW_BASE  # noqa: E402
@@ -470,3 +484,10 @@ LEFT JOIN LATERAL (
   SELECT close_price_usd FROM clean_stock_prices p
   WHERE p.ticker = e.ticker AND p.trade_date <= e.cutoff
   ORDER BY p.trade_date DESC LIMIT 1) a ON TRUE""")
+
+FX_VOLATILITY_SQL = with_ctes(CLEAN_FX_RATES_CTE, select="""SELECT currency_pair,
+       CAST(year(trade_date) AS INTEGER) AS year, count(close_rate) AS trading_days,
+       count(daily_change_pct) AS changes, avg(daily_change_pct) AS mean_change_pct,
+       stddev_samp(daily_change_pct) * sqrt(252) AS volatility_pct,
+       min(daily_change_pct) AS worst_change_pct, max(daily_change_pct) AS best_change_pct
+FROM clean_fx_rates GROUP BY currency_pair, year(trade_date)""")

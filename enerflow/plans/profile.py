@@ -55,6 +55,39 @@ def country_profile(countries: DataFrame, instruments: DataFrame, overview: Data
         "mean_crisis_return_pct")
 
 
+def energy_import_exposure(performance: DataFrame, instruments: DataFrame,
+                           energy_products: DataFrame, overview: DataFrame,
+                           trade: DataFrame) -> DataFrame:
+    """Each instrument's scorecard beside the energy exposure of its country
+    and primary product in their latest reported year: role,
+    self-sufficiency, import dependency and import-cost burden.
+
+    Instruments without a country or primary product are left out; one whose
+    country-product pair has no dated overview row keeps NULL exposure.
+    """
+    inst = (instruments.filter(F.col("country_id").isNotNull()
+                               & F.col("primary_energy_product_id").isNotNull())
+            .select("ticker", "country_id", "primary_energy_product_id"))
+    prods = F.broadcast(energy_products.select(
+        F.col("energy_product_id").alias("primary_energy_product_id"),
+        F.col("product_name").alias("energy_product")))
+    dated = overview.filter(F.col("year").isNotNull())
+    latest = dated.groupBy("country_id", "energy_product").agg(F.max("year").alias("year"))
+    exposure = (latest.join(dated, ["country_id", "energy_product", "year"])
+                .join(trade.select("country_id", "energy_product", "year", "import_dependency_pct"),
+                      ["country_id", "energy_product", "year"], "left")
+                .select("country_id", "energy_product", F.col("year").alias("exposure_year"),
+                        F.col("energy_role").alias("exposure_role"), "self_sufficiency_ratio",
+                        "import_dependency_pct", "energy_cost_burden_pct"))
+    scores = performance.select("ticker", "yoy_return_pct", "volatility", "sharpe_ratio")
+    return (inst.join(prods, "primary_energy_product_id", "inner")
+            .join(exposure, ["country_id", "energy_product"], "left")
+            .join(scores, "ticker", "left")
+            .select("ticker", "country_id", "energy_product", "exposure_year", "exposure_role",
+                    "self_sufficiency_ratio", "import_dependency_pct", "energy_cost_burden_pct",
+                    "yoy_return_pct", "volatility", "sharpe_ratio"))
+
+
 # ---- reference SQL (DuckDB) ------------------------------------------------
 from enerflow.plans.crisis import ANALYSIS_BASE, FIRST_LOW_CTE  # noqa: E402
 from enerflow.plans.energy import TRADE_ANALYSIS_CTE  # noqa: E402
@@ -94,3 +127,17 @@ LEFT JOIN (SELECT country_id, count(DISTINCT crisis_id) AS crises,
                   avg(crisis_return_pct) AS mean_crisis_return_pct
            FROM crisis_analysis_first_low WHERE country_id IS NOT NULL GROUP BY country_id) k
        ON k.country_id = c.country_id""")
+
+ENERGY_IMPORT_EXPOSURE_SQL = with_ctes(*PERFORMANCE_BASE, TRADE_ANALYSIS_CTE, select="""SELECT i.ticker,
+       i.country_id, ep.product_name AS energy_product, x.year AS exposure_year,
+       x.energy_role AS exposure_role, x.self_sufficiency_ratio, t.import_dependency_pct,
+       x.energy_cost_burden_pct, s.yoy_return_pct, s.volatility, s.sharpe_ratio
+FROM instruments i
+JOIN energy_products ep ON ep.energy_product_id = i.primary_energy_product_id
+LEFT JOIN (SELECT * FROM energy_overview WHERE year IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY country_id, energy_product ORDER BY year DESC) = 1) x
+       ON x.country_id = i.country_id AND x.energy_product = ep.product_name
+LEFT JOIN trade_analysis t ON t.country_id = x.country_id AND t.energy_product = x.energy_product
+                          AND t.year = x.year
+LEFT JOIN stock_performance s ON s.ticker = i.ticker
+WHERE i.country_id IS NOT NULL""")
