@@ -78,7 +78,6 @@ def merge_batch(spark: SparkSession, root: str, schema: T.StructType, batch: Dat
     partitions and the batch rows (both without the partition column) and
     returns the new rows for those partitions.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     staged_batch = scratch_path(spark, "merge-batch")
     batch.withColumn(PART, part.expr).write.mode("overwrite").parquet(staged_batch)
     tagged = spark.read.parquet(staged_batch)
@@ -89,4 +88,5 @@ def merge_batch(spark: SparkSession, root: str, schema: T.StructType, batch: Dat
     staged = scratch_path(spark, "merge-out")
     rebuilt.withColumn(PART, part.expr).write.mode("overwrite").parquet(staged)
     new_rows = spark.read.parquet(staged)
-    new_rows.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(root)
+    (new_rows.repartition(PART).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(root))

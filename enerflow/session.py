@@ -17,7 +17,6 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -55,14 +54,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     This is the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set
-    on the context). Only when the session has neither, as in a local test run,
-    is a fresh folder under the system temporary directory chosen and set.
+    on the context). Only a local-mode session without either, as in a test
+    run, gets a fresh folder under the system temporary directory; on a
+    cluster a machine-local folder would not survive a lost executor, so the
+    setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
         if not configured:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a shared folder for this cluster")
             base = os.environ.get("TMPDIR", "/tmp")
             configured = os.path.join(base, f"enerflow-ckpt-{uuid.uuid4().hex[:12]}")
         sc.setCheckpointDir(configured)

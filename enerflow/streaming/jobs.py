@@ -173,7 +173,8 @@ def stream_monthly_price_bars(spark: SparkSession, pattern: str, instruments: Da
         touched = stored.join(F.broadcast(months), PART, "left_semi").drop(PART)
         bars = market.monthly_price_bars(clean.type_quotes(touched), with_usd=False)
         (bars.select(*BARS_SCHEMA.fieldNames()).withColumn(PART, bar_part.expr)
-             .repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(bars_root))
+             .repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PART).parquet(bars_root))
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
     return read_partitioned(spark, bars_root, BARS_SCHEMA, bar_part)
