@@ -45,6 +45,13 @@ def feed_rows(payloads: DataFrame, countries: DataFrame, feed: str, year: int =
     return rows.to(schemas.TABLES[FEED_TABLES[feed]])
 
 
+def combine_indicator_sources(primary: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Indicator rows of the primary source with the estimate rows appended
+    beside them. Nothing is replaced or de-duplicated: each row keeps its
+    ``data_source`` tag and the clean tables decide between sources."""
+    return primary.to(schemas.INDICATOR_VALUES).unionByName(estimates.to(schemas.INDICATOR_VALUES))
+
+
 def feed_status(payloads: DataFrame, countries: DataFrame, feed: str, year: int = 2025) -> DataFrame:
     """Per-request status rows of one feed."""
     return pl.ingest_status(payloads, countries, year).filter(F.col("feed") == feed)

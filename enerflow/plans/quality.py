@@ -23,29 +23,35 @@ def validate_price_quotes(price_quotes: DataFrame, instruments: DataFrame) -> Da
 
     Rules: unknown_ticker, bad_date, bad_number, null_close,
     nonpositive_price, ohlc_bounds. A map-only job: the instrument list is
-    joined by a size-checked broadcast and each row is checked in place.
+    joined by a size-checked broadcast, each text field is parsed once in a
+    projection, and the rules are checked on the parsed columns.
     """
     known = instruments.select(F.col("ticker").alias("_known")).distinct()
+    raw_cols = price_quotes.columns
     rows = price_quotes.join(known, price_quotes.ticker == known._known, "left")
-    o, h, lo, c = (_num(x) for x in PRICE_FIELDS)
-    parsed = [(_num(x), F.col(x)) for x in PRICE_FIELDS]
+    parsed = rows.select(
+        *[price_quotes[c] for c in raw_cols], "_known",
+        *[_num(x).alias(f"_n_{x}") for x in PRICE_FIELDS],
+        F.col("volume").try_cast("bigint").alias("_n_volume"),
+        F.coalesce(F.col("trade_date").rlike(ISO_DATE)
+                   & F.try_to_date(F.col("trade_date"), "yyyy-MM-dd").isNotNull(),
+                   F.lit(False)).alias("_date_ok"))
+    nums = [F.col(f"_n_{x}") for x in PRICE_FIELDS]
+    o, h, lo, c = nums
     bad_number = reduce(lambda a, b: a | b,
-                        [raw.isNotNull() & num.isNull() for num, raw in parsed]) | (
-        F.col("volume").isNotNull() & F.col("volume").try_cast("bigint").isNull())
-    nonpositive = reduce(lambda a, b: a | b, [F.coalesce(num <= 0, F.lit(False)) for num, _ in parsed])
+                        [F.col(x).isNotNull() & F.col(f"_n_{x}").isNull() for x in PRICE_FIELDS]) | (
+        F.col("volume").isNotNull() & F.col("_n_volume").isNull())
+    nonpositive = reduce(lambda a, b: a | b, [F.coalesce(n <= 0, F.lit(False)) for n in nums])
     all_parse = o.isNotNull() & h.isNotNull() & lo.isNotNull() & c.isNotNull()
     bounds = all_parse & ((lo > h) | (o < lo) | (o > h) | (c < lo) | (c > h))
-    bad_date = ~F.coalesce(F.col("trade_date").rlike(ISO_DATE)
-                           & F.try_to_date(F.col("trade_date"), "yyyy-MM-dd").isNotNull(),
-                           F.lit(False))
     rules = F.array_compact(F.array(
         F.when(F.col("_known").isNull(), F.lit("unknown_ticker")),
-        F.when(bad_date, F.lit("bad_date")),
+        F.when(~F.col("_date_ok"), F.lit("bad_date")),
         F.when(bad_number, F.lit("bad_number")),
         F.when(F.col("close_price").isNull(), F.lit("null_close")),
         F.when(nonpositive, F.lit("nonpositive_price")),
         F.when(bounds, F.lit("ohlc_bounds"))))
-    return (rows.select(*[price_quotes[c] for c in price_quotes.columns], F.explode(rules).alias("rule")))
+    return parsed.select(*raw_cols, F.explode(rules).alias("rule"))
 
 
 def _violation(df: DataFrame, table: str, column: str, rule: str, value: Column) -> DataFrame:

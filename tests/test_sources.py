@@ -41,3 +41,14 @@ def test_load_feed_round_trip(spark, scratch):
     assert read_table(spark, scratch, "price_quotes").count() == 2 * expected
     n_requests = pay.filter("feed = 'prices'").count()
     assert spark.read.parquet(status).count() == 2 * n_requests
+
+
+def test_combine_indicator_sources_keeps_both(spark):
+    folder = data_dir("sf0.01")
+    pay = read_table(spark, folder, "api_payloads")
+    countries = read_table(spark, folder, "countries")
+    primary = ingest.feed_rows(pay, countries, "indicators")
+    estimates = ingest.feed_rows(pay, countries, "gdp_estimates")
+    both = ingest.combine_indicator_sources(primary, estimates)
+    assert both.count() == primary.count() + estimates.count()
+    assert {r.data_source for r in both.select("data_source").distinct().collect()} <= {"World Bank", "IMF"}
