@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from enerflow.functions import pct_change
 from enerflow.operators.intervals import interval_join
 from enerflow.plans.market import attach_role
+from enerflow.plans.clean import CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE
+from enerflow.plans.energy import OVERVIEW_BASE
+from enerflow.plans.sqltext import with_ctes
 
 DEFAULT_AS_OF = "2026-03-31"
 PAD_DAYS = 30
@@ -213,9 +216,6 @@ def max_drawdown_running_peak(window_prices: DataFrame) -> DataFrame:
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------
-from enerflow.plans.clean import CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE  # noqa: E402
-from enerflow.plans.energy import OVERVIEW_BASE  # noqa: E402
-from enerflow.plans.sqltext import with_ctes  # noqa: E402
 
 
 def _pct(cur: str, prev: str) -> str:
@@ -274,7 +274,7 @@ CRISIS_FIRST_RECOVERY_SQL = with_ctes(*WINDOW_BASE, PAIR_METRICS_CTE, select="""
 FROM pair_metrics""")
 
 
-def _analysis_cte(name: str, first_only: bool) -> str:
+def analysis_cte(name: str, first_only: bool) -> str:
     extra = "AND r.trade_date = m.first_low_date" if first_only else ""
     return f"""{name} AS (
   SELECT r.crisis_id, r.crisis_name, r.is_ongoing, r.crisis_duration_days, r.start_date, r.ticker,
@@ -296,9 +296,9 @@ def _analysis_cte(name: str, first_only: bool) -> str:
 
 
 ANALYSIS_BASE = (*OVERVIEW_BASE, CRISIS_WINDOW_PRICES_CTE, PAIR_METRICS_CTE)
-FIRST_LOW_CTE = _analysis_cte("crisis_analysis_first_low", True)
+FIRST_LOW_CTE = analysis_cte("crisis_analysis_first_low", True)
 
-CRISIS_ANALYSIS_SQL = with_ctes(*ANALYSIS_BASE, _analysis_cte("crisis_analysis", False),
+CRISIS_ANALYSIS_SQL = with_ctes(*ANALYSIS_BASE, analysis_cte("crisis_analysis", False),
                                 select="SELECT * FROM crisis_analysis")
 CRISIS_ANALYSIS_FIRST_LOW_SQL = with_ctes(*ANALYSIS_BASE, FIRST_LOW_CTE,
                                           select="SELECT * FROM crisis_analysis_first_low")

@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 
 from enerflow.functions import exact_mean, pct_change, round_half_up, safe_div
 from enerflow.operators.pivot import conditional_pivot
+from enerflow.plans.clean import (
+    CLEAN_ENERGY_OBSERVATIONS_CTE,
+    CLEAN_FX_RATES_CTE,
+    CLEAN_MACRO_INDICATORS_CTE,
+    CLEAN_STOCK_PRICES_CTE,
+    KEPT_ENERGY_CTE,
+)
+from enerflow.plans.sqltext import with_ctes
 
 ACTIVITY_COLUMNS = {
     "production_volume": "Production",
@@ -224,14 +232,6 @@ def select_energy_series(energy_series: DataFrame, countries: DataFrame) -> Data
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------
-from enerflow.plans.clean import (  # noqa: E402
-    CLEAN_ENERGY_OBSERVATIONS_CTE,
-    CLEAN_FX_RATES_CTE,
-    CLEAN_MACRO_INDICATORS_CTE,
-    CLEAN_STOCK_PRICES_CTE,
-    KEPT_ENERGY_CTE,
-)
-from enerflow.plans.sqltext import with_ctes  # noqa: E402
 
 
 def _balance_cte(name: str, agg: str) -> str:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from enerflow.functions import exact_mean, month_start, pct_change
 from enerflow.operators.timeseries import asof_backward, frame_stats_at
-from enerflow.plans.clean import USD_INR
+from enerflow.plans.clean import CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE, USD_INR
+from enerflow.plans.energy import OVERVIEW_BASE
+from enerflow.plans.sqltext import with_ctes
 
 TRADING_DAYS = 252
 SQRT_TRADING_DAYS = math.sqrt(TRADING_DAYS)
@@ -327,9 +329,6 @@ def fx_volatility(fx_rates: DataFrame) -> DataFrame:
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------
-from enerflow.plans.clean import CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE  # noqa: E402
-from enerflow.plans.energy import OVERVIEW_BASE  # noqa: E402
-from enerflow.plans.sqltext import with_ctes  # noqa: E402
 
 PRICE_BASE = (CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE)
 
@@ -342,7 +341,7 @@ def _mean(col: str) -> str:
     return f"CAST(sum({col}) AS DOUBLE) / NULLIF(count({col}), 0)"
 
 
-def _benchmark_sql(partition: str, order: str) -> str:
+def benchmark_sql(partition: str, order: str) -> str:
     return with_ctes(*PRICE_BASE, select=f"""SELECT energy_product, period, CAST(year(period) AS INTEGER) AS year,
        CAST(month(period) AS INTEGER) AS month, benchmark_ticker, avg_monthly_price,
        high_monthly_price, low_monthly_price, price_unit,
@@ -361,8 +360,8 @@ FROM (
   JOIN energy_products p ON p.benchmark_ticker = m.ticker)""")
 
 
-BENCHMARK_PRICE_TRENDS_SQL = _benchmark_sql("energy_product", "period")
-BENCHMARK_PRICE_TRENDS_BY_TICKER_SQL = _benchmark_sql("benchmark_ticker", "period, energy_product")
+BENCHMARK_PRICE_TRENDS_SQL = benchmark_sql("energy_product", "period")
+BENCHMARK_PRICE_TRENDS_BY_TICKER_SQL = benchmark_sql("benchmark_ticker", "period, energy_product")
 
 MONTHLY_PRICE_BARS_SQL = with_ctes(*PRICE_BASE, select=f"""SELECT ticker,
        CAST(date_trunc('month', trade_date) AS DATE) AS period,

@@ -18,6 +18,7 @@ from enerflow.operators.dedup import latest_per_key
 from enerflow.operators.timeseries import with_lag_change
 from enerflow.operators.upsert import by_bucket, merge_batch, read_partitioned, write_partitioned
 from enerflow.plans import clean
+from enerflow.plans.clean import CLEAN_FX_RATES_SQL, CLEAN_STOCK_PRICES_SQL
 
 DEFAULT_CUTOFF = "2026-01-01 00:00:00"
 
@@ -111,7 +112,6 @@ def merge_fx_batch(spark: SparkSession, fx_quotes: DataFrame, root: str,
 
 # ---- reference SQL (DuckDB) ------------------------------------------------
 # A merged table must equal the full rebuild over every raw row.
-from enerflow.plans.clean import CLEAN_FX_RATES_SQL, CLEAN_STOCK_PRICES_SQL  # noqa: E402
 
 MERGE_PRICE_BATCH_SQL = CLEAN_STOCK_PRICES_SQL
 MERGE_FX_BATCH_SQL = CLEAN_FX_RATES_SQL

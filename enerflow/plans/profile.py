@@ -6,6 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from enerflow.plans.crisis import ANALYSIS_BASE, FIRST_LOW_CTE
+from enerflow.plans.energy import TRADE_ANALYSIS_CTE
+from enerflow.plans.market import PERFORMANCE_BASE
+from enerflow.plans.sqltext import with_ctes
 
 
 def country_profile(countries: DataFrame, instruments: DataFrame, overview: DataFrame,
@@ -89,10 +93,6 @@ def energy_import_exposure(performance: DataFrame, instruments: DataFrame,
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------
-from enerflow.plans.crisis import ANALYSIS_BASE, FIRST_LOW_CTE  # noqa: E402
-from enerflow.plans.energy import TRADE_ANALYSIS_CTE  # noqa: E402
-from enerflow.plans.market import PERFORMANCE_BASE  # noqa: E402
-from enerflow.plans.sqltext import with_ctes  # noqa: E402
 
 COUNTRY_PROFILE_SQL = with_ctes(*ANALYSIS_BASE, FIRST_LOW_CTE, TRADE_ANALYSIS_CTE, *PERFORMANCE_BASE,
                                 select="""SELECT c.country_id, c.country_name, c.region, l.latest_year,

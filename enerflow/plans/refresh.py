@@ -22,6 +22,11 @@ BUILD_ORDER = (
     "clean_macro_indicators", "build_calendar", "energy_overview", "benchmark_price_trends",
     "trade_analysis", "crisis_window_prices", "crisis_analysis", "stock_performance",
 )
+from enerflow.plans.clean import BUILD_CALENDAR_SQL
+from enerflow.plans.crisis import ANALYSIS_BASE, analysis_cte
+from enerflow.plans.energy import TRADE_ANALYSIS_CTE
+from enerflow.plans.market import PERFORMANCE_BASE, benchmark_sql
+from enerflow.plans.sqltext import with_ctes
 
 
 def _steps(spark: SparkSession, t: Tables, read, as_of: str, pad_days: int):
@@ -83,17 +88,12 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str, run_id: str
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------
-from enerflow.plans.clean import BUILD_CALENDAR_SQL  # noqa: E402
-from enerflow.plans.crisis import ANALYSIS_BASE, _analysis_cte  # noqa: E402
-from enerflow.plans.energy import TRADE_ANALYSIS_CTE  # noqa: E402
-from enerflow.plans.market import PERFORMANCE_BASE, _benchmark_sql  # noqa: E402
-from enerflow.plans.sqltext import with_ctes  # noqa: E402
 
-_TREND = _benchmark_sql("energy_product", "period")
+_TREND = benchmark_sql("energy_product", "period")
 _TREND_SELECT = _TREND[_TREND.index("SELECT energy_product, period"):]
 
 NIGHTLY_REFRESH_SQL = with_ctes(
-    *ANALYSIS_BASE, _analysis_cte("crisis_analysis", False), TRADE_ANALYSIS_CTE, *PERFORMANCE_BASE,
+    *ANALYSIS_BASE, analysis_cte("crisis_analysis", False), TRADE_ANALYSIS_CTE, *PERFORMANCE_BASE,
     f"build_calendar AS ({BUILD_CALENDAR_SQL})",
     f"benchmark_price_trends AS ({_TREND_SELECT})",
     select="\nUNION ALL\n".join(

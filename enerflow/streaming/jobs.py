@@ -20,7 +20,15 @@ from enerflow.operators.upsert import (
 )
 from enerflow.plans import clean, market
 from enerflow.plans.merge import FX_COLUMNS
+from enerflow.plans.clean import (
+    CLEAN_ENERGY_OBSERVATIONS_SQL,
+    CLEAN_FX_RATES_CTE,
+    CLEAN_FX_RATES_SQL,
+    CLEAN_STOCK_PRICES_CTE,
+)
+from enerflow.plans.sqltext import with_ctes
 from enerflow.sources import payloads as pl
+from enerflow.sources.payloads import INGEST_FX_PAYLOADS_SQL, INGEST_PRICE_PAYLOADS_SQL
 
 STREAM_ROW_COLUMNS = ["feed", "symbol", "trade_date", "open", "high", "low", "close", "volume",
                       "api_fetched_at"]
@@ -182,15 +190,6 @@ def stream_monthly_price_bars(spark: SparkSession, pattern: str, instruments: Da
 
 # ---- reference SQL (DuckDB) ------------------------------------------------
 # After the whole raw table has streamed in, each result equals a batch query.
-from enerflow.plans.clean import (  # noqa: E402
-    CLEAN_ENERGY_OBSERVATIONS_SQL,
-    CLEAN_FX_RATES_CTE,
-    CLEAN_FX_RATES_SQL,
-    CLEAN_STOCK_PRICES_CTE,
-)
-from enerflow.plans.sqltext import with_ctes  # noqa: E402
-from enerflow.sources.payloads import INGEST_FX_PAYLOADS_SQL, INGEST_PRICE_PAYLOADS_SQL  # noqa: E402
-
 STREAM_PAYLOAD_INGEST_SQL = f"""SELECT 'prices' AS feed, ticker AS symbol, trade_date, open_price AS open,
        high_price AS high, low_price AS low, close_price AS close, volume, api_fetched_at
 FROM ({INGEST_PRICE_PAYLOADS_SQL})
