@@ -9,6 +9,7 @@ lazily; writing it is up to the caller (see ``sources.sinks`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enerflow import schemas
 from enerflow.plans import clean, crisis, energy, ingest, market, merge, profile, quality, refresh
@@ -85,10 +86,20 @@ def energy_yearly_balance_mean(spark: SparkSession, folder: str) -> DataFrame:
     return _balance(Tables(spark, folder), "mean")
 
 
+def _benchmark_closes(t: Tables) -> DataFrame:
+    """Typed latest-load closes of the benchmark tickers only: all the overview
+    needs, without restating every instrument in US dollars."""
+    if t.has("prices"):
+        return _clean_prices(t)
+    benchmarks = t.energy_products.select(F.col("benchmark_ticker").alias("ticker")).distinct()
+    quotes = t.price_quotes.join(F.broadcast(benchmarks), "ticker", "left_semi")
+    return clean.type_quotes(clean.latest_known_quotes(quotes, t.instruments))
+
+
 def _overview(t: Tables) -> DataFrame:
     def build() -> DataFrame:
         macro = clean.clean_macro_indicators(t.indicator_values, t.countries)
-        return energy.energy_overview(_balance(t), macro, _clean_prices(t), t.energy_products)
+        return energy.energy_overview(_balance(t), macro, _benchmark_closes(t), t.energy_products)
     return t.derived("overview", build, shared=True)
 
 
@@ -287,6 +298,12 @@ def crisis_country_summary(spark: SparkSession, folder: str) -> DataFrame:
     return crisis.crisis_country_summary(_analysis(Tables(spark, folder, reuse=True), "first"))
 
 
+def benchmark_crisis_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark's monthly price path through every padded crisis window."""
+    t = Tables(spark, folder)
+    return crisis.benchmark_crisis_response(t.crisis_events, _clean_prices(t), t.energy_products)
+
+
 def max_drawdown_running_peak(spark: SparkSession, folder: str) -> DataFrame:
     """Deepest fall from a running peak in each padded crisis window."""
     return crisis.max_drawdown_running_peak(_window_prices(Tables(spark, folder)))
@@ -401,10 +418,11 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def country_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per country across balance, trade, scorecards and crises."""
     t = Tables(spark, folder, reuse=True)
+    prices = _clean_prices(t)
     overview = _overview(t)
     first_low = crisis.crisis_analysis(_window_prices(t), t.instruments, t.countries,
                                        t.energy_products, overview, "first")
-    performance = market.stock_performance(t.instruments, _clean_prices(t), t.countries,
+    performance = market.stock_performance(t.instruments, prices, t.countries,
                                            t.energy_products, t.risk_free_rates, overview)
     return profile.country_profile(t.countries, t.instruments, overview, _trade(t),
                                    performance, first_low)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enerflow.functions import pct_change
+from enerflow.functions import exact_mean, pct_change
 from enerflow.operators.intervals import interval_join
 from enerflow.plans.market import attach_role
 from enerflow.plans.clean import CLEAN_FX_RATES_CTE, CLEAN_STOCK_PRICES_CTE
@@ -215,6 +215,40 @@ def max_drawdown_running_peak(window_prices: DataFrame) -> DataFrame:
                  F.max("trough_date").alias("trough_date")))
 
 
+def benchmark_crisis_response(events: DataFrame, prices: DataFrame, energy_products: DataFrame,
+                              as_of: str | dt.date = DEFAULT_AS_OF,
+                              pad_days: int = PAD_DAYS) -> DataFrame:
+    """Each benchmark's monthly path through every padded crisis window.
+
+    Per crisis, benchmark ticker and calendar month touched by the window:
+    the mean native close of the days inside the window, the number of those
+    days, the month's offset from the window's first month, and the mean
+    indexed to the first month that has prices (= 100), so crises can be laid
+    on a common time axis.
+    """
+    benchmarks = (energy_products.filter(F.col("benchmark_ticker").isNotNull())
+                  .select(F.col("benchmark_ticker").alias("ticker")).distinct())
+    rows = (prices.join(F.broadcast(benchmarks), "ticker", "left_semi")
+            .filter(F.col("close_price").isNotNull())
+            .select("ticker", "trade_date", "close_price"))
+    windows = crisis_windows(events, as_of, pad_days).select(
+        "crisis_id", "analysis_window_start", "analysis_window_end")
+    inside = interval_join(rows, windows, "trade_date", "analysis_window_start",
+                           "analysis_window_end", broadcast_windows=True)
+    monthly = (inside.groupBy("crisis_id", F.col("ticker").alias("benchmark_ticker"),
+                              F.trunc("trade_date", "month").alias("month"),
+                              F.trunc("analysis_window_start", "month").alias("_first"))
+               .agg(exact_mean("close_price").alias("avg_close"),
+                    F.count(F.lit(1)).alias("trading_days")))
+    w = Window.partitionBy("crisis_id", "benchmark_ticker").orderBy("month")
+    first = F.first("avg_close").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return monthly.select(
+        "crisis_id", "benchmark_ticker", "month",
+        F.months_between("month", "_first").cast("int").alias("month_offset"),
+        "avg_close", "trading_days",
+        (F.try_divide(F.col("avg_close"), first) * F.lit(100.0)).alias("indexed_close"))
+
+
 # ---- reference SQL (DuckDB) ------------------------------------------------
 
 
@@ -341,3 +375,22 @@ FROM (
     WINDOW p AS (PARTITION BY crisis_id, ticker))
   WINDOW p AS (PARTITION BY crisis_id, ticker))
 GROUP BY crisis_id, ticker""")
+
+BENCHMARK_CRISIS_RESPONSE_SQL = with_ctes(*WINDOW_BASE[:2], select=f"""SELECT crisis_id, benchmark_ticker, month,
+       CAST(datediff('month', first_month, month) AS INTEGER) AS month_offset, avg_close, trading_days,
+       avg_close / NULLIF(first_value(avg_close) OVER (PARTITION BY crisis_id, benchmark_ticker
+                                                       ORDER BY month), 0) * 100 AS indexed_close
+FROM (
+  SELECT w.crisis_id, p.ticker AS benchmark_ticker,
+         CAST(date_trunc('month', p.trade_date) AS DATE) AS month,
+         CAST(date_trunc('month', w.analysis_window_start) AS DATE) AS first_month,
+         CAST(sum(p.close_price) AS DOUBLE) / count(p.close_price) AS avg_close, count(*) AS trading_days
+  FROM clean_stock_prices p
+  JOIN (SELECT crisis_id, CAST(start_date - INTERVAL {PAD_DAYS} DAY AS DATE) AS analysis_window_start,
+               CAST(coalesce(end_date, DATE '{DEFAULT_AS_OF}') + INTERVAL {PAD_DAYS} DAY AS DATE)
+                   AS analysis_window_end
+        FROM crisis_events) w
+    ON p.trade_date BETWEEN w.analysis_window_start AND w.analysis_window_end
+  WHERE p.close_price IS NOT NULL
+    AND p.ticker IN (SELECT benchmark_ticker FROM energy_products WHERE benchmark_ticker IS NOT NULL)
+  GROUP BY ALL)""")

@@ -64,6 +64,10 @@ class Tables:
             # more than writing and re-reading it (large inputs).
             self.reuse = self.spark.conf.get(CHECKPOINT_SHARED, "false").lower() == "true"
 
+    def has(self, key: str) -> bool:
+        """Whether derived table ``key`` was already built in this job."""
+        return key in self._derived
+
     def derived(self, key: str, build: Callable[[], DataFrame], shared: bool = False) -> DataFrame:
         """A derived table built once per job.
 
