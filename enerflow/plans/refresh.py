@@ -2,9 +2,10 @@
 
 Tables are built in dependency order. Each is written as a new committed
 version (``sources.sinks.replace_table``) and later steps read the written
-upstream tables, which also cuts the lineage between steps. A run has an id;
-a step whose table already has a committed version for that id is skipped, so
-a stopped run resumes where it stopped and a repeated run changes nothing.
+upstream tables, which also cuts the lineage between steps. A run has an id
+and a run log; a step whose table the log already lists for that id is
+skipped, so a stopped run resumes where it stopped and a repeated run changes
+nothing.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enerflow.plans import clean, crisis, energy, market
-from enerflow.sources.sinks import committed_version, read_current, replace_table
+from enerflow.sources.sinks import replace_table
 from enerflow.sources.tables import Tables
 
 BUILD_ORDER = (
@@ -58,30 +60,46 @@ def _steps(spark: SparkSession, t: Tables, read, as_of: str, pad_days: int):
     }
 
 
+RUN_LOG_SCHEMA = "table_name string, version string, run_id string, row_count bigint, committed_ms bigint"
+
+
+def _committed_in_run(spark: SparkSession, log: str, run_id: str) -> dict[str, dict]:
+    """Tables already committed by run ``run_id``: the run log is read once
+    (a few metadata rows, one per committed table)."""
+    spark.createDataFrame([], RUN_LOG_SCHEMA).write.mode("append").json(log)
+    rows = spark.read.schema(RUN_LOG_SCHEMA).json(log).filter(F.col("run_id") == run_id).collect()
+    return {r.table_name: r.asDict() for r in rows}
+
+
 def nightly_refresh(spark: SparkSession, folder: str, out_root: str, run_id: str | None = None,
                     as_of: str = crisis.DEFAULT_AS_OF, pad_days: int = crisis.PAD_DAYS,
                     stop_after: str | None = None) -> DataFrame:
     """Build every table of the nightly run into ``out_root/<table>``.
 
-    Returns one row per built table with the rows written. ``stop_after``
-    ends the run after the named table (used to exercise resuming).
+    Each table is written as a new committed version (its own manifest) and
+    recorded in the run log ``out_root/_runs``; a table the run log already
+    lists for ``run_id`` is not rebuilt. Returns one row per built table with
+    the rows written. ``stop_after`` ends the run after the named table
+    (used to exercise resuming).
     """
     run_id = run_id or uuid.uuid4().hex
     t = Tables(spark, folder)
-
-    def root(name: str) -> str:
-        return f"{out_root.rstrip('/')}/{name}"
+    base = out_root.rstrip("/")
+    log = f"{base}/_runs"
+    done = _committed_in_run(spark, log, run_id)
 
     def read(name: str) -> DataFrame:
-        return read_current(spark, root(name))
+        return spark.read.parquet(f"{base}/{name}/version={done[name]['version']}")
 
     steps = _steps(spark, t, read, as_of, pad_days)
     counts = []
     for name in BUILD_ORDER:
-        done = committed_version(spark, root(name), run_id)
-        if done is None:
-            done = replace_table(steps[name](), root(name), run_id)
-        counts.append((name, int(done["row_count"])))
+        if name not in done:
+            entry = replace_table(steps[name](), f"{base}/{name}", run_id)
+            entry["table_name"] = name
+            spark.createDataFrame([entry], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").json(log)
+            done[name] = entry
+        counts.append((name, int(done[name]["row_count"])))
         if stop_after == name:
             break
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -20,6 +20,31 @@ REQUIRED_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition sizing for a run reading about ``input_bytes`` of raw Parquet.
+
+    Scan splits and shuffle partitions are sized to about
+    ``target_partition_bytes`` so a task's data fits in executor memory
+    without spilling. The initial shuffle partition count is generous (the
+    de-duplicating aggregates shuffle nearly the whole raw volume) and
+    adaptive execution coalesces small ones, splits skewed ones and turns
+    joins against small results into broadcasts. For 100 TB this gives
+    about 800,000 initial shuffle partitions.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "enerflow",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

@@ -52,3 +52,10 @@ def test_combine_indicator_sources_keeps_both(spark):
     both = ingest.combine_indicator_sources(primary, estimates)
     assert both.count() == primary.count() + estimates.count()
     assert {r.data_source for r in both.select("data_source").distinct().collect()} <= {"World Bank", "IMF"}
+
+
+def test_scale_conf_sizes_partitions():
+    from enerflow.session import scale_conf
+    conf = scale_conf(100 * 2**40)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
