@@ -441,7 +441,7 @@ def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Price and FX payloads flattened from the payload stream, exactly once."""
     base = scratch_path(spark, "stream_payload_ingest")
     return streams.stream_payload_ingest(spark, stream_pattern(folder, "api_payloads"),
-                                         f"{base}/out", f"{base}/checkpoint")
+                                         f"{base}/raw", f"{base}/checkpoint")
 
 
 def stream_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,32 +48,66 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def payload_rows(payloads: DataFrame) -> DataFrame:
-    """Price and FX payloads flattened into one feed-tagged shape."""
-    prices = pl.flatten_prices(payloads).select(
+LOAD_BATCH = "load_batch"
+
+
+def _tagged(prices: DataFrame, fx: DataFrame) -> DataFrame:
+    """Raw price and FX rows in one feed-tagged shape (FX rows have no volume)."""
+    p = prices.select(
         F.lit("prices").alias("feed"), F.col("ticker").alias("symbol"), "trade_date",
         F.col("open_price").alias("open"), F.col("high_price").alias("high"),
         F.col("low_price").alias("low"), F.col("close_price").alias("close"), "volume",
         "api_fetched_at")
-    fx = pl.flatten_fx(payloads).select(
+    f = fx.select(
         F.lit("fx").alias("feed"), F.col("currency_pair").alias("symbol"), "trade_date",
         F.col("open_rate").alias("open"), F.col("high_rate").alias("high"),
         F.col("low_rate").alias("low"), F.col("close_rate").alias("close"),
         F.lit(None).cast("string").alias("volume"), "api_fetched_at")
-    return prices.unionByName(fx)
+    return p.unionByName(f)
 
 
-def stream_payload_ingest(spark: SparkSession, pattern: str, out: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Flatten price and FX payloads as they land and append the raw rows.
+def payload_rows(payloads: DataFrame) -> DataFrame:
+    """Price and FX payloads flattened into one feed-tagged shape."""
+    return _tagged(pl.flatten_prices(payloads), pl.flatten_fx(payloads))
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(LOAD_BATCH, T.LongType())])
 
-    The file sink records committed files in its own log, and the checkpoint
-    records consumed input files, so every payload contributes exactly once
-    across stops and restarts. Returns the rows appended so far.
+
+def _append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's rows as partition ``load_batch=<id>``; a replayed
+    batch overwrites its own partition, so its rows never repeat."""
+    (rows.withColumn(LOAD_BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LOAD_BATCH).parquet(path))
+
+
+def stream_payload_ingest(spark: SparkSession, pattern: str, raw_folder: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Flatten price and FX payloads as they land and append the raw rows to
+    ``<raw_folder>/price_quotes.parquet`` and ``<raw_folder>/fx_quotes.parquet``.
+
+    The checkpoint records which payload files each micro-batch consumed, and
+    each batch's rows land in their own ``load_batch`` partition, rewritten
+    whole if the batch is replayed after a stop; so every payload contributes
+    exactly once across stops and restarts. Returns all rows appended so far,
+    tagged with their feed.
     """
+    price_path = f"{raw_folder.rstrip('/')}/price_quotes.parquet"
+    fx_path = f"{raw_folder.rstrip('/')}/fx_quotes.parquet"
+    for path, schema in ((price_path, schemas.PRICE_QUOTES), (fx_path, schemas.FX_QUOTES)):
+        spark.createDataFrame([], _with_batch(schema)).write.mode("append").partitionBy(LOAD_BATCH).parquet(path)
     stream = read_stream(spark, pattern, "api_payloads", max_files_per_trigger)
-    _run(payload_rows(stream).writeStream.format("parquet").option("path", out), checkpoint)
-    return spark.read.parquet(out).select(*STREAM_ROW_COLUMNS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _append_batch(pl.flatten_prices(batch), price_path, batch_id)
+        _append_batch(pl.flatten_fx(batch), fx_path, batch_id)
+
+    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+    prices = spark.read.schema(_with_batch(schemas.PRICE_QUOTES)).parquet(price_path).drop(LOAD_BATCH)
+    fx = spark.read.schema(_with_batch(schemas.FX_QUOTES)).parquet(fx_path).drop(LOAD_BATCH)
+    return _tagged(prices, fx).select(*STREAM_ROW_COLUMNS)
 
 
 def stream_energy_observations(spark: SparkSession, pattern: str, countries: DataFrame,

@@ -96,3 +96,17 @@ def test_energy_stream_counts_each_row_once(spark, scratch):
     streams.stream_energy_observations(spark, pattern, t.countries, t.energy_products, out, ckpt, 1)
     got = streams.stream_energy_observations(spark, pattern, t.countries, t.energy_products, out, ckpt, 1)
     assert rows_of(got) == rows_of(jobs.clean_energy_observations(spark, folder))
+
+
+def test_payload_stream_restart_appends_each_payload_once(spark, scratch):
+    folder = data_dir("sf0.01")
+    landing = os.path.join(scratch, "landing")
+    raw, ckpt = os.path.join(scratch, "raw"), os.path.join(scratch, "ckpt")
+    pattern = f"{landing}/*.parquet"
+    _land(spark, folder, "api_payloads", landing, 2, 0)
+    streams.stream_payload_ingest(spark, pattern, raw, ckpt, max_files_per_trigger=1)
+    _land(spark, folder, "api_payloads", landing, 2, 1)
+    got = streams.stream_payload_ingest(spark, pattern, raw, ckpt, max_files_per_trigger=1)
+    expected = streams.payload_rows(spark.read.parquet(f"{folder}/api_payloads.parquet"))
+    assert rows_of(got) == rows_of(expected)
+    assert spark.read.parquet(os.path.join(raw, "price_quotes.parquet")).select("load_batch").distinct().count() == 2
