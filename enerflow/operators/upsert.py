@@ -5,8 +5,8 @@ row: a hash bucket of the series key (``by_bucket``) when a change can affect
 a whole series, or the trade month (``by_month``) when rows only depend on
 others of the same month. Merging a batch reads only the partitions the batch
 touches (partition pruning), rebuilds them with a caller-supplied function,
-stages the result under the shared checkpoint folder and then overwrites just
-those partitions (dynamic partition overwrite). Re-running a merge, or
+stages the result under the shared checkpoint folder (the table cannot be
+overwritten while it is being read) and then overwrites just those partitions (dynamic partition overwrite). Re-running a merge, or
 resuming one that stopped between the staging write and the overwrite, yields
 the same table, because the rebuild is a pure function of (current rows,
 batch rows) that is idempotent for a repeated batch.
@@ -78,9 +78,10 @@ def merge_batch(spark: SparkSession, root: str, schema: T.StructType, batch: Dat
     partitions and the batch rows (both without the partition column) and
     returns the new rows for those partitions.
     """
-    staged_batch = scratch_path(spark, "merge-batch")
-    batch.withColumn(PART, part.expr).write.mode("overwrite").parquet(staged_batch)
-    tagged = spark.read.parquet(staged_batch)
+    # The batch is read twice (its partitions, then the rebuild); it is kept
+    # in executor storage rather than recomputed, and a lost block is simply
+    # recomputed from the replayable batch source.
+    tagged = batch.withColumn(PART, part.expr).persist()
     touched = tagged.select(PART).distinct()
     stored = spark.read.schema(_with_part(schema, part)).parquet(root)
     current = stored.join(F.broadcast(touched), PART, "left_semi")
@@ -90,3 +91,4 @@ def merge_batch(spark: SparkSession, root: str, schema: T.StructType, batch: Dat
     new_rows = spark.read.parquet(staged)
     (new_rows.repartition(PART).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(root))
+    tagged.unpersist()
