@@ -34,35 +34,53 @@ def newest_rank(df: DataFrame, keys: Sequence[str], date: str, out: str = "recen
     return df.withColumn(out, F.row_number().over(w))
 
 
-def asof_backward(probes: DataFrame, series: DataFrame, keys: Sequence[str],
-                  probe_date: str, series_date: str, values: Sequence[str],
-                  prefix: str = "asof_") -> DataFrame:
-    """Backward as-of lookup: for each probe row, the last series row of the
-    same key dated on or before ``probe_date``, with no tolerance.
+def asof_lookup(probes: DataFrame, series: DataFrame, keys: Sequence[str],
+                probe_at: str, series_at: str, values: Sequence[str], prefix: str = "asof_",
+                direction: str = "backward", strict: bool = False) -> DataFrame:
+    """As-of lookup without tolerance: for each probe row, the nearest series
+    row of the same key at or before ``probe_at`` (``direction='backward'``) or
+    at or after it (``'forward'``); ``strict`` excludes equal positions.
 
     Both inputs are unioned and sorted once per key; a running
-    ``last(..., ignorenulls)`` carries the latest series row forward onto the
-    probes. This is linear in the rows of a key, unlike a range join, and
-    the probes keep all their columns. Adds ``{prefix}date`` and
-    ``{prefix}{value}`` columns.
+    ``last(..., ignorenulls)`` (or ``first`` over the following rows) carries
+    the nearest series row onto the probes. This is linear in the rows of a
+    key and never pairs probes with series rows, unlike a range join; the
+    probes keep all their columns. Adds ``{prefix}at`` and ``{prefix}{value}``.
     """
     probe_cols = probes.columns
-    payload = F.struct(F.col(series_date).alias("d"), *[F.col(v).alias(v) for v in values])
-    s = series.select(*[F.col(k) for k in keys], F.col(series_date).alias("_at"),
-                      F.lit(0).alias("_kind"), payload.alias("_row"))
-    p = probes.select(*[F.col(k) for k in keys], F.col(probe_date).alias("_at"),
-                      F.lit(1).alias("_kind"), F.lit(None).alias("_row"),
+    payload = F.struct(F.col(series_at).alias("at"), *[F.col(v).alias(v) for v in values])
+    # Ties on position: the series row sorts before the probe when equal
+    # positions count (backward, not strict; or forward, strict), after it otherwise.
+    series_first = (direction == "backward") != strict
+    s_kind, p_kind = (0, 1) if series_first else (1, 0)
+    s = series.select(*[F.col(k) for k in keys], F.col(series_at).alias("_at"),
+                      F.lit(s_kind).alias("_kind"), payload.alias("_row"))
+    p = probes.select(*[F.col(k) for k in keys], F.col(probe_at).alias("_at"),
+                      F.lit(p_kind).alias("_kind"),
                       F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"))
     s = s.withColumn("_probe", F.lit(None).cast(p.schema["_probe"].dataType))
     p = p.withColumn("_row", F.lit(None).cast(s.schema["_row"].dataType))
     both = s.unionByName(p)
-    w = (Window.partitionBy(*keys).orderBy("_at", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = both.withColumn("_last", F.last("_row", ignorenulls=True).over(w))
-    out = carried.filter(F.col("_kind") == 1)
+    ordered = Window.partitionBy(*keys).orderBy("_at", "_kind")
+    if direction == "backward":
+        frame = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        carried = both.withColumn("_hit", F.last("_row", ignorenulls=True).over(frame))
+    else:
+        frame = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        carried = both.withColumn("_hit", F.first("_row", ignorenulls=True).over(frame))
+    out = carried.filter(F.col("_probe").isNotNull())
     return out.select(*[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
-                      F.col("_last.d").alias(f"{prefix}date"),
-                      *[F.col(f"_last.{v}").alias(f"{prefix}{v}") for v in values])
+                      F.col("_hit.at").alias(f"{prefix}at"),
+                      *[F.col(f"_hit.{v}").alias(f"{prefix}{v}") for v in values])
+
+
+def asof_backward(probes: DataFrame, series: DataFrame, keys: Sequence[str],
+                  probe_date: str, series_date: str, values: Sequence[str],
+                  prefix: str = "asof_") -> DataFrame:
+    """Backward as-of lookup: the last series row of the same key dated on or
+    before ``probe_date``. Adds ``{prefix}date`` and ``{prefix}{value}``."""
+    found = asof_lookup(probes, series, keys, probe_date, series_date, values, prefix)
+    return found.withColumnRenamed(f"{prefix}at", f"{prefix}date")
 
 
 def frame_stats_at(rows: DataFrame, anchors: DataFrame, keys: Sequence[str], index: str,

@@ -45,6 +45,11 @@ def by_month(date_col: str) -> Partitioning:
     return Partitioning(F.substring(F.col(date_col).cast("string"), 1, 7), T.StringType())
 
 
+def with_part_schema(schema: T.StructType, part: Partitioning) -> T.StructType:
+    """``schema`` plus the partition column."""
+    return _with_part(schema, part)
+
+
 def _with_part(schema: T.StructType, part: Partitioning) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(PART, part.dtype)])
 
@@ -62,6 +67,12 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType,
     return spark.read.schema(_with_part(schema, part)).parquet(root).drop(PART)
 
 
+def overwrite_partitions(df: DataFrame, root: str) -> None:
+    """Replace exactly the partitions present in ``df`` (which carries ``part``)."""
+    (df.repartition(PART).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(root))
+
+
 def ensure_table(spark: SparkSession, root: str, schema: T.StructType, part: Partitioning) -> None:
     """Create the table at ``root`` empty unless it exists (an append of no
     rows, so existing partitions -- e.g. after a restart -- stay)."""

@@ -3,9 +3,9 @@
 Instead of rebuilding a clean table from the whole raw history, a batch of raw
 rows is merged into it: a key present in both takes the later-fetched row, new
 keys are inserted and the percent changes of the touched series are recomputed.
-Only the partitions (hash buckets of the series key) holding touched series
-are rewritten
-(``operators.upsert``), and the result equals a full rebuild.
+Only the partitions a batch touches are rewritten (trade months for prices,
+hash buckets of the pair for FX; see ``operators.upsert``), and the result
+equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -15,8 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enerflow.operators.dedup import latest_per_key
-from enerflow.operators.timeseries import with_lag_change
-from enerflow.operators.upsert import by_bucket, merge_batch, read_partitioned, write_partitioned
+from enerflow.operators.timeseries import asof_lookup, with_lag_change
+from enerflow.operators.upsert import (
+    PART,
+    Partitioning,
+    by_bucket,
+    by_month,
+    merge_batch,
+    overwrite_partitions,
+    read_partitioned,
+    with_part_schema,
+    write_partitioned,
+)
+from enerflow.session import scratch_path
 from enerflow.plans import clean
 from enerflow.plans.clean import CLEAN_FX_RATES_SQL, CLEAN_STOCK_PRICES_SQL
 
@@ -33,7 +44,6 @@ CLEAN_FX_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
     ("currency_pair", T.StringType()), ("trade_date", T.DateType()),
     ("close_rate", T.DecimalType(18, 6)), ("daily_change_pct", T.DoubleType()),
     ("is_valid", T.IntegerType()))])
-PRICE_BUCKETS = 64
 FX_BUCKETS = 8
 
 
@@ -43,25 +53,111 @@ def split_at(raw: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return raw.filter(F.col("api_fetched_at") < at), raw.filter(F.col("api_fetched_at") >= at)
 
 
+def _month() -> Partitioning:
+    return by_month("trade_date")
+
+
+def _index_month() -> Partitioning:
+    return by_month("month")
+
+
+INDEX_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
+    ("ticker", T.StringType()), ("month", T.StringType()), ("first_date", T.DateType()),
+    ("last_date", T.DateType()), ("last_close", T.DecimalType(18, 6)))])
+
+
+def month_of(date_col: str = "trade_date") -> F.Column:
+    """``yyyy-MM`` of a date, the partition of the clean price table."""
+    return F.substring(F.col(date_col).cast("string"), 1, 7)
+
+
+def month_index(rows: DataFrame) -> DataFrame:
+    """One row per (ticker, month): first and last trade date and the last close.
+
+    A small side table (about one row per 21 price rows) that lets a merge
+    find, without scanning the history, the month before and after a touched
+    month in which an instrument has rows."""
+    return (rows.groupBy("ticker", month_of().alias("month"))
+            .agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+                 F.max_by("close_price", "trade_date").alias("last_close")))
+
+
+def write_price_table(rows: DataFrame, root: str) -> None:
+    """(Re)create the month-partitioned clean price table and its month index
+    (computed from the written table, so the rows are not computed twice)."""
+    write_partitioned(rows, f"{root}/table", _month())
+    written = read_partitioned(rows.sparkSession, f"{root}/table", CLEAN_PRICE_SCHEMA, _month())
+    write_partitioned(month_index(written), f"{root}/index", _index_month())
+
+
+def read_price_table(spark: SparkSession, root: str) -> DataFrame:
+    """The clean price table at ``root``."""
+    return read_partitioned(spark, f"{root}/table", CLEAN_PRICE_SCHEMA, _month()).select(
+        *clean.CLEAN_PRICE_COLUMNS)
+
+
 def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
-                     instruments: DataFrame, fx_rates: DataFrame,
-                     buckets: int = PRICE_BUCKETS) -> DataFrame:
-    """Merge raw quotes into the clean price table at ``root`` (bucketed by ticker).
+                     instruments: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Merge raw quotes into the month-partitioned clean price table at ``root``.
 
     Every row of the batch was fetched after every row already merged, so a
-    batch row replaces the stored row of its key. Returns the merged table.
+    batch row replaces the stored row of its key. Only these months are
+    rewritten: those holding batch rows, and for each instrument in the batch
+    its next month with rows (whose first return depends on the batch). The
+    returns of batch instruments are recomputed over those months; the price
+    before each rewritten stretch comes from the month index, not from a scan
+    of the history. Other instruments' rows in rewritten months are kept as
+    they are. Returns the merged table.
     """
+    table, index = f"{root}/table", f"{root}/index"
     typed = clean.type_quotes(clean.latest_known_quotes(batch_quotes, instruments))
-    fresh = clean.price_rows(typed, instruments, fx_rates)
-
-    def rebuild(current: DataFrame, batch: DataFrame) -> DataFrame:
-        keep = current.join(batch.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_anti")
-        rows = keep.drop("daily_return_pct", "is_valid").unionByName(batch)
-        return clean.with_returns(rows)
-
-    part = by_bucket(["ticker"], buckets)
-    merge_batch(spark, root, CLEAN_PRICE_SCHEMA, fresh, part, rebuild)
-    return read_partitioned(spark, root, CLEAN_PRICE_SCHEMA, part).select(*clean.CLEAN_PRICE_COLUMNS)
+    fresh = clean.price_rows(typed, instruments, fx_rates).withColumn("month", month_of()).persist()
+    idx = read_partitioned(spark, index, INDEX_SCHEMA, _index_month())
+
+    touched = fresh.select("ticker", "month").distinct()
+    following = asof_lookup(touched, idx, ["ticker"], "month", "month", [], "next_",
+                            direction="forward", strict=True)
+    rewrite = (touched.select("month")
+               .unionByName(following.filter(F.col("next_at").isNotNull())
+                            .select(F.col("next_at").alias("month")))
+               .distinct().select(F.col("month").alias(PART)))
+    stored = spark.read.schema(with_part_schema(CLEAN_PRICE_SCHEMA, _month())).parquet(table)
+    current = (stored.join(F.broadcast(rewrite), PART, "left_semi")
+               .withColumnRenamed(PART, "month"))
+    tickers = fresh.select("ticker").distinct()
+    unchanged = current.join(tickers, "ticker", "left_anti")
+    kept = (current.join(tickers, "ticker", "left_semi")
+            .join(fresh.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_anti"))
+    rows = (kept.drop("daily_return_pct", "is_valid").unionByName(fresh)
+            .withColumn("_context", F.lit(False)))
+    # The row before each rewritten month of a batch instrument, when that row
+    # lies in a month that is not rewritten: context for the first return.
+    months = rows.select("ticker", "month").distinct()
+    before = asof_lookup(months, idx.select("ticker", "month", "last_date", "last_close"),
+                         ["ticker"], "month", "month", ["last_date", "last_close"], "prev_",
+                         strict=True)
+    context = (before.filter(F.col("prev_at").isNotNull())
+               .join(F.broadcast(rewrite.select(F.col(PART).alias("prev_at"))), "prev_at", "left_anti")
+               .select("ticker", F.col("prev_last_date").alias("trade_date"),
+                       F.col("prev_last_close").alias("close_price"))
+               .distinct())
+    context_rows = context.select(
+        *[F.col(c) if c in context.columns else F.lit(None).cast(rows.schema[c].dataType).alias(c)
+          for c in rows.columns if c != "_context"], F.lit(True).alias("_context"))
+    both = rows.unionByName(context_rows)
+    changed = with_lag_change(both, ["ticker"], ["trade_date"], "close_price", "daily_return_pct")
+    recomputed = (changed.filter(~F.col("_context"))
+                  .withColumn("is_valid", (F.col("close_price").isNotNull()).cast("int")))
+    new_rows = (recomputed.select(*clean.CLEAN_PRICE_COLUMNS)
+                .unionByName(unchanged.select(*clean.CLEAN_PRICE_COLUMNS))
+                .withColumn(PART, _month().expr))
+    staged = scratch_path(spark, "merge-prices")
+    new_rows.write.parquet(staged)
+    staged_rows = spark.read.parquet(staged)
+    overwrite_partitions(staged_rows, table)
+    overwrite_partitions(month_index(staged_rows.drop(PART)).withColumn(PART, _index_month().expr), index)
+    fresh.unpersist()
+    return read_price_table(spark, root)
 
 
 def merge_price_batch(spark: SparkSession, price_quotes: DataFrame, instruments: DataFrame,
@@ -70,8 +166,7 @@ def merge_price_batch(spark: SparkSession, price_quotes: DataFrame, instruments:
     merge the rows fetched at or after it into that table in place."""
     before, batch = split_at(price_quotes, cutoff)
     fx = clean.clean_fx_rates(fx_quotes)
-    existing = clean.clean_stock_prices(before, instruments, fx)
-    write_partitioned(existing, root, by_bucket(["ticker"], PRICE_BUCKETS))
+    write_price_table(clean.clean_stock_prices(before, instruments, fx), root)
     return merge_price_rows(spark, root, batch, instruments, fx)
 
 

@@ -110,3 +110,18 @@ def test_payload_stream_restart_appends_each_payload_once(spark, scratch):
     expected = streams.payload_rows(spark.read.parquet(f"{folder}/api_payloads.parquet"))
     assert rows_of(got) == rows_of(expected)
     assert spark.read.parquet(os.path.join(raw, "price_quotes.parquet")).select("load_batch").distinct().count() == 2
+
+
+def test_price_merges_in_several_batches_equal_rebuild(spark, scratch):
+    t = Tables(spark, data_dir("odd"))
+    fx = clean.clean_fx_rates(t.fx_quotes)
+    full = rows_of(clean.clean_stock_prices(t.price_quotes, t.instruments, fx))
+    root = os.path.join(scratch, "prices")
+    cuts = ["2021-01-01 00:00:00", "2024-06-01 00:00:00", "2026-01-01 00:00:00"]
+    first, _ = merge.split_at(t.price_quotes, cuts[0])
+    merge.write_price_table(clean.clean_stock_prices(first, t.instruments, fx), root)
+    for lo, hi in zip(cuts, cuts[1:] + [None]):
+        _, rest = merge.split_at(t.price_quotes, lo)
+        batch = rest if hi is None else merge.split_at(rest, hi)[0]
+        got = rows_of(merge.merge_price_rows(spark, root, batch, t.instruments, fx))
+    assert got == full
