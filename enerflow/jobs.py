@@ -64,7 +64,8 @@ def macro_indicators_by_priority(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Date dimension from 2000-01-01 to 2025-12-31 (reads no table)."""
+    """Date dimension from 2000-01-01 to 2025-12-31, as the nightly build
+    writes it. It depends on no table in ``folder``."""
     del folder
     return clean.calendar(spark)
 
