@@ -71,14 +71,24 @@ def _committed_in_run(spark: SparkSession, log: str, run_id: str) -> dict[str, d
     return {r.table_name: r.asDict() for r in rows}
 
 
+def read_built_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """The newest committed version of table ``name`` built by ``nightly_refresh``."""
+    base = out_root.rstrip("/")
+    log = spark.read.schema(RUN_LOG_SCHEMA).json(f"{base}/_runs").filter(F.col("table_name") == name)
+    newest = log.orderBy(F.col("committed_ms").desc(), F.col("version").desc()).limit(1).collect()
+    if not newest:
+        raise FileNotFoundError(f"no committed version of {name} under {out_root}")
+    return spark.read.parquet(f"{base}/{name}/version={newest[0].version}")
+
+
 def nightly_refresh(spark: SparkSession, folder: str, out_root: str, run_id: str | None = None,
                     as_of: str = crisis.DEFAULT_AS_OF, pad_days: int = crisis.PAD_DAYS,
                     stop_after: str | None = None) -> DataFrame:
     """Build every table of the nightly run into ``out_root/<table>``.
 
-    Each table is written as a new committed version (its own manifest) and
-    recorded in the run log ``out_root/_runs``; a table the run log already
-    lists for ``run_id`` is not rebuilt. Returns one row per built table with
+    Each table is written as a new version and committed by recording it in
+    the run log ``out_root/_runs`` (read with ``read_built_table``); a table
+    the run log already lists for ``run_id`` is not rebuilt. Returns one row per built table with
     the rows written. ``stop_after`` ends the run after the named table
     (used to exercise resuming).
     """
@@ -95,7 +105,7 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str, run_id: str
     counts = []
     for name in BUILD_ORDER:
         if name not in done:
-            entry = replace_table(steps[name](), f"{base}/{name}", run_id)
+            entry = replace_table(steps[name](), f"{base}/{name}", run_id, commit=False)
             entry["table_name"] = name
             spark.createDataFrame([entry], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").json(log)
             done[name] = entry

@@ -51,11 +51,13 @@ def committed_version(spark: SparkSession, root: str, run_id: str | None = None)
 
 
 def replace_table(df: DataFrame, root: str, run_id: str | None = None,
-                  fmt: str = "parquet") -> dict:
+                  fmt: str = "parquet", commit: bool = True) -> dict:
     """Write ``df`` as a new version of the derived table at ``root`` and commit it.
 
     Returns the manifest entry (version, run id, row count). The row count is
-    observed during the write.
+    observed during the write. With ``commit=False`` the version is written
+    but not recorded here; the caller records it in its own log (the nightly
+    build keeps one log for all its tables).
     """
     spark = df.sparkSession
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -64,8 +66,9 @@ def replace_table(df: DataFrame, root: str, run_id: str | None = None,
        .write.mode("errorifexists").format(fmt).save(f"{root.rstrip('/')}/version={version}"))
     entry = {"version": version, "run_id": run_id or version,
              "row_count": int(obs.get["rows"]), "committed_ms": int(time.time() * 1000)}
-    (spark.createDataFrame([entry], MANIFEST_SCHEMA).coalesce(1)
-          .write.mode("append").json(_manifest_path(root)))
+    if commit:
+        (spark.createDataFrame([entry], MANIFEST_SCHEMA).coalesce(1)
+              .write.mode("append").json(_manifest_path(root)))
     return entry
 
 

@@ -60,6 +60,7 @@ def test_nightly_refresh_resumes(spark, scratch):
     assert full == fresh
     assert list(full) == list(refresh.BUILD_ORDER)
     assert full["clean_stock_prices"] == jobs.clean_stock_prices(spark, folder).count()
+    assert refresh.read_built_table(spark, out, "stock_performance").count() == full["stock_performance"]
 
 
 def _land(spark, folder, table, target, parts, which):
