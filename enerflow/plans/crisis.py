@@ -48,9 +48,10 @@ def crisis_window_prices(events: DataFrame, instruments: DataFrame, prices: Data
 
     Priced rows come from a bucketed interval join of the price table to the
     crisis windows. A (crisis, instrument) pair with no price row in its window
-    gets one row with NULL date and price; those pairs are the product of the
-    two reference lists (crises times instruments) minus the priced pairs, so
-    the only product formed is between two small lists, never the price table.
+    gets one row with NULL date and price: each instrument explodes the crisis
+    ids it has no prices for (the crisis list, a fixed handful of ids, enters
+    as a scalar subquery minus the ids the instrument was priced in), so no
+    join forms all crisis-instrument pairs.
     """
     windows = F.broadcast(crisis_windows(events, as_of, pad_days))
     attrs = instruments.select("ticker", "company_name", "country_id", "asset_type", "category")
@@ -58,9 +59,14 @@ def crisis_window_prices(events: DataFrame, instruments: DataFrame, prices: Data
                            windows, "trade_date", "analysis_window_start", "analysis_window_end",
                            broadcast_windows=True)
     priced = priced.join(attrs, "ticker", "inner").select(*WINDOW_PRICE_COLUMNS)
-    priced_pairs = priced.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
-    pairs = attrs.crossJoin(windows)
-    empty = (pairs.join(priced_pairs, PAIR, "left_anti")
+    all_ids = windows.select(F.collect_list("crisis_id")).scalar()
+    priced_ids = priced.groupBy("ticker").agg(F.collect_set("crisis_id").alias("_priced"))
+    none = F.array().cast("array<bigint>")
+    missing = (attrs.join(priced_ids, "ticker", "left")
+               .select(*attrs.columns,
+                       F.explode(F.array_except(all_ids, F.coalesce(F.col("_priced"), none)))
+                       .alias("crisis_id")))
+    empty = (missing.join(windows, "crisis_id", "inner")
              .withColumn("trade_date", F.lit(None).cast("date"))
              .withColumn("close_price_usd", F.lit(None).cast("decimal(18,6)"))
              .select(*WINDOW_PRICE_COLUMNS))

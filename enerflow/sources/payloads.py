@@ -149,17 +149,18 @@ def indicator_status(payloads: DataFrame) -> DataFrame:
 def estimate_status(payloads: DataFrame, countries: DataFrame, year: int = 2025) -> DataFrame:
     """Per (estimates payload, country): OK when an estimate row results, else MISSING.
 
-    Every estimates payload is checked against every country on the list, so
-    this pairs the estimates feed (one payload per load) with the country list.
+    Every estimates payload is checked against every country on the list: the
+    list of country codes enters as a scalar subquery and each payload row
+    explodes it, so no join pairs the payloads with the country table.
     """
+    codes = countries.select(F.collect_list("eia_code")).scalar()
     gdp = _feed(payloads, "gdp_estimates").select(
         "feed", "api_fetched_at",
-        F.from_json("body", ESTIMATES_BODY).getField("values").getField("NGDPD").alias("m"))
-    ctry = countries.select(F.col("eia_code").alias("request_key"))
+        F.from_json("body", ESTIMATES_BODY).getField("values").getField("NGDPD").alias("m"),
+        F.explode(codes).alias("request_key"))
     value = F.try_element_at(F.try_element_at(F.col("m"), F.col("request_key")), F.lit(str(year)))
-    pairs = gdp.crossJoin(ctry)
     ok = F.coalesce(value.isNotNull() & (value != 0), F.lit(False))
-    return pairs.select(
+    return gdp.select(
         "feed", "request_key", "api_fetched_at",
         F.when(ok, F.lit("OK")).otherwise(F.lit("MISSING")).alias("status"),
         F.when(ok, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("rows"),

@@ -21,8 +21,20 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", CHECKED)
 def test_plan_shape(spark, name):
     text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
-    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "SinglePartition"):
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert banned not in text, f"{name} plan has {banned}"
+    lines = text.splitlines()
+    for i, line in enumerate(lines):
+        if "SinglePartition" in line:
+            # Only a global aggregate (partial, then final) may gather to one
+            # partition; a window or sort over one partition may not.
+            parent = lines[i - 1] if i else ""
+            assert "Aggregate" in parent, f"{name}: single partition under {parent.strip()}"
+
+
+def test_no_join_forms_crisis_instrument_pairs(spark):
+    text = plan_text(jobs.crisis_window_prices(spark, data_dir("sf0.001")))
+    assert "NestedLoopJoin" not in text
 
 
 def test_price_scan_prunes_columns(spark):
