@@ -287,7 +287,7 @@ HAVING count(DISTINCT CAST(close_price AS DOUBLE)) >= 2"""
 LATE_ARRIVING_QUOTES_SQL = """SELECT ticker, count(*) AS late_rows, CAST(max(lag) AS INTEGER) AS max_lag_days,
        min(d) AS earliest_late_date
 FROM (SELECT ticker, CAST(trade_date AS DATE) AS d,
-             CAST(api_fetched_at AS DATE) - CAST(trade_date AS DATE) AS lag
+             CAST(timezone('UTC', api_fetched_at) AS DATE) - CAST(trade_date AS DATE) AS lag
       FROM price_quotes)
 WHERE lag > 3 GROUP BY ticker"""
 
@@ -295,7 +295,7 @@ WHERE lag > 3 GROUP BY ticker"""
 def _load_sql(table: str) -> str:
     keys = ", ".join(LOAD_KEYS[table])
     return f"""SELECT '{table}' AS table_name, load_date, sum(n) AS rows, count(*) AS distinct_keys
-FROM (SELECT CAST(api_fetched_at AS DATE) AS load_date, {keys}, count(*) AS n
+FROM (SELECT CAST(timezone('UTC', api_fetched_at) AS DATE) AS load_date, {keys}, count(*) AS n
       FROM {table} GROUP BY ALL) GROUP BY load_date"""
 
 
