@@ -13,13 +13,15 @@ from enerflow.operators.dedup import latest_per_key
 from enerflow.operators.upsert import (
     PART,
     Partitioning,
+    by_bucket,
     by_month,
     ensure_table,
     merge_batch,
+    overwrite_partitions,
     read_partitioned,
 )
 from enerflow.plans import clean, market
-from enerflow.plans.merge import FX_COLUMNS
+from enerflow.plans.merge import CLEAN_FX_SCHEMA, FX_COLUMNS
 from enerflow.plans.clean import (
     CLEAN_ENERGY_OBSERVATIONS_SQL,
     CLEAN_FX_RATES_CTE,
@@ -162,23 +164,30 @@ def stream_fx_rates(spark: SparkSession, pattern: str, root: str, checkpoint: st
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the clean FX table current from the raw rate stream.
 
-    The stream maintains the latest raw rate per (pair, date) in a keyed
-    table partitioned by month; the clean rates and daily changes are derived
-    from it (one row per pair and day), so a late or revised rate changes its
-    own day and the following day's change.
+    Each micro-batch is upserted into a month-partitioned table of the latest
+    raw rate per (pair, date); then the clean rates and daily changes of the
+    pairs the batch touched are rebuilt from it and overwrite those pairs'
+    partitions of the clean table, so a late or revised rate changes its own
+    day and the following day's change.
     """
-    part = by_month("trade_date")
+    raw_part = by_month("trade_date")
+    clean_part = by_bucket(["currency_pair"], 8)
     raw_root = f"{root.rstrip('/')}/latest_raw"
-    ensure_table(spark, raw_root, schemas.FX_QUOTES, part)
+    clean_root = f"{root.rstrip('/')}/clean"
+    ensure_table(spark, raw_root, schemas.FX_QUOTES, raw_part)
+    ensure_table(spark, clean_root, CLEAN_FX_SCHEMA, clean_part)
     stream = read_stream(spark, pattern, "fx_quotes", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         del batch_id
-        _upsert_latest(spark, raw_root, schemas.FX_QUOTES, batch, FX_KEYS, part)
+        _upsert_latest(spark, raw_root, schemas.FX_QUOTES, batch, FX_KEYS, raw_part)
+        pairs = batch.select("currency_pair").distinct()
+        latest = read_partitioned(spark, raw_root, schemas.FX_QUOTES, raw_part)
+        rebuilt = clean.clean_fx_rates(latest.join(F.broadcast(pairs), "currency_pair", "left_semi"))
+        overwrite_partitions(rebuilt.select(*FX_COLUMNS).withColumn(PART, clean_part.expr), clean_root)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    latest = read_partitioned(spark, raw_root, schemas.FX_QUOTES, part)
-    return clean.clean_fx_rates(latest).select(*FX_COLUMNS)
+    return read_partitioned(spark, clean_root, CLEAN_FX_SCHEMA, clean_part).select(*FX_COLUMNS)
 
 
 BARS_SCHEMA = T.StructType([

@@ -126,3 +126,16 @@ def test_price_merges_in_several_batches_equal_rebuild(spark, scratch):
         batch = rest if hi is None else merge.split_at(rest, hi)[0]
         got = rows_of(merge.merge_price_rows(spark, root, batch, t.instruments, fx))
     assert got == full
+
+
+def test_fx_stream_with_late_batches_equals_rebuild(spark, scratch):
+    folder = data_dir("sf0.001")
+    landing = os.path.join(scratch, "landing")
+    root, ckpt = os.path.join(scratch, "fx"), os.path.join(scratch, "ckpt")
+    pattern = f"{landing}/*.parquet"
+    for part in range(3):
+        _land(spark, folder, "fx_quotes", landing, 3, part)
+        got = streams.stream_fx_rates(spark, pattern, root, ckpt, max_files_per_trigger=1)
+        got_rows = rows_of(got)
+    fx = spark.read.parquet(f"{folder}/fx_quotes.parquet")
+    assert got_rows == rows_of(clean.clean_fx_rates(fx))
