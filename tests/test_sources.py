@@ -59,3 +59,9 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 2**40)
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
     assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_command_line_lists_jobs(capsys):
+    from enerflow.__main__ import main
+    assert main(["list"]) == 0
+    assert "energy_overview" in capsys.readouterr().out.split()
