@@ -277,3 +277,18 @@ def test_payload_flattening_and_status(spark):
     assert status[("prices", "E")] == ("FAILED", 0, "Unknown error")
     assert status[("indicators", "TST|SP.POP.TOTL")] == ("OK", 1, None)
     assert status[("indicators", "TST|NY.GDP.MKTP.CD")] == ("FAILED", 0, "Unknown error")
+
+
+def test_running_peak_drawdown(spark):
+    # Invented closes: peak 120, dip to 90, new peak 130, deepest fall to 91.
+    closes = [100, 120, 90, 130, 91, 95]
+    rows = [(1, "A", D(2022, 3, 1 + i), Decimal(c)) for i, c in enumerate(closes)]
+    rows += [(1, "B", D(2022, 3, 1 + i), Decimal(c)) for i, c in enumerate([50, 60, 70])]
+    prices = spark.createDataFrame(rows, "crisis_id bigint, ticker string, trade_date date, "
+                                         "close_price_usd decimal(18,6)")
+    got = {r.ticker: r for r in crisis.max_drawdown_running_peak(prices).collect()}
+    a = got["A"]
+    assert a.max_drawdown_pct == pytest.approx((91 - 130) / 130 * 100)
+    assert (a.peak_date, a.trough_date) == (D(2022, 3, 4), D(2022, 3, 5))
+    b = got["B"]
+    assert b.max_drawdown_pct == 0 and b.peak_date == b.trough_date == D(2022, 3, 1)
