@@ -11,7 +11,8 @@ from tests.helpers import data_dir
 CHECKED = ["clean_stock_prices", "energy_overview", "trade_analysis", "benchmark_price_trends",
            "stock_performance", "monthly_scorecard_history", "crisis_analysis", "crisis_window_prices",
            "validate_price_quotes", "quote_revisions", "load_run_counts", "ingest_status_report",
-           "country_profile", "daily_active_tickers_approx", "return_quantiles_approx"]
+           "country_profile", "daily_active_tickers_approx", "return_quantiles_approx",
+           "benchmark_crisis_response", "energy_import_exposure", "fx_volatility"]
 
 
 def plan_text(df) -> str:
