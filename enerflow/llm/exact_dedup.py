@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enerflow.llm.frames import BLANKS, free_names, without
+from enerflow.llm.frames import BLANKS, free_names, saved, without
 
 # Keys shared by several texts are passed on as slot numbers. Their count bounds what is broadcast.
 SLOTS = 1 << 20
@@ -45,7 +45,7 @@ def mark_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id")
     docs = docs.drop("keep_id", "group_size", "kept")
     own, slot, full, chars, copy, best = free_names(docs, "own", "slot", "full", "chars", "copy", "best")
     norm = normalised(text)
-    keys = docs.select(F.length(norm).alias("length"), F.xxhash64(F.left(norm, F.lit(PREFIX))).alias("prefix"))
+    keys = saved(docs.select(F.length(norm).alias("length"), F.xxhash64(F.left(norm, F.lit(PREFIX))).alias("prefix")), "text_lengths")
     by_length = F.broadcast(_shared(keys.select("length"), F.col("length")))
     alike = keys.join(by_length, _slot(F.col("length")) == by_length["slot"], "left_semi")
     by_prefix = _shared(alike, F.col("length"), F.col("prefix")).withColumnRenamed("slot", slot)

@@ -16,9 +16,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays, its group's size and the hash of its text without white space."""
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", "text", F.sha2(exact_dedup.normalised("text"), 256).alias("text_sha256"))
-    return exact_dedup.mark_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    marked = exact_dedup.mark_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2(exact_dedup.normalised("text"), 256).alias("text_sha256"))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
