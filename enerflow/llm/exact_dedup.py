@@ -18,7 +18,8 @@ def normalised(text: str) -> Column:
 
 
 def _slot(*key: Column) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(SLOTS))
+    # Not pmod, which might be null: Spark would then test, and so compute, the key once more.
+    return F.xxhash64(*key).bitwiseAND(F.lit(SLOTS - 1))
 
 
 def _shared(rows: DataFrame, *key: Column) -> DataFrame:
