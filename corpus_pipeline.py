@@ -30,10 +30,7 @@ def _decide(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, list[str]
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without letters and those whose language the model can't tell."""
-    model = language.train_on(docs)
-    (accepted,) = free_names(docs, "accepted_language")
-    found = language.identify(docs.select(F.struct("*").alias("row"), "text"), model)
-    return found.withColumnRenamed("accepted", accepted).filter(accepted).select("row.*")
+    return language.keep_identified(docs, language.train_on(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

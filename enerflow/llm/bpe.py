@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enerflow.llm.frames import small_batches
+
 # A code point offset that marks a symbol as the last one of its word.
 FINAL = 0x1000
 CACHED_WORDS = 400_000
@@ -151,21 +153,19 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, text: str = "text",
     """
     with open(vocabulary_file, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
-    source = docs.select(*keep, F.col(text).alias("\x00text"))
     kept = docs.select(*keep).schema
+    source = docs.select(*keep, F.col(text).alias("body"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "ids array<int>"]
                        + ["decoded string"] * decode)
 
     def run(batches):
         vocabulary = _vocabulary(content.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids = [vocabulary.encode(t or "") for t in part.column(part.num_columns - 1).to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                columns = [*part.columns[:-1], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
-                if decode:
-                    columns.append(pa.array([vocabulary.decode(i) for i in ids], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, [*kept.names, "ids", *["decoded"] * decode])
+        for batch in small_batches(batches):
+            ids = [vocabulary.encode(t or "") for t in batch.column(batch.num_columns - 1).to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            columns = [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
+            if decode:
+                columns.append(pa.array([vocabulary.decode(i) for i in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, [*kept.names, "ids", *["decoded"] * decode])
 
     return source.mapInArrow(run, schema)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,13 @@ def without(text: Column, characters: str) -> Column:
     return reduce(lambda left, c: F.replace(left, F.lit(c), F.lit("")), characters, text)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``rows`` at most, which bounds what a step holds beside its input."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def join_spans(kinds: dict[str, Column]) -> Column:
     """``kind:start:end`` of all spans, by start and then in the order of ``kinds``, joined by commas."""
     def listed(rank: int, kind: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from enerflow.llm.frames import bounded_sample
+from enerflow.llm.frames import bounded_sample, small_batches
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
@@ -104,6 +104,20 @@ def train_on(labelled: DataFrame, text: str = "text", label: str = "lang", key:
     return train([r["text"] for r in found], [r["label"] for r in found]) if found else None
 
 
+def _predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
+    """Language, probability and acceptance of every text."""
+    names, scores = [], []
+    for text in texts:
+        if model is None or not text or not has_letter(text):
+            names.append(UNKNOWN)
+            scores.append(0.0)
+        else:
+            chances = model.probabilities(text)
+            names.append(model.languages[chances.argmax()])
+            scores.append(float(chances.max()))
+    return names, scores, [n != UNKNOWN and s >= model.least for n, s in zip(names, scores)]
+
+
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, its probability ``score``, and ``accepted``.
 
@@ -117,19 +131,21 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
     schema = StructType([*docs.schema]).add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
 
     def run(batches):
-        known = shared.value
-        for batch in batches:
-            names, scores = [], []
-            for value in batch.column(at).to_pylist():
-                if known is None or not value or not has_letter(value):
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                chances = known.probabilities(value)
-                names.append(known.languages[chances.argmax()])
-                scores.append(float(chances.max()))
-            accepted = [n != UNKNOWN and s >= known.least for n, s in zip(names, scores)]
+        for batch in small_batches(batches):
+            names, scores, accepted = _predict(shared.value, batch.column(at).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()),
                                               pa.array(accepted, pa.bool_())], schema.names)
 
     return docs.mapInArrow(run, schema)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is accepted, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text)
+
+    def run(batches):
+        for batch in small_batches(batches):
+            yield batch.filter(pa.array(_predict(shared.value, batch.column(at).to_pylist())[2], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from enerflow.llm.components import connected_components
-from enerflow.llm.frames import free_names, saved
+from enerflow.llm.frames import free_names, saved, small_batches
 
 WORDS = 3
 PERCENT = 90
@@ -32,7 +32,7 @@ SLOTS = 1 << 20
 CLASS = 1.5
 # Elements in one block of a group. Larger groups are compared block by block.
 BLOCK = 2_000_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 class WordHashes(dict):
@@ -194,7 +194,7 @@ def link_similar(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ke
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, keys, lists = [], [], [np.empty(0, np.int64)]
             for value in batch.column(batch.num_columns - 1).to_pylist():
                 elements = shingles(value, hashes, words)
@@ -222,7 +222,7 @@ def link_similar(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ke
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             found = {}
             for value in batch.column(0).to_pylist():
                 elements = shingles(value, hashes, words)
