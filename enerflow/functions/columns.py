@@ -25,8 +25,9 @@ def strict_decimal(col: Column | str, dtype: str = PRICE_TYPE) -> Column:
 
 
 def strict_date(col: Column | str) -> Column:
-    """Read ``yyyy-MM-dd`` text as a date; malformed text fails the job."""
-    return _c(col).cast("date")
+    """Read ``yyyy-MM-dd`` text as a date; anything else, also a year, a month or
+    a date with a time, fails the job."""
+    return F.to_date(_c(col), "yyyy-MM-dd")
 
 
 def safe_div(num: Column, den: Column) -> Column:
@@ -45,13 +46,8 @@ def pct_change(current: Column, previous: Column) -> Column:
 
 
 def round_half_up(col: Column, places: int) -> Column:
-    """Round a double half up at ``places`` decimals: ``floor(x * 10^p + 0.5) / 10^p``.
-
-    Written out so that it gives the same bits in every engine; valid for
-    ``|x| * 10^p`` below about 9e15.
-    """
-    scale = float(10 ** places)
-    return F.floor(col * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale)
+    """Round a double at ``places`` decimals, halves away from zero, at any size."""
+    return F.round(col, places)
 
 
 def exact_mean(col: Column | str) -> Column:
@@ -71,10 +67,11 @@ def is_valid_flag(*cols: str) -> Column:
 
 def normalize_period(col: Column | str) -> Column:
     """A feed period as a date: ``yyyy-MM`` is that month's first day, ``yyyy``
-    is 1 January, any other length is NULL. Trailing spaces are ignored."""
+    is 1 January, anything else is NULL. Trailing spaces are ignored."""
     p = F.rtrim(_c(col))
-    return (F.when(F.length(p) == 7, F.concat(p, F.lit("-01")).cast("date"))
-             .when(F.length(p) == 4, F.concat(p, F.lit("-01-01")).cast("date")))
+    day = (F.when(p.rlike("^[0-9]{4}-[0-9]{2}$"), F.concat(p, F.lit("-01")))
+            .when(p.rlike("^[0-9]{4}$"), F.concat(p, F.lit("-01-01"))))
+    return day.try_cast("date")
 
 
 def month_start(col: Column | str) -> Column:

@@ -16,13 +16,15 @@ def interval_join(rows: DataFrame, windows: DataFrame, date: str, start: str, en
     nested loop, and each row meets only the windows overlapping its bucket.
     The exploded windows are windows times buckets per window; pass
     ``broadcast_windows=True`` only when the window list has a known small
-    bound (otherwise Spark's size-checked join selection decides).
+    bound (otherwise Spark's size-checked join selection decides). A window
+    that ends before it starts holds no rows.
     """
     unit = {"month": "1 month", "year": "1 year"}[bucket]
     spans = windows.withColumn(
         "_bucket",
-        F.explode(F.sequence(F.trunc(F.col(start), bucket), F.trunc(F.col(end), bucket),
-                             F.expr(f"interval {unit}"))))
+        F.explode(F.when(F.col(start) <= F.col(end),
+                         F.sequence(F.trunc(F.col(start), bucket), F.trunc(F.col(end), bucket),
+                                    F.expr(f"interval {unit}")))))
     if broadcast_windows:
         spans = F.broadcast(spans)
     keyed = rows.withColumn("_bucket", F.trunc(F.col(date), bucket))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from enerflow.session import scratch_path
+from enerflow.session import remove_scratch, scratch_path
 
 PART = "part"
 
@@ -57,7 +57,7 @@ def _with_part(schema: T.StructType, part: Partitioning) -> T.StructType:
 def write_partitioned(df: DataFrame, root: str, part: Partitioning) -> None:
     """(Re)create the table at ``root`` from ``df``."""
     tagged = df.withColumn(PART, part.expr)
-    tagged.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(root)
+    tagged.hint("rebalance", F.col(PART)).write.mode("overwrite").partitionBy(PART).parquet(root)
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType,
@@ -68,8 +68,9 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType,
 
 
 def overwrite_partitions(df: DataFrame, root: str) -> None:
-    """Replace exactly the partitions present in ``df`` (which carries ``part``)."""
-    (df.repartition(PART).write.mode("overwrite")
+    """Replace exactly the partitions present in ``df`` (which carries ``part``).
+    Rows are dealt by partition, and adaptive execution splits large ones over several tasks."""
+    (df.hint("rebalance", F.col(PART)).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(root))
 
 
@@ -93,13 +94,14 @@ def merge_batch(spark: SparkSession, root: str, schema: T.StructType, batch: Dat
     # in executor storage rather than recomputed, and a lost block is simply
     # recomputed from the replayable batch source.
     tagged = batch.withColumn(PART, part.expr).persist()
-    touched = tagged.select(PART).distinct()
+    # Months or key buckets: a list the calendar or the bucket count bounds. As literals they
+    # let the scan skip all other partitions.
+    touched = [row[0] for row in tagged.select(PART).distinct().collect()]
     stored = spark.read.schema(_with_part(schema, part)).parquet(root)
-    current = stored.join(F.broadcast(touched), PART, "left_semi")
+    current = stored.filter(F.col(PART).isin(touched))
     rebuilt = rebuild(current.drop(PART), tagged.drop(PART))
     staged = scratch_path(spark, "merge-out")
     rebuilt.withColumn(PART, part.expr).write.mode("overwrite").parquet(staged)
-    new_rows = spark.read.parquet(staged)
-    (new_rows.repartition(PART).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(root))
+    overwrite_partitions(spark.read.parquet(staged), root)
+    remove_scratch(spark, staged)
     tagged.unpersist()

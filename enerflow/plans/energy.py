@@ -305,7 +305,7 @@ ENERGY_OVERVIEW_SQL = with_ctes(*OVERVIEW_BASE, select="SELECT * FROM energy_ove
 
 
 def _round4(x: str) -> str:
-    return f"floor(({x}) * 10000.0 + 0.5) / 10000.0"
+    return f"round({x}, 4)"
 
 
 TRADE_ANALYSIS_CTE = f"""trade_analysis AS (

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enerflow.functions.columns import strict_date
 from enerflow.operators.dedup import latest_per_key
 from enerflow.operators.timeseries import asof_lookup, with_lag_change
 from enerflow.operators.upsert import (
@@ -27,7 +28,7 @@ from enerflow.operators.upsert import (
     with_part_schema,
     write_partitioned,
 )
-from enerflow.session import scratch_path
+from enerflow.session import remove_scratch, scratch_path
 from enerflow.plans import clean
 from enerflow.plans.clean import CLEAN_FX_RATES_SQL, CLEAN_STOCK_PRICES_SQL
 
@@ -120,10 +121,11 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
     rewrite = (touched.select("month")
                .unionByName(following.filter(F.col("next_at").isNotNull())
                             .select(F.col("next_at").alias("month")))
-               .distinct().select(F.col("month").alias(PART)))
+               .distinct())
+    # Trade months, bounded by the calendar: as literals they let the scan skip all others.
+    months_to_rewrite = [row["month"] for row in rewrite.collect()]
     stored = spark.read.schema(with_part_schema(CLEAN_PRICE_SCHEMA, _month())).parquet(table)
-    current = (stored.join(F.broadcast(rewrite), PART, "left_semi")
-               .withColumnRenamed(PART, "month"))
+    current = stored.filter(F.col(PART).isin(months_to_rewrite)).withColumnRenamed(PART, "month")
     tickers = fresh.select("ticker").distinct()
     unchanged = current.join(tickers, "ticker", "left_anti")
     kept = (current.join(tickers, "ticker", "left_semi")
@@ -136,8 +138,7 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
     before = asof_lookup(months, idx.select("ticker", "month", "last_date", "last_close"),
                          ["ticker"], "month", "month", ["last_date", "last_close"], "prev_",
                          strict=True)
-    context = (before.filter(F.col("prev_at").isNotNull())
-               .join(F.broadcast(rewrite.select(F.col(PART).alias("prev_at"))), "prev_at", "left_anti")
+    context = (before.filter(F.col("prev_at").isNotNull() & ~F.col("prev_at").isin(months_to_rewrite))
                .select("ticker", F.col("prev_last_date").alias("trade_date"),
                        F.col("prev_last_close").alias("close_price"))
                .distinct())
@@ -156,6 +157,7 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
     staged_rows = spark.read.parquet(staged)
     overwrite_partitions(staged_rows, table)
     overwrite_partitions(month_index(staged_rows.drop(PART)).withColumn(PART, _index_month().expr), index)
+    remove_scratch(spark, staged)
     fresh.unpersist()
     return read_price_table(spark, root)
 
@@ -179,7 +181,7 @@ def merge_fx_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
     latest = latest_per_key(
         batch_quotes.select("currency_pair", "trade_date", "close_rate", "api_fetched_at"),
         ["currency_pair", "trade_date"], "api_fetched_at")
-    fresh = latest.select("currency_pair", F.col("trade_date").cast("date").alias("trade_date"),
+    fresh = latest.select("currency_pair", strict_date("trade_date").alias("trade_date"),
                           F.col("close_rate").cast("decimal(18,6)").alias("close_rate"))
 
     def rebuild(current: DataFrame, batch: DataFrame) -> DataFrame:

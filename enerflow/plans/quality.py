@@ -165,25 +165,14 @@ def load_run_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [load_counts(df, name) for name, df in tables.items()])
 
 
-def daily_active_tickers(price_quotes: DataFrame, exact_below: int = 100,
-                         rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct tickers per raw trade date, with the exact row count.
+def daily_active_tickers(price_quotes: DataFrame) -> DataFrame:
+    """Distinct tickers per raw trade date, with the row count.
 
-    A HyperLogLog sketch per date gives the estimate. Dates whose estimate is
-    small are recounted exactly: small counts must be exact, and recounting
-    them costs only their own rows, which a small sketch bounds.
+    Counted per (date, ticker) and then per date in one scan, both partial, so
+    that a ticker polled all day is reduced before any shuffle.
     """
-    margin = int(exact_below * 2)
-    approx = (price_quotes.groupBy("trade_date")
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.approx_count_distinct("ticker", rsd).alias("approx_tickers")))
-    small = approx.filter(F.col("approx_tickers") < margin).select("trade_date")
-    exact = (price_quotes.join(small, "trade_date", "left_semi")
-             .groupBy("trade_date", "ticker").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("trade_date").agg(F.count("ticker").alias("exact_tickers")))
-    return (approx.join(exact, "trade_date", "left")
-            .select("trade_date", "rows",
-                    F.coalesce(F.col("exact_tickers"), F.col("approx_tickers")).alias("approx_tickers")))
+    return (price_quotes.groupBy("trade_date", "ticker").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("trade_date").agg(F.sum("n").alias("rows"), F.count("ticker").alias("approx_tickers")))
 
 
 def gdp_source_conflicts(indicator_values: DataFrame, countries: DataFrame) -> DataFrame:

@@ -101,3 +101,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder, unique to this call."""
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex[:12]])
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote under a fresh ``scratch_path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

@@ -165,10 +165,10 @@ def stream_fx_rates(spark: SparkSession, pattern: str, root: str, checkpoint: st
     """Keep the clean FX table current from the raw rate stream.
 
     Each micro-batch is upserted into a month-partitioned table of the latest
-    raw rate per (pair, date); then the clean rates and daily changes of the
-    pairs the batch touched are rebuilt from it and overwrite those pairs'
+    raw rate per (pair, date); then the clean rates and daily changes of all pairs
+    in the partitions the batch touched are rebuilt from it and overwrite those
     partitions of the clean table, so a late or revised rate changes its own
-    day and the following day's change.
+    day and the following day's change, and pairs that share a partition stay.
     """
     raw_part = by_month("trade_date")
     clean_part = by_bucket(["currency_pair"], 8)
@@ -181,9 +181,9 @@ def stream_fx_rates(spark: SparkSession, pattern: str, root: str, checkpoint: st
     def apply(batch: DataFrame, batch_id: int) -> None:
         del batch_id
         _upsert_latest(spark, raw_root, schemas.FX_QUOTES, batch, FX_KEYS, raw_part)
-        pairs = batch.select("currency_pair").distinct()
+        touched = [row[0] for row in batch.select(clean_part.expr).distinct().collect()]
         latest = read_partitioned(spark, raw_root, schemas.FX_QUOTES, raw_part)
-        rebuilt = clean.clean_fx_rates(latest.join(F.broadcast(pairs), "currency_pair", "left_semi"))
+        rebuilt = clean.clean_fx_rates(latest.filter(clean_part.expr.isin(touched)))
         overwrite_partitions(rebuilt.select(*FX_COLUMNS).withColumn(PART, clean_part.expr), clean_root)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
@@ -218,14 +218,12 @@ def stream_monthly_price_bars(spark: SparkSession, pattern: str, instruments: Da
         del batch_id
         known = batch.join(instruments.select("ticker"), "ticker", "left_semi")
         _upsert_latest(spark, raw_root, schemas.PRICE_QUOTES, known, QUOTE_KEYS, raw_part)
-        months = known.select(raw_part.expr.alias(PART)).distinct()
+        months = [row[0] for row in known.select(raw_part.expr).distinct().collect()]
         stored = spark.read.schema(T.StructType([*schemas.PRICE_QUOTES.fields,
                                                  T.StructField(PART, T.StringType())])).parquet(raw_root)
-        touched = stored.join(F.broadcast(months), PART, "left_semi").drop(PART)
+        touched = stored.filter(F.col(PART).isin(months)).drop(PART)
         bars = market.monthly_price_bars(clean.type_quotes(touched), with_usd=False)
-        (bars.select(*BARS_SCHEMA.fieldNames()).withColumn(PART, bar_part.expr)
-             .repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PART).parquet(bars_root))
+        overwrite_partitions(bars.select(*BARS_SCHEMA.fieldNames()).withColumn(PART, bar_part.expr), bars_root)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
     return read_partitioned(spark, bars_root, BARS_SCHEMA, bar_part)

@@ -33,16 +33,9 @@ def test_return_quantiles_within_rank_tolerance(spark):
             assert min(abs(r - exact_rank) for r in ranks) <= tol, (key, name)
 
 
-def test_daily_active_tickers_exact_when_small(spark):
+def test_daily_active_tickers_are_exact(spark):
     folder = data_dir("sf0.01")
     got = {r.trade_date: (r.rows, r.approx_tickers) for r in jobs.daily_active_tickers_approx(spark, folder).collect()}
     raw = spark.read.parquet(f"{folder}/price_quotes.parquet")
-    exact = {r.trade_date: (r.rows, r.n) for r in raw.groupBy("trade_date").agg(
+    assert got == {r.trade_date: (r.rows, r.n) for r in raw.groupBy("trade_date").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("ticker").alias("n")).collect()}
-    assert got.keys() == exact.keys()
-    for day, (rows, n) in exact.items():
-        assert got[day][0] == rows
-        if n < 100:
-            assert got[day][1] == n
-        else:
-            assert abs(got[day][1] - n) <= 0.05 * n
