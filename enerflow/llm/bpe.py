@@ -28,7 +28,7 @@ from enerflow.llm.frames import small_batches
 
 # A code point offset that marks a symbol as the last one of its word.
 FINAL = 0x1000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 class Vocabulary:
@@ -68,7 +68,7 @@ class Vocabulary:
         self.words = regex.compile(pattern).findall
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.bytes = _byte_symbols()
-        self.compatible = functools.lru_cache(maxsize=1_000_000)(self._compatible)
+        self.compatible = functools.lru_cache(maxsize=200_000)(self._compatible)
         self.cache: dict[str, bytes] = {}
 
     def _stays_apart(self, left: int, right: int, until: int) -> bool:
