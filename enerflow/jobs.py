@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enerflow import schemas
-from enerflow.plans import clean, crisis, energy, ingest, market, merge, profile, quality, refresh
+from enerflow.plans import clean, crisis, energy, ingest, market, merge, profile, quality, refresh, studies
 from enerflow.plans.crisis import DEFAULT_AS_OF, PAD_DAYS
 from enerflow.session import scratch_path
 from enerflow.sources import payloads
@@ -32,8 +32,7 @@ def _fx(t: Tables) -> DataFrame:
 
 
 def _clean_prices(t: Tables) -> DataFrame:
-    return t.derived("prices", lambda: clean.clean_stock_prices(t.price_quotes, t.instruments, _fx(t)),
-                     shared=True)
+    return t.derived("prices", lambda: clean.clean_stock_prices(t.price_quotes, t.instruments, _fx(t)))
 
 
 def clean_stock_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +73,7 @@ def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def _balance(t: Tables, agg: str = "max") -> DataFrame:
     return t.derived(f"balance_{agg}", lambda: energy.yearly_balance(
-        _observations(t), t.countries, t.energy_products, agg), shared=True)
+        _observations(t), t.countries, t.energy_products, agg))
 
 
 def energy_yearly_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +100,7 @@ def _overview(t: Tables) -> DataFrame:
     def build() -> DataFrame:
         macro = clean.clean_macro_indicators(t.indicator_values, t.countries)
         return energy.energy_overview(_balance(t), macro, _benchmark_closes(t), t.energy_products)
-    return t.derived("overview", build, shared=True)
+    return t.derived("overview", build)
 
 
 def energy_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +149,18 @@ def select_energy_series(spark: SparkSession, folder: str) -> DataFrame:
     return energy.select_energy_series(t.energy_series, t.countries)
 
 
+def energy_price_pass_through(spark: SparkSession, folder: str) -> DataFrame:
+    """How monthly benchmark price changes go together with consumption changes."""
+    t = Tables(spark, folder)
+    kept = clean.kept_energy_rows(t.energy_series, t.countries, t.energy_products)
+    return studies.energy_price_pass_through(kept, _benchmark_closes(t), t.countries, t.energy_products)
+
+
+def energy_release_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published version of each energy figure and when it was current."""
+    return studies.energy_release_history(Tables(spark, folder).energy_series)
+
+
 # ---- prices ---------------------------------------------------------------
 
 def benchmark_price_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,17 +218,17 @@ def _performance(t: Tables) -> DataFrame:
 
 def stock_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per-instrument scorecard: return, range, volatility, Sharpe ratio, volume."""
-    return _performance(Tables(spark, folder, reuse=True))
+    return _performance(Tables(spark, folder))
 
 
 def sector_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Scorecards rolled up by asset type and category."""
-    return market.sector_performance(_performance(Tables(spark, folder, reuse=True)))
+    return market.sector_performance(_performance(Tables(spark, folder)))
 
 
 def monthly_scorecard_history(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard recomputed as of every month end."""
-    return market.monthly_scorecard_history(_clean_prices(Tables(spark, folder)))
+    return market.monthly_scorecard_history(_clean_prices(Tables(spark, folder, stored=("prices",))))
 
 
 def restate_usd_in_inr(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +262,7 @@ def _window_prices(t: Tables, as_of: str = DEFAULT_AS_OF, pad_days: int = PAD_DA
 
 def crisis_window_prices(spark: SparkSession, folder: str) -> DataFrame:
     """US-dollar closes inside each padded crisis window, per crisis and instrument."""
-    return _window_prices(Tables(spark, folder))
+    return _window_prices(Tables(spark, folder, stored=("prices",)))
 
 
 def _analysis(t: Tables, low_ties: str) -> DataFrame:
@@ -261,12 +272,12 @@ def _analysis(t: Tables, low_ties: str) -> DataFrame:
 
 def crisis_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Return, drawdown, recovery flag and recovery days; one row per low date."""
-    return _analysis(Tables(spark, folder, reuse=True), "all")
+    return _analysis(Tables(spark, folder), "all")
 
 
 def crisis_analysis_first_low(spark: SparkSession, folder: str) -> DataFrame:
     """Crisis analysis with one row per crisis and instrument (earliest low)."""
-    return _analysis(Tables(spark, folder, reuse=True), "first")
+    return _analysis(Tables(spark, folder), "first")
 
 
 def crisis_event_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,17 +297,18 @@ def crisis_first_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def crisis_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Instruments ranked by crisis return within each crisis."""
-    return crisis.crisis_ranking(_analysis(Tables(spark, folder, reuse=True), "first"))
+    t = Tables(spark, folder, stored=("first_low",))
+    return crisis.crisis_ranking(t.derived("first_low", lambda: _analysis(t, "first")))
 
 
 def role_vs_return(spark: SparkSession, folder: str) -> DataFrame:
     """Crisis outcomes per crisis and energy role."""
-    return crisis.role_vs_return(_analysis(Tables(spark, folder, reuse=True), "first"))
+    return crisis.role_vs_return(_analysis(Tables(spark, folder), "first"))
 
 
 def crisis_country_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Crisis outcomes per crisis and country."""
-    return crisis.crisis_country_summary(_analysis(Tables(spark, folder, reuse=True), "first"))
+    return crisis.crisis_country_summary(_analysis(Tables(spark, folder), "first"))
 
 
 def benchmark_crisis_response(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,6 +317,25 @@ def benchmark_crisis_response(spark: SparkSession, folder: str) -> DataFrame:
     return crisis.benchmark_crisis_response(t.crisis_events, _clean_prices(t), t.energy_products)
 
 
+def crisis_buying_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Gain and worst loss 30, 90 and 365 days after buying at a crisis's outbreak."""
+    t = Tables(spark, folder, stored=("prices",))
+    return studies.crisis_buying_outcomes(t.crisis_events, _clean_prices(t))
+
+
+def crisis_trade_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Imports, exports and import dependency in the years before and after each crisis."""
+    t = Tables(spark, folder)
+    balance = energy.yearly_balance(_observations(t), t.countries, t.energy_products, with_product_id=True)
+    return studies.crisis_trade_shift(t.crisis_events, balance)
+
+
+def price_shock_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How instruments move with the energy benchmarks on calm and on crisis days."""
+    t = Tables(spark, folder, stored=("prices",))
+    return studies.price_shock_exposure(_clean_prices(t), t.energy_products, t.crisis_events)
+
+
 def max_drawdown_running_peak(spark: SparkSession, folder: str) -> DataFrame:
     """Deepest fall from a running peak in each padded crisis window."""
     return crisis.max_drawdown_running_peak(_window_prices(Tables(spark, folder)))
@@ -418,7 +449,7 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per country across balance, trade, scorecards and crises."""
-    t = Tables(spark, folder, reuse=True)
+    t = Tables(spark, folder, stored=("prices", "balance_max", "overview"))
     prices = _clean_prices(t)
     overview = _overview(t)
     first_low = crisis.crisis_analysis(_window_prices(t), t.instruments, t.countries,
@@ -431,7 +462,7 @@ def country_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def energy_import_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Instrument scorecards beside their country-product energy exposure."""
-    t = Tables(spark, folder, reuse=True)
+    t = Tables(spark, folder, stored=("prices", "balance_max", "overview"))
     return profile.energy_import_exposure(_performance(t), t.instruments, t.energy_products,
                                           _overview(t), _trade(t))
 

@@ -4,30 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """The row with the greatest ``order_by`` per key; other columns break ties.
+    """The row with the greatest ``order_by`` per key; the greatest other columns break ties.
 
-    Written as an aggregate of ``max(struct(order_by, other columns))`` rather
-    than a ranking window: the aggregate runs a partial (map-side) step, so a
-    key loaded thousands of times -- an intraday-polled benchmark -- is reduced
-    inside each input task before the shuffle instead of landing whole in one
-    window partition. Columns keep their order.
+    Spark keeps only the first row of a key in each input task before the
+    shuffle, so a key loaded thousands of times -- an intraday-polled benchmark
+    -- does not land whole in one task.
     """
     others = [c for c in df.columns if c not in keys and c != order_by]
-    packed = F.max(F.struct(F.col(order_by), *[F.col(c) for c in others])).alias("_latest")
-    return (df.groupBy(*keys).agg(packed)
-              .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order_by, *others]])
-              .select(*df.columns))
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """The row with the smallest ``order_by`` per key (mirror of ``latest_per_key``)."""
-    others = [c for c in df.columns if c not in keys and c != order_by]
-    packed = F.min(F.struct(F.col(order_by), *[F.col(c) for c in others])).alias("_first")
-    return (df.groupBy(*keys).agg(packed)
-              .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order_by, *others]])
-              .select(*df.columns))
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in [order_by, *others]])
+    return df.withColumn("_place", F.row_number().over(newest)).filter("_place = 1").drop("_place")

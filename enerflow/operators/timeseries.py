@@ -28,12 +28,6 @@ def with_lag_change(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return df.withColumn(out, pct_change(F.col(value), F.lag(value, offset).over(w)))
 
 
-def newest_rank(df: DataFrame, keys: Sequence[str], date: str, out: str = "recency") -> DataFrame:
-    """Number each series' rows from the newest (1) to the oldest."""
-    w = Window.partitionBy(*keys).orderBy(F.col(date).desc())
-    return df.withColumn(out, F.row_number().over(w))
-
-
 def asof_lookup(probes: DataFrame, series: DataFrame, keys: Sequence[str],
                 probe_at: str, series_at: str, values: Sequence[str], prefix: str = "asof_",
                 direction: str = "backward", strict: bool = False) -> DataFrame:

@@ -172,12 +172,24 @@ def crisis_analysis(window_prices: DataFrame, instruments: DataFrame, countries:
 def crisis_ranking(first_low: DataFrame) -> DataFrame:
     """Instruments ranked by crisis return within each crisis, from best and worst.
 
-    The ranking window spans one crisis's instruments (one row each)."""
-    rows = first_low.filter(F.col("crisis_return_pct").isNotNull())
+    Instruments are sorted within bands of one percentage point. A rank is the
+    place in the band plus the number of instruments in all better (or worse)
+    bands, so no task sorts all instruments of a crisis; only the band counts
+    of a crisis are added up together. ``first_low`` is read twice.
+    """
     r = F.col("crisis_return_pct")
-    return rows.select("crisis_id", "ticker", "crisis_return_pct",
-                       F.rank().over(Window.partitionBy("crisis_id").orderBy(r.desc())).alias("best_rank"),
-                       F.rank().over(Window.partitionBy("crisis_id").orderBy(r.asc())).alias("worst_rank"))
+    rows = first_low.filter(r.isNotNull()).select("crisis_id", "ticker", r, F.round(r, 0).alias("band"))
+    by_band = Window.partitionBy("crisis_id").orderBy("band")
+    counts = rows.groupBy("crisis_id", "band").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select(
+        "crisis_id", "band",
+        F.coalesce(F.sum("n").over(by_band.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("below"),
+        F.coalesce(F.sum("n").over(by_band.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("above"))
+    in_band = Window.partitionBy("crisis_id", "band")
+    return rows.join(counts, ["crisis_id", "band"]).select(
+        "crisis_id", "ticker", r,
+        (F.rank().over(in_band.orderBy(r.desc())) + F.col("above")).cast("int").alias("best_rank"),
+        (F.rank().over(in_band.orderBy(r.asc())) + F.col("below")).cast("int").alias("worst_rank"))
 
 
 def role_vs_return(first_low: DataFrame) -> DataFrame:

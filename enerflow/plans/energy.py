@@ -6,6 +6,9 @@ indicators and clean prices, and the country and product lists.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,13 +46,14 @@ MONTHLY_PRODUCTS = (1, 2)
 
 
 def yearly_balance(observations: DataFrame, countries: DataFrame, energy_products: DataFrame,
-                   agg: str = "max") -> DataFrame:
+                   agg: str = "max", with_product_id: bool = False) -> DataFrame:
     """Production, consumption, imports and exports per country, year and product.
 
     ``agg='max'`` takes the largest annualised observation of each activity
     (a monthly series then reports its peak month); ``agg='mean'`` the mean of
     the annualised observations, as a double, so it reports a yearly level.
-    Rows with no period form their own NULL-year group.
+    Rows with no period form their own NULL-year group. ``with_product_id``
+    also returns ``energy_product_id``, which tells products of one name apart.
     """
     func = F.max if agg == "max" else exact_mean
     wide = conditional_pivot(observations, ["country_id", "year", "energy_product_id"],
@@ -60,7 +64,12 @@ def yearly_balance(observations: DataFrame, countries: DataFrame, energy_product
         F.col("annual_unit").alias("volume_unit")))
     return (wide.join(ctry, "country_id", "inner").join(prods, "energy_product_id", "inner")
             .select("country_id", "country_name", "region", "year", "energy_product",
-                    *VOLUMES, "volume_unit"))
+                    *VOLUMES, "volume_unit", *["energy_product_id"] * with_product_id))
+
+
+def import_dependency(imports: Column, consumption: Column) -> Column:
+    """Imports in percent of consumption; NULL unless consumption is above zero."""
+    return F.when(consumption > 0, imports / consumption * F.lit(100.0))
 
 
 def energy_role(production: Column, consumption: Column) -> Column:
@@ -143,7 +152,7 @@ def trade_analysis(balance: DataFrame) -> DataFrame:
         prod.alias("production_volume"), cons.alias("consumption_volume"),
         imp.alias("import_volume"), exp.alias("export_volume"), "volume_unit",
         energy_role(prod, cons).alias("energy_role"),
-        F.when(cons > 0, imp / cons * F.lit(100.0)).alias("import_dependency_pct"),
+        import_dependency(imp, cons).alias("import_dependency_pct"),
         (exp - imp).alias("net_trade_balance"),
         round_half_up(pct_change(imp, F.lag(imp).over(w)), 4).alias("yoy_import_change_pct"),
         round_half_up(pct_change(exp, F.lag(exp).over(w)), 4).alias("yoy_export_change_pct"))
@@ -215,19 +224,14 @@ def energy_unit_conflicts(energy_series: DataFrame) -> DataFrame:
     return agg.filter(F.size("units") > 1)
 
 
-def series_grid(spark) -> DataFrame:
-    """The (product_id, activity_name) series requested from the energy feed."""
-    rows = [(pid, act) for pid, acts in SERIES_GRID for act in acts]
-    return spark.createDataFrame(rows, "product_id string, activity_name string")
-
-
 def select_energy_series(energy_series: DataFrame, countries: DataFrame) -> DataFrame:
     """Raw energy rows inside the requested grid: known countries times the
-    product-activity series, compared as exact strings."""
-    grid = F.broadcast(series_grid(energy_series.sparkSession))
+    product-activity series, compared as exact strings. The grid is a literal
+    predicate, so the scan skips files and row groups of other products."""
+    wanted = reduce(or_, [(F.col("product_id") == product) & F.col("activity_name").isin(*activities)
+                          for product, activities in SERIES_GRID])
     ctry = countries.select(F.col("eia_code").alias("country_region_id"))
-    return (energy_series.join(ctry, "country_region_id", "left_semi")
-            .join(grid, ["product_id", "activity_name"], "left_semi")
+    return (energy_series.filter(wanted).join(ctry, "country_region_id", "left_semi")
             .select(*energy_series.columns))
 
 

@@ -127,7 +127,7 @@ def int_mean(volume) -> F.Column:
     """Integer mean: sum of the non-NULL values divided by their count,
     truncated; NULL over no values."""
     n = F.count(volume)
-    return F.when(n > 0, F.try_divide(F.sum(volume), n).cast("bigint"))
+    return F.when(n > 0, F.call_function("div", F.sum(volume), n))
 
 
 def trailing_stats(prices: DataFrame, n: int = TRADING_DAYS) -> DataFrame:

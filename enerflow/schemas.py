@@ -76,7 +76,3 @@ TABLES: dict[str, T.StructType] = {
     "crisis_events": CRISIS_EVENTS,
     "risk_free_rates": RISK_FREE_RATES,
 }
-
-# Reference lists small enough to broadcast: their row count is fixed by the
-# domain (five products, a handful of crises, one rate per year).
-FIXED_SIZE_TABLES = frozenset({"energy_products", "crisis_events", "risk_free_rates"})

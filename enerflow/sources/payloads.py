@@ -146,18 +146,25 @@ def indicator_status(payloads: DataFrame) -> DataFrame:
          .otherwise(_failure_message(F.col("body"), F.col("m"))).alias("message"))
 
 
-def estimate_status(payloads: DataFrame, countries: DataFrame, year: int = 2025) -> DataFrame:
+def estimate_status(payloads: DataFrame, countries: DataFrame, year: int = 2025,
+                    groups: int = 64) -> DataFrame:
     """Per (estimates payload, country): OK when an estimate row results, else MISSING.
 
-    Every estimates payload is checked against every country on the list: the
-    list of country codes enters as a scalar subquery and each payload row
-    explodes it, so no join pairs the payloads with the country table.
+    Every estimates payload is checked against every country on the list.
+    Countries are spread over ``groups`` by a hash of their code; a payload is
+    split into the same groups, each with its share of the estimates, and the
+    two meet by group, so neither list is ever gathered in one row.
     """
-    codes = countries.select(F.collect_list("eia_code")).scalar()
+    group_of = lambda code: F.pmod(F.hash(code), F.lit(groups))
+    codes = countries.filter(F.col("eia_code").isNotNull()).select(
+        F.col("eia_code").alias("request_key"), group_of(F.col("eia_code")).alias("part"))
     gdp = _feed(payloads, "gdp_estimates").select(
         "feed", "api_fetched_at",
-        F.from_json("body", ESTIMATES_BODY).getField("values").getField("NGDPD").alias("m"),
-        F.explode(codes).alias("request_key"))
+        F.from_json("body", ESTIMATES_BODY).getField("values").getField("NGDPD").alias("all"),
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
+    gdp = gdp.select("feed", "api_fetched_at", "part",
+                     F.map_filter("all", lambda code, _: group_of(code) == F.col("part")).alias("m"))
+    gdp = gdp.join(codes, "part")
     value = F.try_element_at(F.try_element_at(F.col("m"), F.col("request_key")), F.lit(str(year)))
     ok = F.coalesce(value.isNotNull() & (value != 0), F.lit(False))
     return gdp.select(

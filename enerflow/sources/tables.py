@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from enerflow import schemas
-from enerflow.session import apply_required_conf, checkpoint_root
+from enerflow.session import apply_required_conf, scratch_path
 
 
 def table_path(folder: str, name: str) -> str:
@@ -36,53 +36,36 @@ def read_seed(spark: SparkSession, path: str, schema) -> DataFrame:
             .option("mode", "FAILFAST").csv(path))
 
 
-CHECKPOINT_SHARED = "spark.enerflow.checkpointShared"
-
-
 @dataclass
 class Tables:
-    """Lazy access to the tables of one folder, each scanned once per job.
+    """Lazy access to the tables of one folder.
 
-    Every attribute access returns the same DataFrame, so a job that uses a
-    table in several places builds one scan node per use and lets Spark
-    reuse identical exchanges.
+    ``stored`` names the derived tables that a job reads in several places.
+    They are computed once and written to the shared checkpoint folder, so
+    each raw feed is scanned once and a lost executor costs a re-read only.
     """
 
     spark: SparkSession
     folder: str
-    reuse: bool | None = None
+    stored: tuple[str, ...] = ()
     _cache: dict[str, DataFrame] = field(default_factory=dict)
     _derived: dict[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         apply_required_conf(self.spark)
-        if self.reuse is None:
-            self.reuse = False
-        elif self.reuse:
-            # Composite jobs ask for reuse; it takes effect when the session
-            # enables it, which pays off once recomputing a shared table costs
-            # more than writing and re-reading it (large inputs).
-            self.reuse = self.spark.conf.get(CHECKPOINT_SHARED, "false").lower() == "true"
 
     def has(self, key: str) -> bool:
         """Whether derived table ``key`` was already built in this job."""
         return key in self._derived
 
-    def derived(self, key: str, build: Callable[[], DataFrame], shared: bool = False) -> DataFrame:
-        """A derived table built once per job.
-
-        When the table is ``shared`` and the job reads it from several
-        branches (``reuse=True``) it is
-        materialised with a reliable ``checkpoint()`` into the session's
-        checkpoint folder: the branches then read it instead of recomputing
-        it, and its lineage is cut, so a lost executor re-reads the
-        checkpoint rather than replaying the raw-table pipeline.
-        """
+    def derived(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived table, built once per job and written first if it is in ``stored``."""
         if key not in self._derived:
             df = build()
-            if self.reuse and shared:
-                checkpoint_root(self.spark)
-                df = df.checkpoint(eager=True)
+            if key in self.stored:
+                path = scratch_path(self.spark, "shared", key)
+                df.write.parquet(path)
+                df = self.spark.read.schema(df.schema).parquet(path)
             self._derived[key] = df
         return self._derived[key]
 

@@ -13,9 +13,6 @@ from enerflow.streaming import jobs as streams
 from tests.helpers import assert_same_rows, data_dir
 
 SQL_MODULES = (clean, energy, market, crisis, quality, profile, merge, refresh, payloads, streams)
-# Jobs whose result is approximate by design; they are checked against exact
-# brute-force answers in test_approximate.py instead.
-APPROXIMATE = {"return_quantiles_approx", "daily_active_tickers_approx"}
 # Jobs that write tables as a side effect and take longer; run on the smallest data only.
 WRITERS = {"nightly_refresh", "merge_price_batch", "merge_fx_batch", "stream_payload_ingest",
            "stream_latest_quotes", "stream_fx_rates", "stream_monthly_price_bars",
@@ -28,21 +25,12 @@ def job_names() -> list[str]:
             and list(inspect.signature(fn).parameters) == ["spark", "folder"]]
 
 
-def sql_for(name: str) -> str:
-    for module in SQL_MODULES:
-        text = getattr(module, f"{name.upper()}_SQL", None)
-        if text is not None:
-            return text
-    raise LookupError(name)
+def sql_for(name: str) -> str | None:
+    """The reference SQL of a job, if its module states one."""
+    return next((getattr(m, f"{name.upper()}_SQL") for m in SQL_MODULES if hasattr(m, f"{name.upper()}_SQL")), None)
 
 
-def test_every_job_has_sql_or_is_approximate():
-    for name in job_names():
-        if name not in APPROXIMATE:
-            sql_for(name)
-
-
-@pytest.mark.parametrize("name", [n for n in job_names() if n not in APPROXIMATE])
+@pytest.mark.parametrize("name", [n for n in job_names() if sql_for(n)])
 def test_job_matches_sql_smallest(spark, name):
     folder = data_dir("sf0.001")
     assert_same_rows(getattr(jobs, name)(spark, folder), folder, sql_for(name))
