@@ -23,7 +23,7 @@ from enerflow.sources.sinks import replace_table
 
 def job_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-                  if fn.__module__ == jobs.__name__ and not name.startswith("_"))
+                  if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "replaces_table")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "nightly":
         nightly_refresh(spark, args.raw, args.out, args.run_id).show(truncate=False)
     else:
-        entry = replace_table(getattr(jobs, args.name)(spark, args.raw), args.out)
+        entry = replace_table(inspect.unwrap(getattr(jobs, args.name))(spark, args.raw), args.out)
         print(f"{args.name}: {entry['row_count']} rows, version {entry['version']}")
     return 0
 

@@ -1,27 +1,49 @@
 """Entry points: one function per table or report, taking ``(spark, folder)``.
 
 ``folder`` holds the raw feed tables and reference lists as Parquet
-(``<folder>/<table>.parquet``). Each function returns the result DataFrame
-lazily; writing it is up to the caller (see ``sources.sinks`` and
-``plans.refresh`` for the nightly build that writes every table).
+(``<folder>/<table>.parquet``). Reports return their result lazily. Jobs marked
+``replaces_table`` write their table in full, as a new version, and return what
+they have committed. Loads, streams and the nightly build keep their tables and
+progress under the shared checkpoint folder (see ``session.table_root``) and go
+on from there when they run again.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enerflow import schemas
 from enerflow.plans import clean, crisis, energy, ingest, market, merge, profile, quality, refresh, studies
 from enerflow.plans.crisis import DEFAULT_AS_OF, PAD_DAYS
-from enerflow.session import scratch_path
+from enerflow.session import scratch_path, table_root
 from enerflow.sources import payloads
+from enerflow.sources.sinks import replace_table
 from enerflow.sources.tables import Tables, stream_pattern
 from enerflow.streaming import jobs as streams
 
 
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def replaces_table(build: Job) -> Job:
+    """The job writes its result as the new version of its table and returns that version.
+
+    ``inspect.unwrap`` gives the function that only builds the result."""
+    @functools.wraps(build)
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        root = table_root(spark, folder, build.__name__)
+        result = build(spark, folder)
+        version = replace_table(result, root)["version"]
+        return spark.read.schema(result.schema).parquet(f"{root}/version={version}")
+    return job
+
+
 # ---- clean tables -------------------------------------------------------
 
+@replaces_table
 def clean_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Typed daily closing rate per pair from the latest load, with its daily change."""
     return clean.clean_fx_rates(Tables(spark, folder).fx_quotes)
@@ -35,6 +57,7 @@ def _clean_prices(t: Tables) -> DataFrame:
     return t.derived("prices", lambda: clean.clean_stock_prices(t.price_quotes, t.instruments, _fx(t)))
 
 
+@replaces_table
 def clean_stock_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Typed daily bars per known instrument, US-dollar close and daily return."""
     return _clean_prices(Tables(spark, folder))
@@ -45,11 +68,13 @@ def _observations(t: Tables) -> DataFrame:
         t.energy_series, t.countries, t.energy_products))
 
 
+@replaces_table
 def clean_energy_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Energy observations in each product's own unit, annualised."""
     return _observations(Tables(spark, folder))
 
 
+@replaces_table
 def clean_macro_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """GDP, population and GDP source per known country and year."""
     t = Tables(spark, folder)
@@ -103,6 +128,7 @@ def _overview(t: Tables) -> DataFrame:
     return t.derived("overview", build)
 
 
+@replaces_table
 def energy_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Self-sufficiency, role, net trade, import cost, burden and use per head."""
     return _overview(Tables(spark, folder))
@@ -112,6 +138,7 @@ def _trade(t: Tables) -> DataFrame:
     return energy.trade_analysis(_balance(t))
 
 
+@replaces_table
 def trade_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Import dependency, trade balance, role and yearly growth."""
     return _trade(Tables(spark, folder))
@@ -163,6 +190,7 @@ def energy_release_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- prices ---------------------------------------------------------------
 
+@replaces_table
 def benchmark_price_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly benchmark statistics with changes lagged within each product."""
     t = Tables(spark, folder)
@@ -216,6 +244,7 @@ def _performance(t: Tables) -> DataFrame:
                                     t.energy_products, t.risk_free_rates, _overview(t))
 
 
+@replaces_table
 def stock_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per-instrument scorecard: return, range, volatility, Sharpe ratio, volume."""
     return _performance(Tables(spark, folder))
@@ -260,6 +289,7 @@ def _window_prices(t: Tables, as_of: str = DEFAULT_AS_OF, pad_days: int = PAD_DA
         t.crisis_events, t.instruments, _clean_prices(t), as_of, pad_days))
 
 
+@replaces_table
 def crisis_window_prices(spark: SparkSession, folder: str) -> DataFrame:
     """US-dollar closes inside each padded crisis window, per crisis and instrument."""
     return _window_prices(Tables(spark, folder, stored=("prices",)))
@@ -270,6 +300,7 @@ def _analysis(t: Tables, low_ties: str) -> DataFrame:
                                   t.energy_products, _overview(t), low_ties)
 
 
+@replaces_table
 def crisis_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Return, drawdown, recovery flag and recovery days; one row per low date."""
     return _analysis(Tables(spark, folder), "all")
@@ -389,15 +420,14 @@ def gdp_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- payload ingestion -------------------------------------------------------
-# Each ingest job appends the flattened rows of one feed to a raw table and
-# the per-request status to a status table (under the shared checkpoint
-# folder), and returns the rows it appended.
+# Each ingest job appends the flattened rows of one feed to its raw table (GDP
+# estimates beside the indicators) and the per-request status to a status
+# table, logs the number of rows, and returns the rows it appended.
 
 def _ingest(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     t = Tables(spark, folder)
-    base = scratch_path(spark, f"ingest_{feed}")
-    result = ingest.load_feed(spark, t.api_payloads, t.countries, feed, f"{base}/raw", f"{base}/status")
-    return spark.read.schema(schemas.TABLES[result.table]).parquet(result.path)
+    root = table_root(spark, folder, "landed")
+    return ingest.loaded_rows(spark, ingest.load_feed(spark, t.api_payloads, t.countries, feed, root, f"{root}/status"))
 
 
 def ingest_price_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,7 +473,7 @@ def merge_fx_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build all eleven nightly tables; one row per table with its row count."""
-    out = scratch_path(spark, "nightly_refresh")
+    out = table_root(spark, folder, "nightly_refresh")
     return refresh.nightly_refresh(spark, folder, out)
 
 
@@ -471,28 +501,28 @@ def energy_import_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Price and FX payloads flattened from the payload stream, exactly once."""
-    base = scratch_path(spark, "stream_payload_ingest")
+    base = table_root(spark, folder, "stream_payload_ingest")
     return streams.stream_payload_ingest(spark, stream_pattern(folder, "api_payloads"),
                                          f"{base}/raw", f"{base}/checkpoint")
 
 
 def stream_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Latest raw quote per ticker and day maintained from the raw price stream."""
-    base = scratch_path(spark, "stream_latest_quotes")
+    base = table_root(spark, folder, "stream_latest_quotes")
     return streams.stream_latest_quotes(spark, stream_pattern(folder, "price_quotes"),
                                         f"{base}/table", f"{base}/checkpoint")
 
 
 def stream_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Clean FX rates kept current from the raw rate stream."""
-    base = scratch_path(spark, "stream_fx_rates")
+    base = table_root(spark, folder, "stream_fx_rates")
     return streams.stream_fx_rates(spark, stream_pattern(folder, "fx_quotes"),
                                    f"{base}/table", f"{base}/checkpoint")
 
 
 def stream_monthly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly native bars of known instruments maintained from the price stream."""
-    base = scratch_path(spark, "stream_monthly_price_bars")
+    base = table_root(spark, folder, "stream_monthly_price_bars")
     return streams.stream_monthly_price_bars(spark, stream_pattern(folder, "price_quotes"),
                                              Tables(spark, folder).instruments,
                                              f"{base}/table", f"{base}/checkpoint")
@@ -501,7 +531,7 @@ def stream_monthly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
 def stream_energy_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Clean energy observations appended from the raw energy stream."""
     t = Tables(spark, folder)
-    base = scratch_path(spark, "stream_energy_observations")
+    base = table_root(spark, folder, "stream_energy_observations")
     return streams.stream_energy_observations(spark, stream_pattern(folder, "energy_series"),
                                               t.countries, t.energy_products,
                                               f"{base}/out", f"{base}/checkpoint")

@@ -8,15 +8,21 @@ returned (counted while writing).
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enerflow import schemas
 from enerflow.sources import payloads as pl
 from enerflow.sources.sinks import append_table
 
+log = logging.getLogger(__name__)
+LOAD_ID = "load_id"
+
 FEED_TABLES = {"prices": "price_quotes", "fx": "fx_quotes", "indicators": "indicator_values",
                "gdp_estimates": "indicator_values"}
 
@@ -28,6 +34,7 @@ class LoadResult:
     table: str
     path: str
     rows_appended: int
+    load_id: str
 
 
 def feed_rows(payloads: DataFrame, countries: DataFrame, feed: str, year: int = 2025) -> DataFrame:
@@ -60,10 +67,21 @@ def feed_status(payloads: DataFrame, countries: DataFrame, feed: str, year: int
 def load_feed(spark: SparkSession, payloads: DataFrame, countries: DataFrame, feed: str,
               raw_folder: str, status_path: str, year: int = 2025) -> LoadResult:
     """Append one feed's rows to ``<raw_folder>/<table>.parquet`` and its
-    request status to ``status_path``."""
+    request status to ``status_path``. Each load is a partition of its own
+    (``load_id``), so its rows can be told from those of earlier loads."""
     del spark
     table = FEED_TABLES[feed]
     path = f"{raw_folder.rstrip('/')}/{table}.parquet"
-    appended = append_table(feed_rows(payloads, countries, feed, year), path)
+    load_id = f"load-{uuid.uuid4().hex}"
+    rows = feed_rows(payloads, countries, feed, year).withColumn(LOAD_ID, F.lit(load_id))
+    appended = append_table(rows, path, partition_by=(LOAD_ID,))
+    log.info("%s: %d rows appended to %s", feed, appended, path)
     append_table(feed_status(payloads, countries, feed, year), status_path)
-    return LoadResult(table, path, appended)
+    return LoadResult(table, path, appended, load_id)
+
+
+def loaded_rows(spark: SparkSession, load: LoadResult) -> DataFrame:
+    """The rows that one load has appended."""
+    schema = schemas.TABLES[load.table]
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType())]))
+    return stored.parquet(load.path).filter(F.col(LOAD_ID) == load.load_id).select(*schema.fieldNames())

@@ -64,13 +64,19 @@ RUN_LOG_SCHEMA = "table_name string, version string, run_id string, row_count bi
 
 
 def _committed_in_run(spark: SparkSession, log: str, run_id: str) -> dict[str, dict]:
-    """Tables already committed by run ``run_id``: the run log is read once
-    (a few metadata rows, one per committed table)."""
-    spark.createDataFrame([], RUN_LOG_SCHEMA).write.mode("append").json(log)
+    """Tables already committed by run ``run_id``: a few metadata rows, one per table."""
     rows = spark.read.schema(RUN_LOG_SCHEMA).json(log).filter(F.col("run_id") == run_id).collect()
     return {r.table_name: r.asDict() for r in rows}
 
 
+def _unfinished_run(spark: SparkSession, log: str) -> str | None:
+    """The id of the newest run if it stopped before its last table."""
+    runs = spark.read.schema(RUN_LOG_SCHEMA).json(log).groupBy("run_id").agg(
+        F.max("committed_ms").alias("at"), F.count_distinct("table_name").alias("tables"))
+    newest = runs.orderBy(F.col("at").desc()).limit(1).collect()
+    return newest[0].run_id if newest and newest[0].tables < len(BUILD_ORDER) else None
+
+
 def read_built_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """The newest committed version of table ``name`` built by ``nightly_refresh``."""
     base = out_root.rstrip("/")
@@ -89,13 +95,15 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str, run_id: str
     Each table is written as a new version and committed by recording it in
     the run log ``out_root/_runs`` (read with ``read_built_table``); a table
     the run log already lists for ``run_id`` is not rebuilt. Returns one row per built table with
-    the rows written. ``stop_after`` ends the run after the named table
+    the rows written. Without ``run_id`` the newest run is resumed if it has
+    stopped early, else a new one begins. ``stop_after`` ends the run after the named table
     (used to exercise resuming).
     """
-    run_id = run_id or uuid.uuid4().hex
     t = Tables(spark, folder)
     base = out_root.rstrip("/")
     log = f"{base}/_runs"
+    spark.createDataFrame([], RUN_LOG_SCHEMA).write.mode("append").json(log)
+    run_id = run_id or _unfinished_run(spark, log) or uuid.uuid4().hex
     done = _committed_in_run(spark, log, run_id)
 
     def read(name: str) -> DataFrame:

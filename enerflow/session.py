@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -103,6 +104,17 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex[:12]])
 
 
+def table_root(spark: SparkSession, folder: str, name: str) -> str:
+    """Where job ``name`` keeps its tables for the raw tables of ``folder``.
+
+    The path is the same in every run, also of another application, as long as
+    the cluster's ``spark.checkpoint.dir`` is: a restarted job finds its progress.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return "/".join([shared.rstrip("/"), "tables", source, name])
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller wrote under a fresh ``scratch_path``."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

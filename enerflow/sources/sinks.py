@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 MANIFEST_SCHEMA = "version string, run_id string, row_count bigint, committed_ms bigint"
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> int:
     """Append ``df`` to the raw table at ``path``; returns the rows appended
     by this batch, counted while writing (no second pass)."""
     obs = Observation("appended")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).partitionBy(*partition_by).save(path)
     return int(obs.get["rows"])
 
 

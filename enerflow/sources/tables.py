@@ -25,7 +25,7 @@ def stream_pattern(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan table ``name`` with its declared schema; no inference."""
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.fieldNames())
 
 
 def read_seed(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -3,6 +3,8 @@ fact tables, and filters and projections pushed into the scans."""
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from enerflow import jobs
@@ -21,7 +23,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_plan_shape(spark, name):
-    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    text = plan_text(inspect.unwrap(getattr(jobs, name))(spark, data_dir("sf0.001")))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert banned not in text, f"{name} plan has {banned}"
     lines = text.splitlines()
@@ -34,7 +36,7 @@ def test_plan_shape(spark, name):
 
 
 def test_no_join_forms_crisis_instrument_pairs(spark):
-    text = plan_text(jobs.crisis_window_prices(spark, data_dir("sf0.001")))
+    text = plan_text(inspect.unwrap(jobs.crisis_window_prices)(spark, data_dir("sf0.001")))
     assert "NestedLoopJoin" not in text
 
 

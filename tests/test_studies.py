@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 from decimal import Decimal
 
 import pytest
@@ -108,7 +109,7 @@ def test_estimates_are_checked_for_every_country(spark):
 @pytest.mark.parametrize("name", ["country_profile", "energy_import_exposure", "monthly_scorecard_history", "crisis_window_prices",
                                   "crisis_buying_outcomes", "price_shock_exposure"])
 def test_stored_prices_are_not_scanned_again(spark, name):
-    plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    plan = inspect.unwrap(getattr(jobs, name))(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "api_fetched_at" not in plan, "a raw feed is still read beside its stored copy"
 
 
