@@ -374,13 +374,11 @@ def max_drawdown_running_peak(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- quality and audits -------------------------------------------------
 
+@replaces_table
 def validate_price_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw price rows breaking a rule, with the rule named, written to a
-    quarantine table (under the shared checkpoint folder) and read back."""
+    """Raw price rows breaking a rule, with the rule named: the quarantine table."""
     t = Tables(spark, folder)
-    path = scratch_path(spark, "quarantine", "price_quotes")
-    quality.validate_price_quotes(t.price_quotes, t.instruments).write.parquet(path)
-    return spark.read.parquet(path)
+    return quality.validate_price_quotes(t.price_quotes, t.instruments)
 
 
 def validate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
