@@ -2,6 +2,7 @@
 
     python -m enerflow nightly --raw <folder> --out <folder> [--run-id ID]
     python -m enerflow job <name> --raw <folder> --out <path>
+    python -m enerflow lists --csv <folder> --out <folder>
     python -m enerflow list
 
 ``--raw`` is the folder holding the raw tables and reference lists as
@@ -18,6 +19,7 @@ import sys
 from enerflow import jobs
 from enerflow.plans.refresh import nightly_refresh
 from enerflow.session import build_session
+from enerflow.sources.lists import load_lists
 from enerflow.sources.sinks import replace_table
 
 
@@ -37,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("name", choices=job_names())
     one.add_argument("--raw", required=True)
     one.add_argument("--out", required=True)
+    lists = sub.add_parser("lists", help="load the reference lists from CSV files")
+    lists.add_argument("--csv", required=True, help="folder with countries.csv, instruments.csv and so on")
+    lists.add_argument("--out", required=True)
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -46,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "nightly":
         nightly_refresh(spark, args.raw, args.out, args.run_id).show(truncate=False)
+    elif args.command == "lists":
+        for name, rows in load_lists(spark, args.csv, args.out).items():
+            print(f"{name}: {rows.count()} rows")
     else:
         entry = replace_table(inspect.unwrap(getattr(jobs, args.name))(spark, args.raw), args.out)
         print(f"{args.name}: {entry['row_count']} rows, version {entry['version']}")

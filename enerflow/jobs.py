@@ -448,6 +448,11 @@ def ingest_gdp_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "gdp_estimates")
 
 
+def nightly_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed responses appended to the raw tables in one run; one row per feed."""
+    return ingest.nightly_ingest(spark, folder, table_root(spark, folder, "nightly_ingest"))
+
+
 def ingest_status_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed request: status, rows yielded or failure message."""
     t = Tables(spark, folder)
@@ -475,6 +480,13 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.nightly_refresh(spark, folder, out)
 
 
+def verify_nightly_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the nightly build, then check the five tables that dashboards read."""
+    nightly_refresh(spark, folder)
+    out = table_root(spark, folder, "nightly_refresh")
+    return quality.verify_nightly_tables({name: refresh.read_built_table(spark, out, name) for name in quality.NIGHTLY_RULES})
+
+
 def country_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per country across balance, trade, scorecards and crises."""
     t = Tables(spark, folder, stored=("prices", "balance_max", "overview"))

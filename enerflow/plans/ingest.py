@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from pyspark.sql import types as T
 
 from enerflow import schemas
 from enerflow.sources import payloads as pl
-from enerflow.sources.sinks import append_table
+from enerflow.sources.sinks import RunLog, append_table, newest_version
+from enerflow.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 LOAD_ID = "load_id"
@@ -85,3 +87,30 @@ def loaded_rows(spark: SparkSession, load: LoadResult) -> DataFrame:
     schema = schemas.TABLES[load.table]
     stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType())]))
     return stored.parquet(load.path).filter(F.col(LOAD_ID) == load.load_id).select(*schema.fieldNames())
+
+
+def landed_table(spark: SparkSession, folder: str, root: str, name: str) -> DataFrame:
+    """Raw table ``name`` of ``folder`` with the rows that ``nightly_ingest`` has appended under ``root``."""
+    loads = [newest_version(spark, root, feed) for feed, table in FEED_TABLES.items() if table == name]
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name), *loads)
+
+
+def nightly_ingest(spark: SparkSession, folder: str, root: str, year: int = 2025) -> DataFrame:
+    """Append all landed responses to the raw tables and report what each feed has added.
+
+    The tables of ``folder`` stay as they are; each feed's rows are written once beside them, under
+    ``root``, and ``landed_table`` reads both. ``api_payloads`` keeps every response, so the rows of
+    a new run take the place of those of the run before. A stopped run goes on with the first feed
+    that it has not committed.
+    """
+    payloads, countries = read_table(spark, folder, "api_payloads"), read_table(spark, folder, "countries")
+    run = RunLog(spark, root, len(FEED_TABLES) + 1)
+    appended = {feed: run.write(feed, partial(feed_rows, payloads, countries, feed, year)) for feed in FEED_TABLES}
+    run.write("status", partial(pl.ingest_status, payloads, countries, year))
+    stored = {table: landed_table(spark, folder, root, table).count() for table in set(FEED_TABLES.values())}
+    feeds = spark.createDataFrame([(feed, table, appended[feed], stored[table]) for feed, table in FEED_TABLES.items()],
+                                  "feed string, table_name string, rows_appended bigint, table_rows bigint")
+    requests = run.read("status").groupBy("feed").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") != "OK").alias("failed_requests"))
+    counted = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("requests", "failed_requests")]
+    return feeds.join(requests, "feed", "left").select("feed", "table_name", *counted, "rows_appended", "table_rows")

@@ -198,6 +198,37 @@ def gdp_source_conflicts(indicator_values: DataFrame, countries: DataFrame) -> D
         F.coalesce(mislabelled, F.lit(False)).cast("int").alias("mislabelled"))
 
 
+# Per table of the nightly build: its key and what makes a row implausible.
+NIGHTLY_RULES = {
+    "energy_overview": (("country_id", "year", "energy_product"), "energy_cost_burden_pct > 100"),
+    "trade_analysis": (("country_id", "year", "energy_product"), "export_volume > production_volume + import_volume"),
+    "benchmark_price_trends": (("energy_product", "period"), "avg_monthly_price <= 0"),
+    "crisis_analysis": (("crisis_id", "ticker", "crisis_low_date"), "pre_crisis_date > start_date"),
+    "stock_performance": (("ticker",), "current_price_usd <= 0"),
+}
+
+
+def verify_table(table: DataFrame, name: str, key: tuple[str, ...], implausible: str) -> DataFrame:
+    """Rows of ``table`` that fail each check: unique and complete keys, known energy roles
+    (if it has them) and plausible figures. One row per check, also for an empty table."""
+    fails = {"not_null": reduce(Column.__or__, (F.col(k).isNull() for k in key)), "plausible": F.expr(implausible)}
+    if "energy_role" in table.columns:
+        fails["accepted_values"] = ~F.col("energy_role").isin("Producer", "Consumer")
+    keys = table.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), *(F.count_if(f).alias(c) for c, f in fails.items()))
+    total = keys.agg(F.sum("rows").alias("rows"), F.sum(F.when(F.col("rows") > 1, F.col("rows"))).alias("unique"),
+                     *(F.sum(c).alias(c) for c in fails))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    checks = F.array(*(F.struct(F.lit(c).alias("check_name"), count("rows").alias("rows_checked"), count(c).alias("failed_rows"))
+                       for c in ("unique", *fails)))
+    return total.select(F.inline(checks)).select(
+        F.lit(name).alias("table_name"), "*", (F.col("failed_rows") == 0).cast("int").alias("passed"))
+
+
+def verify_nightly_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """The checks of ``NIGHTLY_RULES`` over the tables of a nightly build."""
+    return reduce(DataFrame.unionByName, (verify_table(tables[name], name, *rules) for name, rules in NIGHTLY_RULES.items()))
+
+
 # ---- reference SQL (DuckDB) ------------------------------------------------
 
 def _num_sql(col: str) -> str:

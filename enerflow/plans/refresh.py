@@ -10,13 +10,10 @@ nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from enerflow.plans import clean, crisis, energy, market
-from enerflow.sources.sinks import replace_table
+from enerflow.sources.sinks import RunLog, newest_version
 from enerflow.sources.tables import Tables
 
 BUILD_ORDER = (
@@ -60,31 +57,9 @@ def _steps(spark: SparkSession, t: Tables, read, as_of: str, pad_days: int):
     }
 
 
-RUN_LOG_SCHEMA = "table_name string, version string, run_id string, row_count bigint, committed_ms bigint"
-
-
-def _committed_in_run(spark: SparkSession, log: str, run_id: str) -> dict[str, dict]:
-    """Tables already committed by run ``run_id``: a few metadata rows, one per table."""
-    rows = spark.read.schema(RUN_LOG_SCHEMA).json(log).filter(F.col("run_id") == run_id).collect()
-    return {r.table_name: r.asDict() for r in rows}
-
-
-def _unfinished_run(spark: SparkSession, log: str) -> str | None:
-    """The id of the newest run if it stopped before its last table."""
-    runs = spark.read.schema(RUN_LOG_SCHEMA).json(log).groupBy("run_id").agg(
-        F.max("committed_ms").alias("at"), F.count_distinct("table_name").alias("tables"))
-    newest = runs.orderBy(F.col("at").desc()).limit(1).collect()
-    return newest[0].run_id if newest and newest[0].tables < len(BUILD_ORDER) else None
-
-
 def read_built_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """The newest committed version of table ``name`` built by ``nightly_refresh``."""
-    base = out_root.rstrip("/")
-    log = spark.read.schema(RUN_LOG_SCHEMA).json(f"{base}/_runs").filter(F.col("table_name") == name)
-    newest = log.orderBy(F.col("committed_ms").desc(), F.col("version").desc()).limit(1).collect()
-    if not newest:
-        raise FileNotFoundError(f"no committed version of {name} under {out_root}")
-    return spark.read.parquet(f"{base}/{name}/version={newest[0].version}")
+    return spark.read.parquet(newest_version(spark, out_root, name))
 
 
 def nightly_refresh(spark: SparkSession, folder: str, out_root: str, run_id: str | None = None,
@@ -99,25 +74,11 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str, run_id: str
     stopped early, else a new one begins. ``stop_after`` ends the run after the named table
     (used to exercise resuming).
     """
-    t = Tables(spark, folder)
-    base = out_root.rstrip("/")
-    log = f"{base}/_runs"
-    spark.createDataFrame([], RUN_LOG_SCHEMA).write.mode("append").json(log)
-    run_id = run_id or _unfinished_run(spark, log) or uuid.uuid4().hex
-    done = _committed_in_run(spark, log, run_id)
-
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{base}/{name}/version={done[name]['version']}")
-
-    steps = _steps(spark, t, read, as_of, pad_days)
+    run = RunLog(spark, out_root, len(BUILD_ORDER), run_id)
+    steps = _steps(spark, Tables(spark, folder), run.read, as_of, pad_days)
     counts = []
     for name in BUILD_ORDER:
-        if name not in done:
-            entry = replace_table(steps[name](), f"{base}/{name}", run_id, commit=False)
-            entry["table_name"] = name
-            spark.createDataFrame([entry], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").json(log)
-            done[name] = entry
-        counts.append((name, int(done[name]["row_count"])))
+        counts.append((name, run.write(name, steps[name])))
         if stop_after == name:
             break
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "version string, run_id string, row_count bigint, committed_ms bigint"
+RUN_LOG_SCHEMA = f"table_name string, {MANIFEST_SCHEMA}"
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> int:
@@ -78,3 +80,47 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     if entry is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.format(fmt).load(f"{root.rstrip('/')}/version={entry['version']}")
+
+
+class RunLog:
+    """One run of several steps, each of which writes a table under ``root``.
+
+    A step counts once the log ``<root>/_runs`` lists its table. Without ``run_id`` the newest
+    run goes on if it has stopped before its last step, else a new one begins.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, steps: int, run_id: str | None = None) -> None:
+        self.spark, self.root = spark, root.rstrip("/")
+        self.log = f"{self.root}/_runs"
+        spark.createDataFrame([], RUN_LOG_SCHEMA).write.mode("append").json(self.log)
+        self.run_id = run_id or self._unfinished(steps) or uuid.uuid4().hex
+        rows = spark.read.schema(RUN_LOG_SCHEMA).json(self.log).filter(F.col("run_id") == self.run_id).collect()
+        self.done = {r.table_name: r.asDict() for r in rows}
+
+    def _unfinished(self, steps: int) -> str | None:
+        runs = self.spark.read.schema(RUN_LOG_SCHEMA).json(self.log).groupBy("run_id").agg(
+            F.max("committed_ms").alias("at"), F.count_distinct("table_name").alias("tables"))
+        newest = runs.orderBy(F.col("at").desc()).limit(1).collect()
+        return newest[0].run_id if newest and newest[0].tables < steps else None
+
+    def write(self, name: str, build: Callable[[], DataFrame]) -> int:
+        """Write table ``name`` unless this run already has; returns its number of rows."""
+        if name not in self.done:
+            entry = replace_table(build(), f"{self.root}/{name}", self.run_id, commit=False) | {"table_name": name}
+            self.spark.createDataFrame([entry], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log)
+            self.done[name] = entry
+        return int(self.done[name]["row_count"])
+
+    def read(self, name: str) -> DataFrame:
+        """The table that this run has written as ``name``."""
+        return self.spark.read.parquet(f"{self.root}/{name}/version={self.done[name]['version']}")
+
+
+def newest_version(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of the newest table ``name`` that a run has written under ``root``."""
+    base = root.rstrip("/")
+    log = spark.read.schema(RUN_LOG_SCHEMA).json(f"{base}/_runs").filter(F.col("table_name") == name)
+    newest = log.orderBy(F.col("committed_ms").desc(), F.col("version").desc()).limit(1).collect()
+    if not newest:
+        raise FileNotFoundError(f"no committed version of {name} under {root}")
+    return f"{base}/{name}/version={newest[0].version}"

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enerflow import schemas
 from enerflow.session import apply_required_conf, scratch_path
@@ -28,12 +30,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.fieldNames())
 
 
-def read_seed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a reference list kept as CSV: a header line, quoted fields may hold
-    commas, empty fields are NULL, and a malformed line fails the read."""
-    return (spark.read.schema(schema)
-            .option("header", True).option("quote", '"').option("escape", '"')
+def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a reference list kept as CSV, with the list's columns as header line.
+
+    Quoted fields may hold commas, doubled quotes and line breaks, and text keeps its spaces. Empty
+    fields are NULL. If lines end in CR LF, line breaks inside a text are read as LF. Another header or a
+    malformed line fails the read.
+    """
+    rows = (spark.read.schema(schema)
+            .option("header", True).option("enforceSchema", False).option("multiLine", True)
+            .option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").csv(path))
+    return rows.select(*(F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == T.StringType() else f.name
+                         for f in schema))
 
 
 @dataclass
