@@ -27,6 +27,10 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
           "option": ({"option"}, {"select"}), **{part: ({"thead", "tbody", "tfoot"}, {"table"}) for part in ("thead", "tbody", "tfoot")}}
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I).search
 SPACE = re.compile(r"[ \t\n\r\f]+")
+# Elements nested deeper than this become siblings, as in browsers; their text stays.
+DEEPEST = 200
+# A cell longer than this doesn't widen its column, or one long cell would pad all rows of a layout table.
+WIDEST_ALIGNED = 100
 
 
 @dataclass
@@ -69,7 +73,8 @@ class TreeBuilder(HTMLParser):
             self._close(*CLOSES[tag])
         element = Element(tag, dict(attrs))
         self.open[-1].parts.append(element)
-        if tag not in VOID:
+        # What is hidden is opened at any depth, so that its text stays hidden.
+        if tag not in VOID and (len(self.open) < DEEPEST or (self.open[-1].visible and not element.visible)):
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -78,6 +83,10 @@ class TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else set())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if ...]>`` are comments in HTML, whatever keyword they name."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         self.open[-1].parts.append(data)
 
@@ -116,7 +125,7 @@ def _table(element: Element) -> list[str]:
         elif current.visible:
             stack += [c for c in reversed(current.parts) if isinstance(c, Element) and c.tag in ("tr", "thead", "tbody", "tfoot")]
             captions += _lines(Element("div", {}, [c for c in current.parts if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot")]))
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
+    widths = [max((len(r[i]) for r in rows if i < len(r) and len(r[i]) <= WIDEST_ALIGNED), default=0) for i in range(max(map(len, rows), default=0))]
     return captions + [line for r in rows if (line := "  ".join(c.ljust(w) for c, w in zip(r, widths)).rstrip())]
 
 

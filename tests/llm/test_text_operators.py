@@ -167,6 +167,16 @@ def test_page_layout():
     assert html_text.render(None) == html_text.render("<script>x</script>") == ""
 
 
+@pytest.mark.parametrize("markup", ["<![odd[ a]>", "<pre>" + "<b>" * 3000, "<table><tr><td>" * 1500, "<ul><li>" * 1500, "<i>" * 3000 + "<p hidden>no</p>"])
+def test_broken_and_deep_markup_keeps_its_text(markup):
+    assert html_text.render(markup + "word").split()[-1] == "word" and "no" not in html_text.render(markup)
+
+
+def test_long_cells_do_not_pad_their_column():
+    long = "x" * 5000
+    assert html_text.render(f"<table><tr><td>{long}<td>b<tr><td>a<td>b</table>") == f"{long}  b\na  b"
+
+
 def test_pipeline_stages_keep_columns_and_stand_empty_tables(spark, docs):
     for rows in (docs, docs.limit(0)):
         at = rows
