@@ -16,6 +16,9 @@ from enerflow.llm.frames import free_names, read_table, saved
 from enerflow.llm.jobs import WORD_VOCABULARY
 from enerflow.session import build_session
 
+# Texts are near copies if their sets of runs of so many words are similar to so many percent.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
+
 
 def _decide(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, list[str]]:
     """``docs`` joined with ``decisions`` by id and text hash, and the names of three added columns:
@@ -42,7 +45,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group linked by similar word runs; documents without words all stay."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
-    linked = saved(set_join.link_similar(keyed, keep=("content",)), "near_copies").filter("n_shingles > 0")
+    linked = saved(set_join.link_similar(keyed, keep=("content",), words=NEAR_WORDS, percent=NEAR_PERCENT), "near_copies").filter("n_shingles > 0")
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
     best = linked.groupBy("component_id").agg(F.min(first).alias("best"), F.count("*").alias("rows")).filter("rows > 1")
     best = best.withColumnRenamed("component_id", "component")

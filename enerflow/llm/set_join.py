@@ -88,7 +88,7 @@ def part_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         top = math.ceil(CLASS ** (at + 1))
         if at < level and percent * size > 100 * top:
             break
-        differing = top * (100 - percent) // percent
+        differing = 2 * top * (100 - percent) // (100 + percent)
         parts = differing + differing // 16 + 3
         part = ((elements >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))

@@ -79,6 +79,13 @@ def test_similar_documents_are_linked_as_by_all_pairs(docs):
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in set_join.link_similar(docs).collect()) == expected
 
 
+def test_near_copies_share_four_fifths_of_their_word_runs(spark):
+    text = lambda new: " ".join([f"word{i}" for i in range(100 - new)] + [f"new{i}" for i in range(new)])
+    # Of the runs of five words, 88 of 104 are shared with the first text, then 80 of 112.
+    rows = documents(spark, [(1, text(0), "en", "a"), (2, text(8), "en", "a"), (3, text(16).replace("new", "other"), "en", "a")])
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, rows, "").collect()} == {1, 3}
+
+
 def test_parts_of_many_near_copies(spark):
     draw = np.random.default_rng(2)
     base = np.unique(draw.integers(0, 2**64, 150, dtype=np.uint64))
