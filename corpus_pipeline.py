@@ -47,9 +47,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
     linked = saved(set_join.link_similar(keyed, keep=("content",), words=NEAR_WORDS, percent=NEAR_PERCENT), "near_copies").filter("n_shingles > 0")
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
-    best = linked.groupBy("component_id").agg(F.min(first).alias("best"), F.count("*").alias("rows")).filter("rows > 1")
-    best = best.withColumnRenamed("component_id", "component")
-    judged = linked.join(best, F.col("component_id").eqNullSafe(F.col("component"))).select(
+    best = linked.groupBy("component_key").agg(F.min(first).alias("best"), F.count("*").alias("rows")).filter("rows > 1")
+    judged = linked.join(best, "component_key").select(
         "doc_id", "content", (first == F.col("best")).alias("value")).distinct()
     found, (value, copy, _) = _decide(docs, judged)
     return found.filter(F.col(value).isNull() | (F.col(value) & (F.col(copy) == 1))).select(docs.columns)

@@ -75,7 +75,7 @@ def rank_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and component of near copies for every document."""
-    return set_join.link_similar(read_table(spark, folder, "documents"))
+    return set_join.link_similar(read_table(spark, folder, "documents")).drop("component_key")
 
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -179,16 +179,17 @@ def _link_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
 
 def link_similar(docs: DataFrame, text: str = "text", id_col: str = "doc_id", keep: tuple[str, ...] = (),
                  words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``id_col``, ``keep``, ``n_shingles`` and ``component_id`` of every document.
+    """``id_col``, ``keep``, ``n_shingles``, ``component_id`` and ``component_key`` of every document.
 
     Documents are linked if the Jaccard similarity of their sets of ``words``-word runs is
-    ``percent`` or more; ``component_id`` is the least id reachable over links. Texts without words, also null
-    ones, are linked with nothing. Equal sets are one node, so copies add no pairs. Rows with the same id
+    ``percent`` or more; ``component_id`` is the least id reachable over links. Ids may be null or
+    clash, so only ``component_key`` tells components apart. Texts without words, also null ones, are linked with
+    nothing and have no key. Equal sets are one node, so copies add no pairs. Rows with the same id
     are separate documents; repeated rows get equal results. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     kept = docs.select(id_col, *keep)
-    body, key, parts, size = free_names(kept, "body", "set_key", "parts", "n_shingles")
+    body, key, parts, size, top = free_names(kept, "body", "set_key", "parts", "n_shingles", "top")
     source = docs.select(id_col, *keep, F.col(text).alias(body))
     schema = StructType([*kept.schema]).add(size, "long").add(key, "long").add(parts, ArrayType(LongType()))
 
@@ -240,10 +241,11 @@ def link_similar(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ke
     least = some.groupBy(F.col(key).alias("node")).agg(F.min(id_col).alias("id"))
     linked = least.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "id")
     ids = linked.join(linked.groupBy("root").agg(F.min("id").alias("component_id")), "root").select(
-        F.col("node").alias(body), F.col("component_id").alias(parts))
+        F.col("node").alias(body), F.col("component_id").alias(parts), F.col("root").alias(top))
     found = sets.drop(parts).join(ids, (F.col(key) == F.col(body)) & (F.col(size) > 0), "left")
     return found.select(id_col, *keep, F.col(size).alias("n_shingles"),
-                        F.when(F.col(size) > 0, F.col(parts)).otherwise(F.col(id_col)).alias("component_id"))
+                        F.when(F.col(size) > 0, F.col(parts)).otherwise(F.col(id_col)).alias("component_id"),
+                        F.col(top).alias("component_key"))
 
 
 def _blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -86,6 +86,13 @@ def test_near_copies_share_four_fifths_of_their_word_runs(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, rows, "").collect()} == {1, 3}
 
 
+def test_different_texts_with_null_or_equal_ids_all_stay(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b") + " "), (7, text("c")), (7, text("d"))]
+    found = corpus_pipeline.drop_near_copies(spark, documents(spark, [(*r, "en", "s") for r in rows]), "").collect()
+    assert sorted(r.text.split()[0] for r in found) == ["a0", "b0", "c0", "d0"]
+
+
 def test_parts_of_many_near_copies(spark):
     draw = np.random.default_rng(2)
     base = np.unique(draw.integers(0, 2**64, 150, dtype=np.uint64))
