@@ -139,6 +139,14 @@ def test_lines_of_many_documents_deplete_them(spark):
     assert {r.doc_id for r in found if r.kept} == {9}
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_a_host(spark):
+    line = " ".join(f"word{i}" for i in range(60))
+    own = lambda i: " ".join(f"own{i}x{k}" for k in range(60))
+    rows = [(i, f"{line}\nown{i}" if i % 2 else own(i), "en", f"host{n}") for n in (40, 400) for i in range(n)]
+    found = quality_rules.apply_rules(documents(spark, rows)).collect()
+    assert len(found) == 440 and all(r.kept == (r.doc_id % 2 == 0) for r in found)
+
+
 def test_personal_data_by_rule(spark):
     text = "a.b@x.example.com 10.0.0.256 10.0.0.1 +1 (017) 555-7713 é4111 1111 1111 1111 4111111111111112"
     found = personal_data.find_personal_data(documents(spark, [(1, text, None, None), (2, None, None, None)])).orderBy("doc_id").collect()
