@@ -147,6 +147,14 @@ def test_boilerplate_does_not_depend_on_the_size_of_a_host(spark):
     assert len(found) == 440 and all(r.kept == (r.doc_id % 2 == 0) for r in found)
 
 
+def test_every_occurrence_of_a_common_line_is_removed(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    text = lambda i: "\n".join([words("menu", 10)] * 4 + [words("footer", 35), words(f"own{i}x", 25)])
+    rows = [(i, text(i % 12), "en", "host" if i < 13 else None) for i in range(26)]
+    found = quality_rules.apply_rules(documents(spark, rows)).collect()
+    assert len(found) == 26 and {(r.n_words, r.removed_words, r.base_failed, r.kept) for r in found} == {(100, 75, False, False)}
+
+
 def test_personal_data_by_rule(spark):
     text = "a.b@x.example.com 10.0.0.256 10.0.0.1 +1 (017) 555-7713 é4111 1111 1111 1111 4111111111111112"
     found = personal_data.find_personal_data(documents(spark, [(1, text, None, None), (2, None, None, None)])).orderBy("doc_id").collect()
