@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("audio canvas datalist head iframe noembed noframes object script style svg template title video".split())
+# All that may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 # Blocks with an empty line around them, and blocks that only begin a new line.
 SPACED = frozenset("blockquote dl fieldset figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
 BLOCKS = SPACED | frozenset("address article aside body caption center dd details dialog div dt figcaption footer form header html legend li "
@@ -69,6 +71,8 @@ class TreeBuilder(HTMLParser):
         if tag in BLOCKS:
             self._close({"p"}, {"td", "th", "table", "button"})
             self._close({"head"}, set())
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in CLOSES:
             self._close(*CLOSES[tag])
         element = Element(tag, dict(attrs))
@@ -79,6 +83,9 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas can end in their own tag; elsewhere the slash means nothing.
+        if tag in ("svg", "math") and self.open[-1].tag == tag and not self.open[-1].parts:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else set())
@@ -88,6 +95,8 @@ class TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self.open.pop()
         self.open[-1].parts.append(data)
 
 

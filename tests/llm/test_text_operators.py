@@ -197,6 +197,12 @@ def test_page_layout():
     assert html_text.render(None) == html_text.render("<script>x</script>") == ""
 
 
+@pytest.mark.parametrize("markup", ["<head><title>no</title>\nHello <a>world</a><br>", "<head><meta><a>Hello</a> world<script>no</script>",
+                                    "<p>Hello <svg class='no'/>world</p>", "<svg><svg/>no</svg>Hello <math/>world"])
+def test_text_after_an_open_head_or_an_empty_drawing_stays(markup):
+    assert html_text.render(markup) == "Hello world"
+
+
 @pytest.mark.parametrize("markup", ["<![odd[ a]>", "<pre>" + "<b>" * 3000, "<table><tr><td>" * 1500, "<ul><li>" * 1500, "<i>" * 3000 + "<p hidden>no</p>"])
 def test_broken_and_deep_markup_keeps_its_text(markup):
     assert html_text.render(markup + "word").split()[-1] == "word" and "no" not in html_text.render(markup)
