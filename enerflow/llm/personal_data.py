@@ -5,7 +5,8 @@ their separators, tokens that start with a digit, and loosely written e-mail
 addresses. Boosted trees score each proposal by its format and by what stands
 around it. They learn from the corpus itself: proposals that a strict rule
 confirms are positive, all others negative, while the features leave out what
-the rules insist on. A threshold set for precision selects the spans to add.
+the rules insist on. Ordinary addresses stand in for loosely written ones, which no rule
+can confirm. Thresholds set for precision, one for addresses and one for numbers, select the spans to add.
 """
 
 from __future__ import annotations
@@ -31,9 +32,13 @@ KINDS = ("email", "ip", "card", "phone")
 NUMBER = r"[0-9](?:[\x20().\/-]{0,2}[0-9])++"
 TOKEN = r"[0-9][0-9A-Za-z.:\/-]*+"
 ADDRESS = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++"
+# How loosely written addresses put the signs of ordinary ones.
+SIGNS = {"@": r"\x20?[(\[]at[)\]]\x20?", ".": r"\x20?[(\[]dot[)\]]\x20?"}
 CONTEXT = 24
 CUES = r"(?i)(?:phone|tel|call|fax|mobile|card|visa|iban|account|ssn|passport|mail|contact|address)[^a-z]*$"
 
+# The feature that tells addresses from numbers.
+IS_ADDRESS = 7
 ROUNDS, DEPTH, RATE = 24, 3, 0.3
 # Distinct feature patterns to learn from, the most frequent first.
 MOST_PATTERNS = 4000
@@ -78,13 +83,13 @@ def _valid(kind: str) -> Callable[[Column], Column]:
 
 def _features(text: Column, span: Column) -> Column:
     """Small whole numbers that describe a span's format and surroundings."""
-    match = span["match"]
+    match = reduce(lambda found, sign: F.regexp_replace(found, SIGNS[sign], sign), SIGNS, span["match"])
     size, digits = F.length(match), _digits(match)
     before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
     after = F.substring(text, span["end"] + 1, F.lit(1))
     count = lambda what: F.least(size - F.length(without(match, what)), F.lit(4))
     values = [F.least(digits, F.lit(20)), F.least(size - digits, F.lit(8)), count("."), count("-"), count(" "), count("()"),
-              match.rlike("[A-Za-z]").cast("int"), match.rlike(r"(?i)[(\[]at[)\]]").cast("int"), before.rlike(CUES).cast("int"),
+              match.rlike("[A-Za-z]").cast("int"), match.contains("@").cast("int"), before.rlike(CUES).cast("int"),
               before.rlike(r"[A-Za-z0-9.@_=\"-]$").cast("int"), after.rlike(r"[A-Za-z0-9@_\"-]").cast("int"),
               F.coalesce(F.length(F.regexp_extract(match, "[0-9]+$", 0)), F.lit(0))]
     return F.array(*(v.cast("int") for v in values))
@@ -104,8 +109,9 @@ def propose(docs: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
              "address": find_spans(body, ADDRESS, body.rlike(r"(?i)[(\[]at[)\]]"))}
     df = df.withColumn(names[2], F.struct(*(each.alias(kind) for kind, each in found.items())))
     rules = [F.filter(spans[kind], _valid(kind)).alias(kind) for kind in KINDS]
-    wide = F.array_distinct(F.concat(spans["number"], spans["token"], spans["address"]))
-    described = F.transform(wide, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(body, s).alias("x")))
+    wide = F.array_distinct(F.concat(spans["number"], spans["token"], spans["address"], spans["email"]))
+    described = F.transform(wide, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), _features(body, s).alias("x"), s["match"].rlike(SIGNS["@"]).alias("loose")))
     return df.select(*keep, *rules, described.alias("proposed"))
 
 
@@ -140,10 +146,10 @@ def _value(tree: float | tuple, x: list[int]) -> float:
     return tree
 
 
-def learn(patterns: list[tuple[list[int], int, int]], precision: float = PRECISION) -> tuple[float, list, float]:
-    """Bias, trees and threshold from (features, positives, negatives) patterns by gradient boosting
-    on the logistic loss. The threshold is the lowest one at which ``precision`` of the selected
-    rows are positive, on the third of the patterns that is held out of the fit."""
+def learn(patterns: list[tuple[list[int], int, int]], precision: float = PRECISION) -> tuple[float, list, list[float]]:
+    """Bias, trees and the thresholds of numbers and addresses from (features, positives, negatives) patterns by gradient boosting
+    on the logistic loss. A threshold is the lowest one at which ``precision`` of the selected
+    rows of its class are positive, on the third of the patterns that is held out of the fit."""
     fit = [p for i, p in enumerate(patterns) if i % 3] or patterns
     held = [p for i, p in enumerate(patterns) if i % 3 == 0] or patterns
     positive, negative = (sum(p[i] for p in fit) + 1.0 for i in (1, 2))
@@ -155,16 +161,16 @@ def learn(patterns: list[tuple[list[int], int, int]], precision: float = PRECISI
             rows.append((x, yes - p * (yes + no), p * (1 - p) * (yes + no)))
         trees.append(_grow(rows, DEPTH))
         scores = [s + RATE * _value(trees[-1], x) for s, (x, _, _) in zip(scores, fit)]
-    ranked = sorted(((bias + RATE * sum(_value(t, x) for t in trees), yes, no) for x, yes, no in held), reverse=True)
-    threshold, yes, no = math.inf, 0, 0
-    for score, a, b in ranked:
-        yes, no = yes + a, no + b
+    ranked = sorted(((bias + RATE * sum(_value(t, x) for t in trees), yes, no, x[IS_ADDRESS]) for x, yes, no in held), reverse=True)
+    thresholds, sums = [math.inf, math.inf], [[0, 0], [0, 0]]
+    for score, a, b, kind in ranked:
+        yes, no = sums[kind] = [sums[kind][0] + a, sums[kind][1] + b]
         if score > 0 and yes >= precision * (yes + no):
-            threshold = score
-    return bias, trees, threshold
+            thresholds[kind] = score
+    return bias, trees, thresholds
 
 
-def _score(model: tuple[float, list, float], x: Column) -> Column:
+def _score(model: tuple[float, list, list[float]], x: Column) -> Column:
     """The model as a Spark expression over a feature array."""
     def branch(tree: float | tuple) -> Column:
         if not isinstance(tree, tuple):
@@ -184,7 +190,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: tuple[str, ...
     """
     found = saved(propose(docs, text, keep), "personal_data")
     rules = F.concat(*KINDS)
-    confirmed = F.transform("proposed", lambda s: F.struct(s["x"].alias("x"), F.exists(
+    confirmed = F.transform(F.filter("proposed", lambda s: ~s["loose"]), lambda s: F.struct(s["x"].alias("x"), F.exists(
         rules, lambda r: (r["end"] == s["end"]) & (s["start"] - r["start"]).between(0, 1)).alias("yes")))
     patterns = (found.filter(F.size("proposed") > 0).select(F.explode(confirmed).alias("p")).groupBy("p.x")
                 .agg(F.count_if("p.yes").alias("yes"), F.count_if(~F.col("p.yes")).alias("no"))
@@ -194,8 +200,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: tuple[str, ...
         return found.select(*keep, *KINDS, none.alias("added"))
     model = learn([(list(p["x"]), p["yes"], p["no"]) for p in patterns])
     fresh = F.filter("proposed", lambda s: ~_overlaps(s, rules))
-    scored = F.transform(fresh, lambda s: F.struct((-_score(model, s["x"])).alias("rank"), s["start"].alias("start"), s["end"].alias("end")))
-    good = F.array_sort(F.filter(scored, lambda s: s["rank"] <= -model[2]))
+    least = lambda x: F.when(F.get(x, F.lit(IS_ADDRESS)) == 1, F.lit(model[2][1])).otherwise(F.lit(model[2][0]))
+    scored = F.transform(fresh, lambda s: F.struct(
+        (-_score(model, s["x"])).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), least(s["x"]).alias("least")))
+    good = F.array_sort(F.filter(scored, lambda s: -s["rank"] >= s["least"]))
     chosen = F.aggregate(good, none, lambda taken, s: F.when(_overlaps(s, taken), taken).otherwise(
         F.array_append(taken, F.struct(s["start"].alias("start"), s["end"].alias("end")))))
     return found.select(*keep, *KINDS, F.when(F.size("proposed") > 0, chosen).otherwise(none).alias("added"))

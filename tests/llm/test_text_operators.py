@@ -163,6 +163,15 @@ def test_personal_data_by_rule(spark):
     assert not any(found[1][k] for k in personal_data.KINDS)
 
 
+def test_loosely_written_addresses_are_added(spark):
+    # Invented addresses and numbers.
+    rows = [(i, f"Mail {'ab' * (i % 5 + 1)}{i if i % 2 else ''}@{'mail.' * (i % 3)}example.com, order {i * 7919} of 2024-01-{i % 28 + 1:02}", "en", "s")
+            for i in range(90)]
+    text = "Write to jane (at) example (dot) com or call 12 34"
+    found = personal_data.find_personal_data(documents(spark, [*rows, (100, text, "en", "s")])).filter("size(added) > 0").collect()
+    assert [(r.doc_id, [text[s.start:s.end] for s in r.added]) for r in found] == [(100, ["jane (at) example (dot) com"])]
+
+
 def test_secrets_by_rule_and_network(spark):
     # Invented credentials.
     text = "é Token = 'abc123def' AKIA" + "Q" * 16 + " " + hashlib.md5(b"x").hexdigest() + " secret: ab"
