@@ -187,6 +187,23 @@ def test_secrets_by_rule_and_network(spark):
     assert ((net.score(seen) >= net.threshold) == labels).mean() > 0.9
 
 
+def test_rare_secrets_are_learned_from(spark):
+    # Invented secrets among many ids, and one long block of data.
+    draw = random.Random(6)
+    rows = [(i, f"id {draw.randrange(10**15, 10**16)}", None, None) for i in range(2000)]
+    rows += [(i, f"key {draw.randbytes(16).hex()}", None, None) for i in range(5)] + [(0, "Z9" * 50_000, None, None)]
+    found = secret_scan._collect(documents(spark, rows), "text", ("doc_id",))
+    labels = [r.secret for r in secret_scan.training_views(found, 40)]
+    assert labels.count(True) == 5 and 0 < labels.count(False) <= 40
+
+
+def test_threshold_finds_the_required_share_of_hardly_told_secrets():
+    draw = np.random.default_rng(8)
+    seen, labels = draw.integers(0, 10, (2000, 112)), (np.arange(2000) % 10 == 0).astype(float)
+    net = secret_scan.train(seen, labels)
+    assert (net.score(seen[labels == 1]) >= net.threshold).mean() > 0.8
+
+
 def test_language_and_quality_on_held_out_texts(spark):
     draw = random.Random(5)
     text = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(60))
