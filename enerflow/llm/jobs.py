@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enerflow.llm import (bpe, exact_dedup, html_text, language, mixing, personal_data, quality_ranking, quality_rules,
-                          secret_scan, set_join)
+                          secret_scan, set_join, spelling, vector_codes, vector_search)
 from enerflow.llm.frames import join_spans, read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+# Every so many embeddings one is looked up among all others.
+QUERY_EVERY = 50
+# One in so many words of a document loses a letter before spelling variants are sought.
+MISPRINT = 97
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +94,20 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every web page."""
     return html_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding, its squared error, that of all embeddings of its label and the codebooks' hash."""
+    found = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "code", "error", "label_error", "codebooks_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the largest inner products for every fiftieth one."""
+    found = vector_search.top_products(read_table(spark, folder, "embeddings"), F.col("id") % QUERY_EVERY == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word with its number of near words, the form it is a variant of and that form's root."""
+    return spelling.group_variants(read_table(spark, folder, "documents"), misprint=MISPRINT)
