@@ -16,8 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -26,8 +28,8 @@ from enerflow.llm.frames import free_names, saved, small_batches
 
 WORDS = 3
 PERCENT = 90
-# Sets to compare are passed on as slot numbers: their count bounds what is broadcast.
-SLOTS = 1 << 20
+# Sets to compare are passed on as a bitmap with so many bits for each, and this many at most.
+SLOTS_EACH, MOST_SLOTS = 16, 1 << 30
 # Sets whose sizes are within this factor are cut into the same number of parts.
 CLASS = 1.5
 # Elements in one block of a group. Larger groups are compared block by block.
@@ -66,39 +68,69 @@ def shingles(text: str | None, hashes: WordHashes, words: int = WORDS) -> np.nda
     return np.unique(mixed ^ (mixed >> np.uint64(29)))
 
 
+class Bitmap:
+    """Tells executors which 64-bit keys a table may hold. Keys that share a bit cost time, not correctness.
+
+    The number of bits grows with the table up to ``MOST_SLOTS``, which bounds what is broadcast.
+    """
+
+    def __init__(self, slots: int, bits: Broadcast) -> None:
+        self.slots, self.bits = slots, bits
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Bitmap:
+        """The bitmap of the column ``key``; pages of it are made on the executors."""
+        slots, wanted = 1 << 15, min(SLOTS_EACH * keys.count(), MOST_SLOTS)
+        while slots < wanted:
+            slots *= 2
+        place = F.pmod("key", F.lit(slots)) + 1
+        pages = keys.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        bits = np.zeros((slots >> 15, 1 << 12), np.uint8)
+        for row in pages.collect():
+            bits[row.page - 1] = np.frombuffer(row.bits, np.uint8)
+        return cls(slots, keys.sparkSession.sparkContext.broadcast(bits.ravel()))
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key's bit is set."""
+        place = keys % self.slots
+        return (self.bits.value[place >> 3] >> (place & 7) & 1).astype(bool)
+
+
 def set_key(elements: np.ndarray) -> int:
     """A 64-bit number that stands for the whole set."""
     return int(np.uint64(xxhash.xxh3_64_intdigest(elements.tobytes())).view(np.int64))
 
 
-def part_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys of the set's parts, such that two similar sets have at least one in common.
+def part_keys(elements: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int]:
+    """Keys of the set's parts, and how many of them it has in common with any similar set at least.
 
-    Sets with ``d`` or fewer differing elements agree in all but ``d`` parts. A few parts more than
-    ``d`` + 1 are cut, as agreeing in an empty part says nothing; a set with so many empty parts
-    that these might be all it agrees in has keys for them as well. A set near the lower end of
-    its size class also has the keys of the class below.
+    If the smaller of two similar sets has ``s`` elements, ``s * (100 - percent) / percent`` at most are in
+    one set only. So many parts can differ; a few more are cut. A part that is empty in both sets says
+    little and has no key, unless the set has so many of these that they might be all it agrees in. A set
+    also has the keys of every lower size class that a similar, smaller set may be in.
     """
     size = len(elements)
     if not size:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), 0
     level = int(math.log(size) / math.log(CLASS) + 1e-9)
-    found = []
-    for at in (level, level - 1):
+    found, least = [], size
+    for at in range(level, -1, -1):
         top = math.ceil(CLASS ** (at + 1))
         if at < level and percent * size > 100 * top:
             break
-        differing = 2 * top * (100 - percent) // (100 + percent)
-        parts = differing + differing // 16 + 3
+        differing = top * (100 - percent) // percent
+        parts = differing + differing // 7 + 3
         part = ((elements >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         full = part[starts]
         sums = np.add.reduceat(_mix(elements), starts)
-        if parts - len(full) >= parts - differing:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), full)
-            full, sums = np.concatenate([full, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
+        agree, empty = parts - differing, parts - len(full)
+        if empty >= agree:
+            gaps = np.setdiff1d(np.arange(parts, dtype=np.uint64), full)
+            full, sums = np.concatenate([full, gaps]), np.concatenate([sums, np.zeros(len(gaps), np.uint64)])
+        least = min(least, agree if empty >= agree else agree - empty)
         found.append(_mix(sums ^ _mix(full + np.uint64((at + 2) << 32))))
-    return np.concatenate(found).view(np.int64)
+    return np.concatenate(found).view(np.int64), least
 
 
 def similar_parts(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -187,39 +219,56 @@ def link_similar(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ke
     nothing and have no key. Equal sets are one node, so copies add no pairs. Rows with the same id
     are separate documents; repeated rows get equal results. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
     kept = docs.select(id_col, *keep)
-    body, key, parts, size, top = free_names(kept, "body", "set_key", "parts", "n_shingles", "top")
+    body, key, parts, size, top, least = free_names(kept, "body", "set_key", "parts", "n_shingles", "top", "least")
     source = docs.select(id_col, *keep, F.col(text).alias(body))
-    schema = StructType([*kept.schema]).add(size, "long").add(key, "long").add(parts, ArrayType(LongType()))
+    schema = StructType([*kept.schema]).add(size, "long").add(key, "long").add(least, "integer").add(parts, ArrayType(LongType()))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in small_batches(batches):
-            sizes, keys, lists = [], [], [np.empty(0, np.int64)]
+            sizes, keys, common, lists = [], [], [], [np.empty(0, np.int64)]
             for value in batch.column(batch.num_columns - 1).to_pylist():
                 elements = shingles(value, hashes, words)
                 sizes.append(len(elements))
                 keys.append(set_key(elements))
-                lists.append(part_keys(elements, percent))
+                own, shared = part_keys(elements, percent)
+                lists.append(own)
+                common.append(shared)
             ends = pa.array(np.cumsum([*map(len, lists)], dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(common, pa.int32()),
                  pa.ListArray.from_arrays(ends, pa.array(np.concatenate(lists)))], schema.names)
 
     sets = saved(source.mapInArrow(describe, schema), "shingle_sets")
     some = sets.filter(F.col(size) > 0)
     entries = some.select(F.explode(parts).alias("part"), F.col(key).alias("set"))
     lists = entries.groupBy("part").agg(F.min("set").alias("leader"), F.max("set").alias("other")).filter("leader < other")
-    members = saved(entries.join(lists, "part").select("leader", "set").distinct(), "shingle_groups")
-    placed = members.join(_blocks(members, some.select(F.col(key).alias("set"), F.col(size).alias("n"))), "leader")
+    lists = saved(lists.select("part", "leader"), "shared_parts")
+    several = Bitmap.of(lists.select(F.col("part").alias("key")))
+
+    def shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False))
+            values = batch.column(2).flatten().to_numpy(zero_copy_only=False)
+            hits = several.has(values)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values[hits]), *(batch.column(i).take(pa.array(owner[hits])) for i in (0, 1))], ["part", "set", "least"])
+
+    entries = some.select(key, least, parts).mapInArrow(shared_parts, "part long, set long, least int")
+    met = saved(entries.join(lists, "part").groupBy("leader", "set").agg(F.count("*").alias("n"), F.max("least").alias("least")), "shingle_groups")
+    # A set that has fewer parts in common with others than with a similar one is linked with none.
+    near = met.groupBy("set").agg(F.sum("n").alias("n"), F.max("least").alias("least")).filter("n >= least").select("set")
+    members = saved(met.select("leader", "set").join(near, "set"), "shingle_groups")
+    sizes = some.select(F.col(key).alias("set"), F.col(size).alias("n")).dropDuplicates(["set"])
+    totals = members.join(sizes, "set").groupBy("leader").agg(F.sum("n").alias("n"))
+    # A list that is short by its nature: one row for each BLOCK elements at most.
+    large = F.broadcast(totals.filter(F.col("n") > BLOCK).select("leader", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    placed = members.join(large, "leader", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     own, other = F.pmod(F.xxhash64("set"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = placed.select("leader", "set", own.alias("own"), other.alias("other")).select(
         "leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set")
-
-    wanted = np.zeros(SLOTS, bool)
-    wanted[[row[0] for row in members.select(F.pmod("set", F.lit(SLOTS))).distinct().collect()]] = True
-    needed = spark.sparkContext.broadcast(wanted)
+    needed = Bitmap.of(members.select(F.col("set").alias("key")).distinct())
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -228,7 +277,7 @@ def link_similar(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ke
             for value in batch.column(0).to_pylist():
                 elements = shingles(value, hashes, words)
                 name = set_key(elements)
-                if len(elements) and name not in found and needed.value[name % SLOTS]:
+                if len(elements) and name not in found and needed.has(np.array([name]))[0]:
                     found[name] = elements.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["set", "elements"])
 
@@ -246,9 +295,3 @@ def link_similar(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ke
     return found.select(id_col, *keep, F.col(size).alias("n_shingles"),
                         F.when(F.col(size) > 0, F.col(parts)).otherwise(F.col(id_col)).alias("component_id"),
                         F.col(top).alias("component_key"))
-
-
-def _blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Into how many ``blocks`` the sets of each ``leader`` are dealt, so that two blocks fit into a task."""
-    each = sizes.dropDuplicates(["set"])
-    return members.join(each, "set").groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))

@@ -103,12 +103,36 @@ def test_parts_of_many_near_copies(spark):
         for b in range(a):
             both = len(np.intersect1d(sets[a], sets[b]))
             if 100 * both >= 90 * (len(sets[a]) + len(sets[b]) - both):
-                assert set(set_join.part_keys(sets[a])) & set(set_join.part_keys(sets[b]))
+                assert set(set_join.part_keys(sets[a])[0]) & set(set_join.part_keys(sets[b])[0])
                 part = [part[b] if p == part[a] else p for p in part]
     found = set_join.similar_parts(sets).tolist()
     assert len(set(zip(found, part))) == len(set(part)) == len(set(found))
 
 
+@pytest.mark.parametrize("percent", [50, 55, 67, 80, 95])
+def test_links_at_any_similarity_equal_those_of_all_pairs(spark, percent):
+    draw = random.Random(percent)
+    base = [draw.randrange(10**6) for _ in range(60)]
+    sets = [{1}, {1, 2}, {3, 4, 5}, {3, 4, 5, 6}]
+    for _ in range(70):
+        kept = [x for x in base if draw.random() < draw.choice((0.6, 0.8, 0.95))]
+        sets.append({*kept, *(draw.randrange(10**6) for _ in range(draw.randrange(0, 25)))})
+    part = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                part = [part[b] if p == part[a] else p for p in part]
+    rows = documents(spark, [(i, " ".join(map(str, s)), None, None) for i, s in enumerate(sets)])
+    found = {r.doc_id: r.component_id for r in set_join.link_similar(rows, words=1, percent=percent).collect()}
+    assert found == {i: part.index(p) for i, p in enumerate(part)}
+
+
+@pytest.mark.parametrize("texts", [[], ["plain words", None, ""]])
+def test_nothing_to_learn_secrets_from(spark, texts):
+    rows = spark.createDataFrame([(i, t, None, None, "own") for i, t in enumerate(texts)], COLUMNS)
+    assert [(r.assign, r.added) for r in secret_scan.find_secrets(rows).collect()] == [([], [])] * len(texts)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 51), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in components.connected_components(edges).collect()}
