@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enerflow.plans import clean, crisis, energy, ingest, market, merge, profile, quality, refresh, studies
+from enerflow.plans import clean, codes, crisis, currencies, energy, history, ingest, market, merge, patterns, profile, quality, refresh, studies
 from enerflow.plans.crisis import DEFAULT_AS_OF, PAD_DAYS
 from enerflow.session import scratch_path, table_root
 from enerflow.sources import payloads
@@ -188,8 +188,31 @@ def energy_release_history(spark: SparkSession, folder: str) -> DataFrame:
     return studies.energy_release_history(Tables(spark, folder).energy_series)
 
 
+def _overview_by_id(t: Tables) -> DataFrame:
+    balance = energy.yearly_balance(_observations(t), t.countries, t.energy_products, with_product_id=True)
+    macro = clean.clean_macro_indicators(t.indicator_values, t.countries)
+    return energy.energy_overview(balance, macro, _benchmark_closes(t), t.energy_products, with_product_id=True)
+
+
+def oil_security(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each country could do without oil imports: one balance for crude oil and petroleum."""
+    return energy.oil_security(_overview_by_id(Tables(spark, folder)))
+
+
+def import_bill_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of import bills in the country's own currency, by volume, price and exchange rate."""
+    t = Tables(spark, folder, stored=("bills",))
+    overview = t.derived("bills", lambda: _overview_by_id(t))
+    return currencies.import_bill_drivers(overview, t.countries, t.energy_products, currencies.cross_currency_rates(_fx(t)))
+
+
 # ---- prices ---------------------------------------------------------------
 
+def cross_currency_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rate between any two currencies that the day's quotes connect."""
+    return currencies.cross_currency_rates(_fx(Tables(spark, folder)))
+
+
 @replaces_table
 def benchmark_price_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly benchmark statistics with changes lagged within each product."""
@@ -372,8 +395,38 @@ def max_drawdown_running_peak(spark: SparkSession, folder: str) -> DataFrame:
     return crisis.max_drawdown_running_peak(_window_prices(Tables(spark, folder)))
 
 
+def crisis_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each instrument's crisis result and the days on which it stood."""
+    t = Tables(spark, folder)
+    return history.crisis_report_history(t.crisis_events, t.instruments, t.price_quotes, t.fx_quotes)
+
+
+# ---- patterns in price series -------------------------------------------
+
+def price_shock_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of a steady price level per instrument, and the listed crises in each."""
+    t = Tables(spark, folder)
+    return patterns.price_shock_periods(_clean_prices(t), t.crisis_events)
+
+
+def similar_price_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Past price courses most like each instrument's latest 60 days, and what came next."""
+    return patterns.similar_price_paths(_clean_prices(Tables(spark, folder)))
+
+
+def suspect_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean closes that stand out from the days around them."""
+    return patterns.suspect_quotes(_clean_prices(Tables(spark, folder)))
+
+
 # ---- quality and audits -------------------------------------------------
 
+def unlisted_feed_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed codes on no reference list, the rows lost with them and the listed code they probably stand for."""
+    t = Tables(spark, folder)
+    return codes.unlisted_feed_codes(t.price_quotes, t.energy_series, t.indicator_values, t.instruments, t.countries)
+
+
 @replaces_table
 def validate_price_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Raw price rows breaking a rule, with the rule named: the quarantine table."""
@@ -480,6 +533,11 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.nightly_refresh(spark, folder, out)
 
 
+def nightly_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Land all responses and build the nightly tables from old and landed rows; one row per table and column."""
+    return refresh.nightly_cycle(spark, folder, table_root(spark, folder, "nightly_cycle"))
+
+
 def verify_nightly_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Run the nightly build, then check the five tables that dashboards read."""
     nightly_refresh(spark, folder)

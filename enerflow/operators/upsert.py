@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from enerflow.session import remove_scratch, scratch_path
 
 PART = "part"
+# Stands for the month of rows without a date, so that filters and joins on months find them.
+UNDATED = "0000-00"
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,14 @@ def by_bucket(keys: Sequence[str], buckets: int) -> Partitioning:
     return Partitioning(expr, T.IntegerType())
 
 
+def month_of(date_col: str) -> Column:
+    """The ``yyyy-MM`` month of a date (or ``yyyy-MM-dd`` text) column; ``UNDATED`` if it is NULL."""
+    return F.coalesce(F.substring(F.col(date_col).cast("string"), 1, 7), F.lit(UNDATED))
+
+
 def by_month(date_col: str) -> Partitioning:
-    """The ``yyyy-MM`` month of a date (or ``yyyy-MM-dd`` text) column."""
-    return Partitioning(F.substring(F.col(date_col).cast("string"), 1, 7), T.StringType())
+    """The month of a date column. Rows without a date share a partition that sorts first."""
+    return Partitioning(month_of(date_col), T.StringType())
 
 
 def with_part_schema(schema: T.StructType, part: Partitioning) -> T.StructType:

@@ -19,7 +19,7 @@ from enerflow.functions import (
     strict_decimal,
 )
 from enerflow.functions.columns import ANNUAL_TYPE, ENERGY_TYPE, GDP_TYPE
-from enerflow.operators.dedup import latest_per_key
+from enerflow.operators.dedup import by_number, latest_per_key
 from enerflow.operators.timeseries import with_lag_change
 
 GDP_CODE = "NY.GDP.MKTP.CD"
@@ -34,7 +34,7 @@ def clean_fx_rates(fx_quotes: DataFrame) -> DataFrame:
     percent change against the pair's previous trading day."""
     latest = latest_per_key(
         fx_quotes.select("currency_pair", "trade_date", "close_rate", "api_fetched_at"),
-        ["currency_pair", "trade_date"], "api_fetched_at")
+        ["currency_pair", "trade_date"], "api_fetched_at", by_number("close_rate"))
     typed = latest.select(
         "currency_pair",
         strict_date("trade_date").alias("trade_date"),
@@ -77,7 +77,8 @@ def usd_close(close: str, currency: str, usd_inr: str, eur_inr: str) -> F.Column
 def latest_known_quotes(price_quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """Latest-fetched raw quote per (ticker, trade_date) of known instruments."""
     known = price_quotes.join(instruments.select("ticker"), "ticker", "left_semi")
-    return latest_per_key(known, ["ticker", "trade_date"], "api_fetched_at")
+    ties = by_number("close_price", "open_price", "high_price", "low_price", "volume")
+    return latest_per_key(known, ["ticker", "trade_date"], "api_fetched_at", ties)
 
 
 def type_quotes(latest: DataFrame) -> DataFrame:

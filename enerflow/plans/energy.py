@@ -94,24 +94,27 @@ def yearly_benchmark_prices(prices: DataFrame, energy_products: DataFrame) -> Da
 
 
 def energy_overview(balance: DataFrame, macro: DataFrame, prices: DataFrame,
-                    energy_products: DataFrame) -> DataFrame:
+                    energy_products: DataFrame, with_product_id: bool = False) -> DataFrame:
     """Self-sufficiency, role, net trade, import cost, cost burden against GDP
     and consumption per head, per country, year and product.
 
     ``balance`` is ``yearly_balance(..., 'max')``; ``macro`` the clean macro
-    indicators; ``prices`` the clean stock prices.
+    indicators; ``prices`` the clean stock prices. ``with_product_id`` also returns
+    ``energy_product_id``, which ``balance`` must then have.
     """
+    product = "energy_product_id" if with_product_id else "energy_product"
     yearly = yearly_benchmark_prices(prices, energy_products)
     prods = F.broadcast(energy_products.select(
-        F.col("product_name").alias("energy_product"), "benchmark_ticker",
+        F.col("energy_product_id" if with_product_id else "product_name").alias(product), "benchmark_ticker",
         "volume_to_price_conversion"))
     bench = yearly.select("benchmark_ticker", "year", F.col("avg_close").alias("benchmark_price_avg"))
     gdp = macro.select("country_id", "year", F.col("year").alias("gdp_year_used"),
                        F.col("gdp_usd").cast("double").alias("gdp_usd"), "population",
                        "gdp_data_source")
     base = balance.select("country_id", "country_name", "region", "year", "energy_product",
-                          *[F.col(v).cast("double").alias(v) for v in VOLUMES], "volume_unit")
-    joined = (base.join(prods, "energy_product", "left")
+                          *[F.col(v).cast("double").alias(v) for v in VOLUMES], "volume_unit",
+                          *["energy_product_id"] * with_product_id)
+    joined = (base.join(prods, product, "left")
                   .join(bench, ["benchmark_ticker", "year"], "left")
                   .join(gdp, ["country_id", "year"], "left"))
     prod, cons = F.col("production_volume"), F.col("consumption_volume")
@@ -132,7 +135,29 @@ def energy_overview(balance: DataFrame, macro: DataFrame, prices: DataFrame,
                     (safe_div(F.col("estimated_import_cost_usd"), F.col("gdp_usd")) * F.lit(100.0))
                     .alias("energy_cost_burden_pct"),
                     "population",
-                    safe_div(cons, F.col("population")).alias("per_capita_consumption")))
+                    safe_div(cons, F.col("population")).alias("per_capita_consumption"),
+                    *["energy_product_id"] * with_product_id))
+
+
+def oil_security(overview: DataFrame, crude: int = 1, petroleum: int = 2) -> DataFrame:
+    """Self-sufficiency, role and import burden of each country for oil as a whole.
+
+    Crude oil is reported without consumption and petroleum without trade, so a country's oil balance takes
+    production and trade from the one and consumption from the other. ``embargo_gap_volume`` is what the country
+    would lack in a year without trade. ``overview`` has product ids.
+    """
+    of = lambda product, column: F.max(F.when(F.col("energy_product_id") == product, F.col(column))).alias(column)
+    rows = overview.filter(F.col("year").isNotNull() & F.col("energy_product_id").isin(crude, petroleum))
+    oil = rows.groupBy("country_id", "country_name", "year").agg(
+        *(of(crude, c) for c in ("production_volume", "import_volume", "export_volume", "estimated_import_cost_usd", "energy_cost_burden_pct")),
+        of(petroleum, "consumption_volume"))
+    made, used = F.col("production_volume"), F.col("consumption_volume")
+    return oil.select(
+        "country_id", "country_name", "year", made, used, "import_volume", "export_volume",
+        (safe_div(made, used) * F.lit(100.0)).alias("self_sufficiency_ratio"), energy_role(made, used).alias("energy_role"),
+        import_dependency(F.col("import_volume"), used).alias("import_dependency_pct"),
+        F.when(made.isNotNull() & used.isNotNull(), F.greatest(used - made, F.lit(0.0))).alias("embargo_gap_volume"),
+        "estimated_import_cost_usd", "energy_cost_burden_pct")
 
 
 def trade_analysis(balance: DataFrame) -> DataFrame:

@@ -95,6 +95,13 @@ def landed_table(spark: SparkSession, folder: str, root: str, name: str) -> Data
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name), *loads)
 
 
+def land_feeds(run: RunLog, payloads: DataFrame, countries: DataFrame, year: int = 2025) -> dict[str, int]:
+    """Write the rows of every feed and the status of every request as steps of ``run``; rows by feed."""
+    appended = {feed: run.write(feed, partial(feed_rows, payloads, countries, feed, year)) for feed in FEED_TABLES}
+    run.write("status", partial(pl.ingest_status, payloads, countries, year))
+    return appended
+
+
 def nightly_ingest(spark: SparkSession, folder: str, root: str, year: int = 2025) -> DataFrame:
     """Append all landed responses to the raw tables and report what each feed has added.
 
@@ -105,8 +112,7 @@ def nightly_ingest(spark: SparkSession, folder: str, root: str, year: int = 2025
     """
     payloads, countries = read_table(spark, folder, "api_payloads"), read_table(spark, folder, "countries")
     run = RunLog(spark, root, len(FEED_TABLES) + 1)
-    appended = {feed: run.write(feed, partial(feed_rows, payloads, countries, feed, year)) for feed in FEED_TABLES}
-    run.write("status", partial(pl.ingest_status, payloads, countries, year))
+    appended = land_feeds(run, payloads, countries, year)
     stored = {table: landed_table(spark, folder, root, table).count() for table in set(FEED_TABLES.values())}
     feeds = spark.createDataFrame([(feed, table, appended[feed], stored[table]) for feed, table in FEED_TABLES.items()],
                                   "feed string, table_name string, rows_appended bigint, table_rows bigint")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from enerflow.functions.columns import strict_date
+from enerflow.functions.columns import is_valid_flag, strict_date
 from enerflow.operators.dedup import latest_per_key
 from enerflow.operators.timeseries import asof_lookup, with_lag_change
 from enerflow.operators.upsert import (
@@ -23,6 +23,7 @@ from enerflow.operators.upsert import (
     by_bucket,
     by_month,
     merge_batch,
+    month_of,
     overwrite_partitions,
     read_partitioned,
     with_part_schema,
@@ -67,20 +68,15 @@ INDEX_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
     ("last_date", T.DateType()), ("last_close", T.DecimalType(18, 6)))])
 
 
-def month_of(date_col: str = "trade_date") -> F.Column:
-    """``yyyy-MM`` of a date, the partition of the clean price table."""
-    return F.substring(F.col(date_col).cast("string"), 1, 7)
-
-
 def month_index(rows: DataFrame) -> DataFrame:
     """One row per (ticker, month): first and last trade date and the last close.
 
     A small side table (about one row per 21 price rows) that lets a merge
     find, without scanning the history, the month before and after a touched
     month in which an instrument has rows."""
-    return (rows.groupBy("ticker", month_of().alias("month"))
+    return (rows.groupBy("ticker", month_of("trade_date").alias("month"))
             .agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
-                 F.max_by("close_price", "trade_date").alias("last_close")))
+                 F.max_by("close_price", F.struct("trade_date")).alias("last_close")))
 
 
 def write_price_table(rows: DataFrame, root: str) -> None:
@@ -97,6 +93,12 @@ def read_price_table(spark: SparkSession, root: str) -> DataFrame:
         *clean.CLEAN_PRICE_COLUMNS)
 
 
+def _same_day(rows: DataFrame, series: str) -> tuple[DataFrame, F.Column]:
+    """The days of ``rows`` and the condition that joins them; two missing dates are the same."""
+    days = rows.select(F.col(series).alias("_series"), F.col("trade_date").alias("_day"))
+    return days, (F.col(series) == F.col("_series")) & F.col("trade_date").eqNullSafe(F.col("_day"))
+
+
 def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
                      instruments: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Merge raw quotes into the month-partitioned clean price table at ``root``.
@@ -112,7 +114,7 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
     """
     table, index = f"{root}/table", f"{root}/index"
     typed = clean.type_quotes(clean.latest_known_quotes(batch_quotes, instruments))
-    fresh = clean.price_rows(typed, instruments, fx_rates).withColumn("month", month_of()).persist()
+    fresh = clean.price_rows(typed, instruments, fx_rates).withColumn("month", month_of("trade_date")).persist()
     idx = read_partitioned(spark, index, INDEX_SCHEMA, _index_month())
 
     touched = fresh.select("ticker", "month").distinct()
@@ -129,7 +131,7 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
     tickers = fresh.select("ticker").distinct()
     unchanged = current.join(tickers, "ticker", "left_anti")
     kept = (current.join(tickers, "ticker", "left_semi")
-            .join(fresh.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_anti"))
+            .join(*_same_day(fresh, "ticker"), "left_anti"))
     rows = (kept.drop("daily_return_pct", "is_valid").unionByName(fresh)
             .withColumn("_context", F.lit(False)))
     # The row before each rewritten month of a batch instrument, when that row
@@ -148,7 +150,7 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
     both = rows.unionByName(context_rows)
     changed = with_lag_change(both, ["ticker"], ["trade_date"], "close_price", "daily_return_pct")
     recomputed = (changed.filter(~F.col("_context"))
-                  .withColumn("is_valid", (F.col("close_price").isNotNull()).cast("int")))
+                  .withColumn("is_valid", is_valid_flag("ticker", "trade_date", "close_price")))
     new_rows = (recomputed.select(*clean.CLEAN_PRICE_COLUMNS)
                 .unionByName(unchanged.select(*clean.CLEAN_PRICE_COLUMNS))
                 .withColumn(PART, _month().expr))
@@ -185,8 +187,7 @@ def merge_fx_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
                           F.col("close_rate").cast("decimal(18,6)").alias("close_rate"))
 
     def rebuild(current: DataFrame, batch: DataFrame) -> DataFrame:
-        keep = current.join(batch.select("currency_pair", "trade_date"),
-                            ["currency_pair", "trade_date"], "left_anti")
+        keep = current.join(*_same_day(batch, "currency_pair"), "left_anti")
         rows = keep.select("currency_pair", "trade_date", "close_rate").unionByName(batch)
         changed = with_lag_change(rows, ["currency_pair"], ["trade_date"], "close_rate",
                                   "daily_change_pct")

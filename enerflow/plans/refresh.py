@@ -10,11 +10,17 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from enerflow.plans import clean, crisis, energy, market
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from enerflow import schemas
+from enerflow.functions import exact_mean
+from enerflow.plans import clean, crisis, energy, ingest, market
 from enerflow.sources.sinks import RunLog, newest_version
-from enerflow.sources.tables import Tables
+from enerflow.sources.tables import Tables, table_path
 
 BUILD_ORDER = (
     "clean_fx_rates", "clean_stock_prices", "clean_energy_observations",
@@ -84,6 +90,45 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str, run_id: str
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+CYCLE_TABLES = tuple(name for name in BUILD_ORDER if name != "build_calendar")
+
+
+def column_report(name: str, table: DataFrame) -> DataFrame:
+    """One row per column of ``table``: rows, filled rows and, for numbers, their mean."""
+    def figures(column: T.StructField) -> list[Column]:
+        mean = exact_mean(column.name) if isinstance(column.dataType, T.NumericType) else F.lit(None)
+        return [F.count(column.name).alias("filled_rows"), mean.cast("double").alias("mean_value")]
+
+    rows = F.count(F.lit(1)).alias("row_count")
+    return table.agg(F.array(*(F.struct(F.lit(c.name).alias("column_name"), rows, *figures(c)) for c in table.schema)).alias("columns")).select(
+        F.lit(name).alias("table_name"), F.inline("columns"))
+
+
+def nightly_cycle(spark: SparkSession, folder: str, root: str, as_of: str = crisis.DEFAULT_AS_OF,
+                  pad_days: int = crisis.PAD_DAYS, stop_after: str | None = None) -> DataFrame:
+    """Land all responses, then build every table from the old and the landed rows; one row per built column.
+
+    Both halves are steps of one run under ``root``. A run that has stopped goes on with the first step it has not
+    committed, so each response is landed once. The tables of ``folder`` stay as they are. ``stop_after`` ends the run
+    after the named table.
+    """
+    run = RunLog(spark, root, len(ingest.FEED_TABLES) + 1 + len(CYCLE_TABLES))
+    source = Tables(spark, folder)
+    ingest.land_feeds(run, source.api_payloads, source.countries)
+    landed = {}
+    for name in set(ingest.FEED_TABLES.values()):
+        loads = [run.path(feed) for feed, table in ingest.FEED_TABLES.items() if table == name]
+        landed[name] = spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name), *loads)
+    steps = _steps(spark, Tables(spark, folder, replaced=landed), run.read, as_of, pad_days)
+    built = []
+    for name in CYCLE_TABLES:
+        run.write(name, steps[name])
+        built.append(column_report(name, run.read(name)))
+        if stop_after == name:
+            break
+    return reduce(DataFrame.unionByName, built)
+
+
 # ---- reference SQL (DuckDB) ------------------------------------------------
 
 _TREND = benchmark_sql("energy_product", "period")

@@ -16,9 +16,7 @@ S = T.StringType()
 BAR_SCHEMA = T.StructType([T.StructField(n, S) for n in
                            ("datetime", "open", "high", "low", "close", "volume")])
 SERIES_BODY = T.StructType([
-    T.StructField("values", T.ArrayType(BAR_SCHEMA)),
-    T.StructField("message", S),
-])
+    T.StructField("values", T.ArrayType(BAR_SCHEMA))])
 INDICATOR_ROWS = T.ArrayType(T.StructType([
     T.StructField("date", S), T.StructField("value", T.DoubleType())]))
 ESTIMATES_BODY = T.StructType([T.StructField("values", T.StructType([
@@ -29,12 +27,22 @@ MESSAGE_CHARS = 50
 UNKNOWN_ERROR = "Unknown error"
 
 
+def valid_json(body: Column) -> Column:
+    """``body`` if it is one JSON value and nothing else, else NULL.
+
+    The parser stops at the end of a value. As first entry of an array, a body with more text behind
+    it breaks the array or moves the mark that follows.
+    """
+    entries = F.from_json(F.concat(F.lit("["), body, F.lit(',"end of body"]')), "array<string>")
+    return F.when((F.size(entries) == 2) & (F.get(entries, F.lit(1)) == "end of body"), body)
+
+
 def _feed(payloads: DataFrame, feed: str) -> DataFrame:
-    return payloads.filter(F.col("feed") == feed)
+    return payloads.filter(F.col("feed") == feed).withColumn("body", valid_json(F.col("body")))
 
 
 def parse_series_body(body: Column) -> Column:
-    """Parse a price or FX body: ``values`` (array of bars) and ``message``."""
+    """Parse a price or FX body: ``values``, an array of bars."""
     return F.from_json(body, SERIES_BODY, {"mode": "PERMISSIVE"})
 
 
@@ -109,10 +117,14 @@ def extract_gdp_estimates(payloads: DataFrame, countries: DataFrame, year: int =
                     F.lit("IMF").alias("data_source"), "api_fetched_at"))
 
 
-def _failure_message(body: Column, parsed_message: Column) -> Column:
-    is_text = body.rlike(r'"message"\s*:\s*"')
-    return F.when(is_text & parsed_message.isNotNull(), F.substring(parsed_message, 1, MESSAGE_CHARS)) \
-            .otherwise(F.lit(UNKNOWN_ERROR))
+def failure_message(body: Column) -> Column:
+    """The text that a failed response gives: the body's ``message``, or, if the body is an array, the
+    ``value`` of the first entry of its first element's ``message``."""
+    parsed = F.try_parse_json(body)
+    text = lambda path: F.when(F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) == "STRING",
+                               F.try_variant_get(parsed, path, "string"))
+    return F.coalesce(F.substring(F.coalesce(text("$.message"), text("$[0].message[0].value")), 1, MESSAGE_CHARS),
+                      F.lit(UNKNOWN_ERROR))
 
 
 def series_status(payloads: DataFrame, feed: str, key: str) -> DataFrame:
@@ -127,15 +139,14 @@ def series_status(payloads: DataFrame, feed: str, key: str) -> DataFrame:
         F.when(ok, F.lit("OK")).otherwise(F.lit("FAILED")).alias("status"),
         F.when(ok, F.size("p.values")).otherwise(F.lit(0)).cast("bigint").alias("rows"),
         F.when(ok, F.lit(None).cast("string"))
-         .otherwise(_failure_message(F.col("body"), F.col("p.message"))).alias("message"))
+         .otherwise(failure_message(F.col("body"))).alias("message"))
 
 
 def indicator_status(payloads: DataFrame) -> DataFrame:
     """Per indicator request: OK when element 1 is a non-empty array."""
     parsed = _feed(payloads, "indicators").select(
         "feed", F.concat_ws("|", "country_code", "indicator_code").alias("request_key"),
-        "api_fetched_at", "body", indicator_rows(F.col("body")).alias("r"),
-        F.from_json("body", "struct<message:string>").getField("message").alias("m"))
+        "api_fetched_at", "body", indicator_rows(F.col("body")).alias("r"))
     ok = F.coalesce(F.size("r") > 0, F.lit(False))
     kept = F.size(F.filter("r", lambda x: x.getField("value").isNotNull()))
     return parsed.select(
@@ -143,7 +154,7 @@ def indicator_status(payloads: DataFrame) -> DataFrame:
         F.when(ok, F.lit("OK")).otherwise(F.lit("FAILED")).alias("status"),
         F.when(ok, kept).otherwise(F.lit(0)).cast("bigint").alias("rows"),
         F.when(ok, F.lit(None).cast("string"))
-         .otherwise(_failure_message(F.col("body"), F.col("m"))).alias("message"))
+         .otherwise(failure_message(F.col("body"))).alias("message"))
 
 
 def estimate_status(payloads: DataFrame, countries: DataFrame, year: int = 2025,
@@ -220,7 +231,9 @@ CROSS JOIN countries c
 WHERE p.feed = 'gdp_estimates' AND {_ESTIMATE} IS NOT NULL AND {_ESTIMATE} <> 0"""
 
 _MESSAGE = """CASE WHEN json_type(body, '$.message') = 'VARCHAR'
-                 THEN substr(json_extract_string(body, '$.message'), 1, 50) ELSE 'Unknown error' END"""
+                 THEN substr(json_extract_string(body, '$.message'), 1, 50)
+               WHEN json_type(body, '$[0].message[0].value') = 'VARCHAR'
+                 THEN substr(json_extract_string(body, '$[0].message[0].value'), 1, 50) ELSE 'Unknown error' END"""
 
 INGEST_STATUS_REPORT_SQL = f"""WITH _payloads AS (
   SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_payloads)

@@ -111,9 +111,13 @@ class RunLog:
             self.done[name] = entry
         return int(self.done[name]["row_count"])
 
+    def path(self, name: str) -> str:
+        """The folder of the table that this run has written as ``name``."""
+        return f"{self.root}/{name}/version={self.done[name]['version']}"
+
     def read(self, name: str) -> DataFrame:
         """The table that this run has written as ``name``."""
-        return self.spark.read.parquet(f"{self.root}/{name}/version={self.done[name]['version']}")
+        return self.spark.read.parquet(self.path(name))
 
 
 def newest_version(spark: SparkSession, root: str, name: str) -> str:

@@ -53,11 +53,13 @@ class Tables:
     ``stored`` names the derived tables that a job reads in several places.
     They are computed once and written to the shared checkpoint folder, so
     each raw feed is scanned once and a lost executor costs a re-read only.
+    ``replaced`` has tables to read instead of the folder's.
     """
 
     spark: SparkSession
     folder: str
     stored: tuple[str, ...] = ()
+    replaced: dict[str, DataFrame] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict)
     _derived: dict[str, DataFrame] = field(default_factory=dict)
 
@@ -83,5 +85,5 @@ class Tables:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            self._cache[name] = self.replaced.get(name) or read_table(self.spark, self.folder, name)
         return self._cache[name]

@@ -118,8 +118,9 @@ def stream_energy_observations(spark: SparkSession, pattern: str, countries: Dat
     """Clean energy observations appended as raw rows land (stream-static joins)."""
     stream = read_stream(spark, pattern, "energy_series", max_files_per_trigger)
     cleaned = clean.clean_energy_observations(stream, countries, energy_products)
+    spark.createDataFrame([], cleaned.schema).write.mode("ignore").parquet(out)
     _run(cleaned.writeStream.format("parquet").option("path", out), checkpoint)
-    return spark.read.parquet(out)
+    return spark.read.schema(cleaned.schema).parquet(out)
 
 
 def _latest_rebuild(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from enerflow import schemas
-from enerflow.plans import ingest, quality
+from enerflow.plans import ingest, quality, refresh
 from enerflow.sources.lists import LISTS, list_values, load_lists
 from enerflow.sources.tables import read_table
 from tests.helpers import data_dir
+from tests.test_incremental import rows_of
 
 # Text invented for the test, with everything that CSV files have to quote.
 ODD_TEXT = ['a,b', 'say "hi"', '"', "back\\slash\\", "two\nlines", "old\r\nlines", "  spaced  ", " ", "\u0930\u0941\u092a\u092f\u093e", "#x", "NULL"]
@@ -79,3 +82,26 @@ def test_checks_count_every_failing_row(spark):
     assert found == {"unique": (5, 4, 0), "not_null": (5, 2, 0), "accepted_values": (5, 1, 0), "plausible": (5, 1, 0)}
     empty = quality.verify_table(table.drop("energy_role").limit(0), "t", *rules).collect()
     assert {tuple(r)[1:] for r in empty} == {(c, 0, 0, 1) for c in ("unique", "not_null", "plausible")}
+
+
+def test_cycle_builds_from_landed_rows_and_resumes(spark, scratch):
+    folder = os.path.join(scratch, "raw")
+    for name in schemas.TABLES:
+        rows = read_table(spark, data_dir("sf0.001"), name)
+        if name == "api_payloads":
+            # A response made up for the test: two closes fetched at the same time, on a day without others.
+            ticker = read_table(spark, data_dir("sf0.001"), "price_quotes").join(
+                read_table(spark, data_dir("sf0.001"), "instruments"), "ticker").first().ticker
+            body = '{"values": [{"datetime": "2031-01-06", "close": "9.5"}, {"datetime": "2031-01-06", "close": "12"}]}'
+            rows = spark.createDataFrame([("prices", ticker, None, None, None, None, None, body, dt.datetime(2031, 1, 7))], rows.schema)
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    stopped = refresh.nightly_cycle(spark, folder, f"{scratch}/a", stop_after="clean_stock_prices")
+    assert {r.table_name for r in stopped.collect()} == {"clean_fx_rates", "clean_stock_prices"}
+    resumed = refresh.nightly_cycle(spark, folder, f"{scratch}/a")
+    assert rows_of(resumed) == rows_of(refresh.nightly_cycle(spark, folder, f"{scratch}/b"))
+    built = refresh.read_built_table(spark, f"{scratch}/a", "stock_performance").filter(F.col("ticker") == ticker).first()
+    assert (built.price_date, float(built.current_price)) == (dt.date(2031, 1, 6), 12.0)
+    report = {(r.table_name, r.column_name): r for r in resumed.collect()}
+    prices = refresh.read_built_table(spark, f"{scratch}/a", "clean_stock_prices")
+    assert report["clean_stock_prices", "volume"].filled_rows == prices.filter("volume is not null").count()
+    assert report["clean_stock_prices", "ticker"].mean_value is None
