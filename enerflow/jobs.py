@@ -183,6 +183,14 @@ def energy_price_pass_through(spark: SparkSession, folder: str) -> DataFrame:
     return studies.energy_price_pass_through(kept, _benchmark_closes(t), t.countries, t.energy_products)
 
 
+def consumption_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly consumption changes with price, income and season, per energy product."""
+    t = Tables(spark, folder)
+    kept = clean.kept_energy_rows(t.energy_series, t.countries, t.energy_products)
+    macro = clean.clean_macro_indicators(t.indicator_values, t.countries)
+    return studies.consumption_drivers(kept, _benchmark_closes(t), macro, t.energy_products)
+
+
 def energy_release_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every published version of each energy figure and when it was current."""
     return studies.energy_release_history(Tables(spark, folder).energy_series)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,23 @@ def _monthly_change(keys: Sequence[str], value: str) -> Column:
     return F.when(follows, pct_change(F.col(value), F.lag(value).over(series)))
 
 
+def monthly_consumption(kept: DataFrame) -> DataFrame:
+    """``used``, the consumption of each country, product and month, for series reported monthly. Of repeated
+    figures the largest counts. ``kept`` are raw rows as ``clean.kept_energy_rows`` returns them."""
+    monthly = kept.filter((F.col("activity_name") == "Consumption") & F.rtrim("period").rlike("^[0-9]{4}-[0-9]{2}$"))
+    return (observations_from_kept(monthly)
+            .filter(F.col("period").isNotNull() & F.col("annualized_value").isNotNull())
+            .groupBy("country_id", "energy_product_id", F.col("period").alias("month"))
+            .agg(F.max("annualized_value").alias("used")))
+
+
+def monthly_prices(closes: DataFrame) -> DataFrame:
+    """Mean close of each benchmark ticker and month."""
+    return (closes.filter(F.col("close_price").isNotNull())
+            .groupBy(F.col("ticker").alias("benchmark_ticker"), F.trunc("trade_date", "month").alias("month"))
+            .agg(exact_mean("close_price").alias("price")))
+
+
 def energy_price_pass_through(kept: DataFrame, closes: DataFrame, countries: DataFrame,
                               energy_products: DataFrame) -> DataFrame:
     """Per country and product, the correlation of monthly changes of the benchmark
@@ -48,17 +67,11 @@ def energy_price_pass_through(kept: DataFrame, closes: DataFrame, countries: Dat
     repeated ones the largest. ``months`` counts months with both changes; the
     correlation is NULL below two months or when either change never varies.
     """
-    monthly = kept.filter((F.col("activity_name") == "Consumption") & F.rtrim("period").rlike("^[0-9]{4}-[0-9]{2}$"))
-    used = (observations_from_kept(monthly)
-            .filter(F.col("period").isNotNull() & F.col("annualized_value").isNotNull())
-            .groupBy("country_id", "energy_product_id", F.col("period").alias("month"))
-            .agg(F.max("annualized_value").alias("used")))
+    used = monthly_consumption(kept)
     products = energy_products.filter(F.col("benchmark_ticker").isNotNull()).select(
         "energy_product_id", F.col("product_name").alias("energy_product"), "benchmark_ticker")
     used = used.withColumn("used_change", _monthly_change(["country_id", "energy_product_id"], "used"))
-    prices = (closes.filter(F.col("close_price").isNotNull())
-              .groupBy(F.col("ticker").alias("benchmark_ticker"), F.trunc("trade_date", "month").alias("month"))
-              .agg(exact_mean("close_price").alias("price")))
+    prices = monthly_prices(closes)
     prices = prices.withColumn("price_change", _monthly_change(["benchmark_ticker"], "price"))
     both = F.col("used_change").isNotNull() & F.col("price_change").isNotNull()
     x, y = F.when(both, F.col("price_change")), F.when(both, F.col("used_change"))
@@ -70,6 +83,56 @@ def energy_price_pass_through(kept: DataFrame, closes: DataFrame, countries: Dat
             .agg(F.count(x).alias("months"), _correlation(x, y).alias("correlation")))
 
 
+TERMS = ["price", "gdp", *(f"month_{m:02}" for m in range(2, 13))]
+
+
+def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Coefficients and standard errors from the sums of products of each energy product."""
+    for batch in batches:
+        rows = []
+        for r in batch.itertuples():
+            both = np.array(r.sums, float).reshape(len(TERMS) + 1, -1)
+            scale = np.sqrt(np.diag(both)[1:])
+            found = errors = [None] * len(TERMS)
+            # Without a spread, or as a mixture of others, a term is not determined.
+            if (scale > 1e-9).all() and np.linalg.eigvalsh(scaled := both[1:, 1:] / np.outer(scale, scale))[0] > 1e-9:
+                inverse = np.linalg.inv(scaled) / np.outer(scale, scale)
+                found = inverse @ both[1:, 0]
+                free = r.observations - r.countries - len(TERMS)
+                if free > 0:
+                    errors = np.sqrt(max(both[0, 0] - found @ both[1:, 0], 0) / free * np.diag(inverse))
+            rows += [(r.energy_product_id, r.energy_product, *term, r.observations) for term in zip(TERMS, found, errors)]
+        yield pd.DataFrame(rows, columns=["energy_product_id", "energy_product", "term", "coefficient", "standard_error", "observations"])
+
+
+def fit_consumption(months: DataFrame) -> DataFrame:
+    """Least squares of log consumption on log price, log GDP and the calendar month, with a constant per country.
+
+    ``months`` has ``used``, ``price`` and ``gdp``, all above 0, by energy product, country and ``month``. Taking each
+    country's means off all terms removes its constant. What is left enters as sums of products, which Spark adds
+    up in parts; only one row of them per energy product is solved.
+    """
+    values = [F.log("used"), F.log("price"), F.log("gdp"), *((F.month("month") == m).cast("double") for m in range(2, 13))]
+    own = Window.partitionBy("energy_product_id", "country_id")
+    keys = ["energy_product_id", "energy_product"]
+    rows = months.select(*keys, "country_id", *(v.alias(f"v{i}") for i, v in enumerate(values)))
+    rows = rows.select(*keys, "country_id", *((F.col(f"v{i}") - F.avg(f"v{i}").over(own)).alias(f"v{i}") for i in range(len(values))))
+    sums = F.array(*(F.sum(F.col(f"v{min(i, j)}") * F.col(f"v{max(i, j)}")) for i in range(len(values)) for j in range(len(values))))
+    summed = rows.groupBy(*keys).agg(F.count("*").alias("observations"), sums.alias("sums"))
+    countries = rows.select(*keys, "country_id").distinct().groupBy("energy_product_id").agg(F.count("*").alias("countries"))
+    return summed.join(countries, "energy_product_id").mapInPandas(
+        _solve, "energy_product_id bigint, energy_product string, term string, coefficient double, standard_error double, observations bigint")
+
+
+def consumption_drivers(kept: DataFrame, closes: DataFrame, macro: DataFrame, energy_products: DataFrame) -> DataFrame:
+    """How strongly consumption changes with the benchmark price, national income and the season, per product."""
+    products = energy_products.select("energy_product_id", F.col("product_name").alias("energy_product"), "benchmark_ticker")
+    income = macro.select("country_id", F.col("year").alias("income_year"), F.col("gdp_usd").alias("gdp"))
+    used = monthly_consumption(kept).withColumn("income_year", F.year("month"))
+    months = used.join(products, "energy_product_id").join(monthly_prices(closes), ["benchmark_ticker", "month"]).join(income, ["country_id", "income_year"])
+    return fit_consumption(months.filter("used > 0 and price > 0 and gdp > 0"))
+
+
 def energy_release_history(energy_series: DataFrame) -> DataFrame:
     """Every version of each energy figure, with the time during which it was current.
 
