@@ -16,13 +16,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enerflow.plans import clean, codes, crisis, currencies, energy, history, ingest, market, merge, patterns, profile, quality, refresh, studies
+from enerflow.plans import clean, codes, crisis, currencies, energy, history, ingest, market, merge, patterns, profile, quality, ranges, refresh, studies
 from enerflow.plans.crisis import DEFAULT_AS_OF, PAD_DAYS
 from enerflow.session import scratch_path, table_root
 from enerflow.sources import payloads
 from enerflow.sources.sinks import replace_table
 from enerflow.sources.tables import Tables, stream_pattern
 from enerflow.streaming import jobs as streams
+from enerflow.streaming import watch
 
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -34,13 +35,16 @@ def replaces_table(build: Job) -> Job:
     ``inspect.unwrap`` gives the function that only builds the result."""
     @functools.wraps(build)
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        root = table_root(spark, folder, build.__name__)
-        result = build(spark, folder)
-        version = replace_table(result, root)["version"]
-        return spark.read.schema(result.schema).parquet(f"{root}/version={version}")
+        return _replaced(build(spark, folder), table_root(spark, folder, build.__name__))
     return job
 
 
+def _replaced(df: DataFrame, root: str) -> DataFrame:
+    """``df`` written as the new version of the table at ``root`` and read back."""
+    version = replace_table(df, root)["version"]
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/version={version}")
+
+
 # ---- clean tables -------------------------------------------------------
 
 @replaces_table
@@ -478,6 +482,14 @@ def gdp_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.gdp_source_conflicts(t.indicator_values, t.countries)
 
 
+def date_range_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Instruments traded and the spread of daily returns for every range of months.
+
+    Any later range can be answered from the table of monthly summaries that this job writes."""
+    summaries = ranges.monthly_summaries(_clean_prices(Tables(spark, folder)))
+    return ranges.range_statistics(_replaced(summaries, table_root(spark, folder, "monthly_price_summaries")))
+
+
 # ---- payload ingestion -------------------------------------------------------
 # Each ingest job appends the flattened rows of one feed to its raw table (GDP
 # estimates beside the indicators) and the per-request status to a status
@@ -611,3 +623,17 @@ def stream_energy_observations(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_energy_observations(spark, stream_pattern(folder, "energy_series"),
                                               t.countries, t.energy_products,
                                               f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_fall_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert each time an instrument has fallen 20 percent below its highest close so far."""
+    base = table_root(spark, folder, "stream_fall_alerts")
+    return watch.stream_fall_alerts(spark, stream_pattern(folder, "price_quotes"), Tables(spark, folder).instruments,
+                                    f"{base}/table", f"{base}/checkpoint")
+
+
+def stream_feed_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """Times of more than 96 hours in which an instrument or currency pair got no row."""
+    base = table_root(spark, folder, "stream_feed_silences")
+    return watch.stream_feed_silences(spark, stream_pattern(folder, "price_quotes"), stream_pattern(folder, "fx_quotes"),
+                                      f"{base}/table", f"{base}/checkpoint")

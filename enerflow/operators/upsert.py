@@ -90,8 +90,8 @@ def ensure_table(spark: SparkSession, root: str, schema: T.StructType, part: Par
 
 def merge_batch(spark: SparkSession, root: str, schema: T.StructType, batch: DataFrame,
                 part: Partitioning,
-                rebuild: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Merge ``batch`` into the table at ``root`` holding rows of ``schema``.
+                rebuild: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
+    """Merge ``batch`` into the table at ``root`` holding rows of ``schema``; returns the touched partitions.
 
     ``rebuild(current, batch)`` receives the current rows of the touched
     partitions and the batch rows (both without the partition column) and
@@ -112,3 +112,4 @@ def merge_batch(spark: SparkSession, root: str, schema: T.StructType, batch: Dat
     overwrite_partitions(spark.read.parquet(staged), root)
     remove_scratch(spark, staged)
     tagged.unpersist()
+    return touched
