@@ -4,6 +4,9 @@ A text's vector is the mean of the embeddings of its n-grams; a linear softmax
 on it gives the languages' probabilities. Both are trained by stochastic gradient
 descent. As the model is linear after the mean, each n-gram's embedding is folded
 with the softmax weights into one score per language before texts are predicted.
+
+A softmax must choose one of its languages, however foreign a text is. So a text is also rejected
+if too few of its n-grams are familiar from the training texts.
 """
 
 from __future__ import annotations
@@ -27,36 +30,69 @@ RATE = 2.0
 SAMPLE = 3000
 # Share of right held-out predictions that rejection may cost.
 LOST = 0.0005
+# Training texts that must have an n-gram for it to be familiar.
+FAMILIAR = 3
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 UNKNOWN = "und"
 has_letter = regex.compile(r"\p{L}").search
+# Ids, numbers and keys, which tell nothing about a text's language.
+CODES = regex.compile(r"[^\s\d]*+\d\S*+")
 
 
 def ngrams(text: str) -> np.ndarray:
     """Bucket numbers of all runs of one to three characters of the whole lower-cased text."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     found, mixed = [], np.zeros(len(codes), np.uint32)
-    for n, multiplier in enumerate(MULTIPLIERS):
+    for n, multiplier in enumerate(MULTIPLIERS if len(codes) else ()):
         if len(codes) <= n:
             break
         mixed = (mixed[:len(codes) - n] + codes[n:] + np.uint32(n)) * multiplier
         found.append((mixed ^ (mixed >> np.uint32(15))) & np.uint32(BUCKETS - 1))
-    return np.concatenate(found)
+    return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
 @dataclass
 class LanguageModel:
-    """Scores of every n-gram bucket for each language, and the calibrated scale and limit."""
+    """Scores of every n-gram bucket for each language, whether it is familiar, and the calibrated scale and limits."""
 
     languages: list[str]
     scores: np.ndarray
     scale: float = 1.0
     least: float = 0.0
+    familiar: np.ndarray | None = None
+    least_familiar: float = 0.0
 
-    def probabilities(self, text: str) -> np.ndarray:
-        logits = self.scale * self.scores.take(ngrams(text), axis=0).mean(axis=0, dtype=np.float64)
+    def judge(self, text: str) -> tuple[np.ndarray, bool]:
+        """The languages' probabilities, and whether the likeliest is accepted."""
+        found = ngrams(text)
+        logits = self.scale * self.scores.take(found, axis=0).mean(axis=0, dtype=np.float64)
         odds = np.exp(logits - logits.max())
-        return odds / odds.sum()
+        chances = odds / odds.sum()
+        return chances, bool(chances.max() >= self.least and (self._knows(found) or self._knows(ngrams(CODES.sub("", text)))))
+
+    def _knows(self, found: np.ndarray) -> bool:
+        return self.familiar is None or len(found) > 0 and self.familiar.take(found).mean() >= self.least_familiar
+
+
+def _familiar_limit(rows: list, fit: np.ndarray, right: np.ndarray, languages: int) -> tuple[np.ndarray, float]:
+    """Which buckets are familiar from the rows ``fit``, and the share of them that a text must have.
+
+    At most ``LOST`` of the rightly predicted rows ``right`` have less. Each language is also taken for an
+    unknown one, judged by the buckets of the others. If most of its texts have less than the right ones, the
+    limit lies halfway between both.
+    """
+    seen = np.zeros((languages, BUCKETS), np.int32)
+    for i in fit:
+        buckets, _, label = rows[i]
+        seen[label, buckets] += 1
+    total = seen.sum(axis=0)
+    share = lambda i, known: float(rows[i][1][known[rows[i][0]]].sum() / rows[i][1].sum())
+    limit = float(np.quantile([share(i, total >= FAMILIAR) for i in right], LOST))
+    if languages > 1:
+        others = [total - own >= FAMILIAR for own in seen]
+        foreign = float(np.quantile([share(i, others[rows[i][2]]) for i in right], 0.5))
+        limit = min(limit, (limit + foreign) / 2)
+    return total >= FAMILIAR, limit
 
 
 def train(texts: list[str], languages: list[str], seed: int = 5) -> LanguageModel:
@@ -92,8 +128,10 @@ def train(texts: list[str], languages: list[str], seed: int = 5) -> LanguageMode
     right = np.arange(len(labels)), labels
     model.scale = min((0.25, 0.5, 1.0, 2.0, 4.0, 8.0), key=lambda s: -np.log(chances(s)[right] + 1e-9).mean())
     given = chances(model.scale)
-    sure = given.max(axis=1)[given.argmax(axis=1) == labels]
-    model.least = float(min(np.quantile(sure, LOST), 0.5)) if len(sure) else 0.0
+    found = given.argmax(axis=1) == labels
+    if found.any():
+        model.least = float(min(np.quantile(given.max(axis=1)[found], LOST), 0.5))
+        model.familiar, model.least_familiar = _familiar_limit(rows, fit, held[found], len(names))
     return model
 
 
@@ -106,23 +144,25 @@ def train_on(labelled: DataFrame, text: str = "text", label: str = "lang", key:
 
 def _predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
     """Language, probability and acceptance of every text."""
-    names, scores = [], []
+    names, scores, accepted = [], [], []
     for text in texts:
         if model is None or not text or not has_letter(text):
             names.append(UNKNOWN)
             scores.append(0.0)
+            accepted.append(False)
         else:
-            chances = model.probabilities(text)
+            chances, accept = model.judge(text)
             names.append(model.languages[chances.argmax()])
             scores.append(float(chances.max()))
-    return names, scores, [n != UNKNOWN and s >= model.least for n, s in zip(names, scores)]
+            accepted.append(accept)
+    return names, scores, accepted
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, its probability ``score``, and ``accepted``.
 
-    A text that is null or has no letter gets ``und`` and score 0. A prediction below the
-    model's calibrated limit is given but not accepted. Columns with these names are
+    A text that is null or has no letter gets ``und`` and score 0. A prediction below one
+    of the model's calibrated limits is given but not accepted. Columns with these names are
     replaced; rows are handled alone, and nothing is shuffled.
     """
     docs = docs.drop("lang_pred", "score", "accepted")

@@ -159,8 +159,16 @@ def test_measures_of_repeated_words_and_lines(spark):
 def test_lines_of_many_documents_deplete_them(spark):
     line = " ".join(f"word{i}" for i in range(60))
     rows = [(i, f"{line}\nown{i}", "en", "host") for i in range(6)] + [(9, line.replace("word", "other"), "en", "host")]
-    found = quality_rules.apply_rules(documents(spark, rows), most_documents=5).collect()
-    assert {r.doc_id for r in found if r.kept} == {9}
+    found = {r.doc_id for r in quality_rules.apply_rules(documents(spark, rows)).collect() if r.kept}
+    assert 9 in found and len(found) == 2
+
+
+def test_one_of_many_near_copies_stays(spark):
+    copy = " ".join(f"word{i}" for i in range(60))
+    own = lambda i: " ".join(f"own{i}x{k}" for k in range(60))
+    rows = [(i, f"{copy}\nlast {i}" if i < 21 else own(i), "en", "host") for i in range(100)] + [(200 + i, own(i), "en", "small") for i in range(3)]
+    found = [r.doc_id for r in quality_rules.apply_rules(documents(spark, rows)).collect() if r.kept]
+    assert len([i for i in found if i < 21]) == 1 and len(found) == 1 + 79 + 3
 
 
 def test_boilerplate_does_not_depend_on_the_size_of_a_host(spark):
@@ -168,7 +176,9 @@ def test_boilerplate_does_not_depend_on_the_size_of_a_host(spark):
     own = lambda i: " ".join(f"own{i}x{k}" for k in range(60))
     rows = [(i, f"{line}\nown{i}" if i % 2 else own(i), "en", f"host{n}") for n in (40, 400) for i in range(n)]
     found = quality_rules.apply_rules(documents(spark, rows)).collect()
-    assert len(found) == 440 and all(r.kept == (r.doc_id % 2 == 0) for r in found)
+    # Of the texts with the common line, one of each host keeps it.
+    assert len(found) == 440 and all(r.kept for r in found if r.doc_id % 2 == 0)
+    assert sorted(r.source for r in found if r.kept and r.doc_id % 2) == ["host40", "host400"]
 
 
 def test_every_occurrence_of_a_common_line_is_removed(spark):
@@ -176,7 +186,9 @@ def test_every_occurrence_of_a_common_line_is_removed(spark):
     text = lambda i: "\n".join([words("menu", 10)] * 4 + [words("footer", 35), words(f"own{i}x", 25)])
     rows = [(i, text(i % 12), "en", "host" if i < 13 else None) for i in range(26)]
     found = quality_rules.apply_rules(documents(spark, rows)).collect()
-    assert len(found) == 26 and {(r.n_words, r.removed_words, r.base_failed, r.kept) for r in found} == {(100, 75, False, False)}
+    first = [r.text for r in found if r.kept]
+    assert len(found) == 26 and {(r.n_words, r.removed_words, r.base_failed) for r in found if r.text not in first} == {(100, 75, False)}
+    assert len(set(first)) == 1 and all(r.removed_words == 0 for r in found if r.kept)
 
 
 def test_personal_data_by_rule(spark):
@@ -191,9 +203,19 @@ def test_loosely_written_addresses_are_added(spark):
     # Invented addresses and numbers.
     rows = [(i, f"Mail {'ab' * (i % 5 + 1)}{i if i % 2 else ''}@{'mail.' * (i % 3)}example.com, order {i * 7919} of 2024-01-{i % 28 + 1:02}", "en", "s")
             for i in range(90)]
-    text = "Write to jane (at) example (dot) com or call 12 34"
-    found = personal_data.find_personal_data(documents(spark, [*rows, (100, text, "en", "s")])).filter("size(added) > 0").collect()
-    assert [(r.doc_id, [text[s.start:s.end] for s in r.added]) for r in found] == [(100, ["jane (at) example (dot) com"])]
+    addresses = ["jane (at) example (dot) com", "JANE (AT) example (DOT) com", "joe[at]mail.example.com"]
+    others = ["met (at) hotel.lobby", "section [at] page.two", "f(at) x.y"]
+    texts = {100 + i: f"Write to {text} or call 12 34" for i, text in enumerate(addresses + others)}
+    found = personal_data.find_personal_data(documents(spark, [*rows, *((i, text, "en", "s") for i, text in texts.items())]))
+    added = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.added] for r in found.filter("size(added) > 0").collect()}
+    assert added == {100 + i: [text] for i, text in enumerate(addresses)}
+
+
+def test_spans_of_a_text_with_very_many_numbers(spark):
+    # Invented numbers; addresses of machines lie between them.
+    text = " x ".join(f"é{i}" if i % 5 else f"10.0.{i % 256}.7" for i in range(40_000))
+    row = personal_data.find_personal_data(documents(spark, [(1, text, None, None)])).first()
+    assert [(s.start, s.end) for s in row.ip] == [m.span() for m in re.finditer(r"10\.0\.[0-9]+\.7", text)]
 
 
 def test_secrets_by_rule_and_network(spark):
@@ -240,6 +262,16 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert all(r.predicted == r.doc_id % 2 for r in quality_ranking.rank(documents(spark, new), ranking).collect())
 
 
+def test_texts_of_an_unknown_language_are_rejected():
+    draw = random.Random(9)
+    words = {name: ["".join(draw.choices(letters, k=draw.randrange(3, 8))) for _ in range(150)]
+             for name, letters in {"a": "aeioustr", "b": "aeiklmno", "c": "aeuvwxyz", "d": "aeobcdfg"}.items()}
+    texts = lambda name, n: [" ".join(draw.choices(words[name], k=40)) for _ in range(n)]
+    model = language.train(sum((texts(name, 100) for name in "abc"), []), [name for name in "abc" for _ in range(100)])
+    accepted = lambda name: sum(model.judge(text)[1] for text in texts(name, 200))
+    assert all(accepted(name) >= 199 for name in "abc") and accepted("d") < 20
+
+
 def test_page_layout():
     page = ("<head><title>t</title><style>p{}</style></head><p>one <b>two</b><p hidden>no<p>three<br>four<ol><li>a<li>b</ol>"
             "<table><tr><td>x<td>long<tr><td>yyy<td>z</table><div style='display: none'>no</div>end")
