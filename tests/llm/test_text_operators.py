@@ -191,6 +191,21 @@ def test_every_occurrence_of_a_common_line_is_removed(spark):
     assert len(set(first)) == 1 and all(r.removed_words == 0 for r in found if r.kept)
 
 
+def test_rules_judge_what_is_left_without_common_lines(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    # Of 100 words, 40 and 60 are left; of the last text's 120 words, 60 that say the same over and over.
+    own = lambda i: [words(f"own{i}x", 40), words(f"own{i}x", 60), f"{'on and on ' * 20}{i}"][i % 3]
+    menu = lambda i: words("menu", 60 if i % 3 != 1 else 40)
+    rows = [(i, f"{menu(i)}\n{own(i)}\n{i}", "en", f"host{i % 3}") for i in range(30)] + [(99, None, "en", "host0")]
+    found = quality_rules.apply_rules(documents(spark, rows)).collect()
+    assert len(found) == 31 and not any(r.base_failed for r in found if r.text)
+    whole = [r for r in found if r.text and r.removed_words == 0]
+    assert sorted(r.source for r in whole) == ["host0", "host1", "host2"] and all(r.kept and r.clean_text == r.text for r in whole)
+    for r in found:
+        if r.text and r not in whole:
+            assert r.clean_text == f"{own(r.doc_id)}\n{r.doc_id}" and r.kept == (r.source == "host1")
+
+
 def test_personal_data_by_rule(spark):
     text = "a.b@x.example.com 10.0.0.256 10.0.0.1 +1 (017) 555-7713 é4111 1111 1111 1111 4111111111111112"
     found = personal_data.find_personal_data(documents(spark, [(1, text, None, None), (2, None, None, None)])).orderBy("doc_id").collect()
