@@ -277,6 +277,31 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert all(r.predicted == r.doc_id % 2 for r in quality_ranking.rank(documents(spark, new), ranking).collect())
 
 
+def test_quality_is_learned_from_all_labelled_documents(spark):
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choices("abcdefgh", k=draw.randrange(2, 12)))
+    rows = [(i, " ".join(word() for _ in range(draw.randrange(5, 40))), None, None) for i in range(12_000)]
+    # Longer texts are good more often; the kinds overlap.
+    labels = [(i, int(len(text) + draw.gauss(0, 60) > 130)) for i, text, *_ in rows]
+    docs = documents(spark, rows)
+    model = quality_ranking.train_on(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    # As many are predicted good as are labelled good, which a part of the labels would not tell so closely.
+    assert abs(quality_ranking.rank(docs, model).filter("predicted = 1").count() - sum(good for _, good in labels)) <= 3
+
+
+def test_every_good_document_is_compared_with_every_bad_one(spark):
+    draw = np.random.default_rng(2)
+    values, good = draw.random((60, 3)), draw.random(60) < 0.3
+    model = quality_ranking.RankingModel(np.zeros((3, 1)), np.ones((3, 1)), np.array([2.0, -1.0, 0.5]), 0.0, 1.0)
+    squares = np.stack([values[good == kind].T @ values[good == kind] / (good == kind).sum() for kind in (False, True)])
+    rows = spark.createDataFrame([(bool(g), v.tolist()) for g, v in zip(good, values)], "good boolean, values array<double>")
+    loss, gradient, _ = quality_ranking._compare(model, rows, squares, np.array([(~good).sum(), good.sum()]))
+    pairs = (values[good][:, None] - values[~good]).reshape(-1, 3)
+    ahead, ridge = pairs @ model.weights, quality_ranking.RIDGE
+    assert np.isclose(loss, np.log1p(np.exp(-ahead)).mean() + ridge / 2 * model.weights @ model.weights, atol=1e-4)
+    assert np.allclose(gradient, -(pairs / (1 + np.exp(ahead))[:, None]).mean(0) + ridge * model.weights, atol=1e-4)
+
+
 def test_texts_of_an_unknown_language_are_rejected():
     draw = random.Random(9)
     words = {name: ["".join(draw.choices(letters, k=draw.randrange(3, 8))) for _ in range(150)]
