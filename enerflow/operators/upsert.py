@@ -4,12 +4,13 @@ A keyed table is stored partitioned by a column ``part`` computed from each
 row: a hash bucket of the series key (``by_bucket``) when a change can affect
 a whole series, or the trade month (``by_month``) when rows only depend on
 others of the same month. Merging a batch reads only the partitions the batch
-touches (partition pruning), rebuilds them with a caller-supplied function,
-stages the result under the shared checkpoint folder (the table cannot be
-overwritten while it is being read) and then overwrites just those partitions (dynamic partition overwrite). Re-running a merge, or
-resuming one that stopped between the staging write and the overwrite, yields
-the same table, because the rebuild is a pure function of (current rows,
-batch rows) that is idempotent for a repeated batch.
+touches (partition pruning), rebuilds them with a caller-supplied function
+and overwrites just those partitions (dynamic partition overwrite). Spark
+replaces their files only once all new ones are written, so the table can be
+read by the job that overwrites it, and a failed job leaves it as it was.
+Re-running or resuming a merge yields the same table, because the rebuild is
+a pure function of (current rows, batch rows) that is idempotent for a
+repeated batch.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from enerflow.session import remove_scratch, scratch_path
-
 PART = "part"
 # Stands for the month of rows without a date, so that filters and joins on months find them.
 UNDATED = "0000-00"
@@ -75,7 +74,7 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType,
 
 
 def overwrite_partitions(df: DataFrame, root: str) -> None:
-    """Replace exactly the partitions present in ``df`` (which carries ``part``).
+    """Replace exactly the partitions present in ``df`` (which carries ``part`` and may read the table itself).
     Rows are dealt by partition, and adaptive execution splits large ones over several tasks."""
     (df.hint("rebalance", F.col(PART)).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(root))
@@ -107,9 +106,6 @@ def merge_batch(spark: SparkSession, root: str, schema: T.StructType, batch: Dat
     stored = spark.read.schema(_with_part(schema, part)).parquet(root)
     current = stored.filter(F.col(PART).isin(touched))
     rebuilt = rebuild(current.drop(PART), tagged.drop(PART))
-    staged = scratch_path(spark, "merge-out")
-    rebuilt.withColumn(PART, part.expr).write.mode("overwrite").parquet(staged)
-    overwrite_partitions(spark.read.parquet(staged), root)
-    remove_scratch(spark, staged)
+    overwrite_partitions(rebuilt.withColumn(PART, part.expr), root)
     tagged.unpersist()
     return touched

@@ -5,9 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from enerflow import jobs
+from enerflow.operators import upsert
 from enerflow.operators.dedup import latest_per_key
 from enerflow.plans import clean, merge, refresh
 from enerflow.sources.sinks import read_current, replace_table
@@ -21,6 +25,37 @@ def rows_of(df):
                   key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
+@pytest.fixture()
+def written(monkeypatch):
+    """The folders written to as Parquet, in order."""
+    folders, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        folders.append(path)
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return folders
+
+
+def test_merge_writes_rows_only_to_the_table(spark, scratch, written):
+    root, part, schema = os.path.join(scratch, "table"), upsert.by_month("day"), "key string, day string, value int"
+    rows = spark.createDataFrame([("a", "2024-01-01", 1), ("a", "2024-02-01", 2), (None, None, 3)], schema)
+    upsert.write_partitioned(rows, root, part)
+    batch = spark.createDataFrame([("a", "2024-02-02", 4), (None, None, 5)], schema)
+    written.clear()
+    touched = upsert.merge_batch(spark, root, rows.schema, batch, part, lambda current, new: current.unionByName(new))
+    assert written == [root]
+    assert sorted(touched) == [upsert.UNDATED, "2024-02"]
+    merged = rows_of(rows.unionByName(batch))
+    assert rows_of(upsert.read_partitioned(spark, root, rows.schema, part)) == merged
+    # A merge that fails while it reads and rewrites the table leaves it as it was.
+    broken = F.when(F.col("value") == 5, F.raise_error(F.lit("broken"))).otherwise(F.col("value")).cast("int")
+    with pytest.raises(PySparkException, match="broken"):
+        upsert.merge_batch(spark, root, rows.schema, batch, part, lambda current, _: current.withColumn("value", broken))
+    assert rows_of(upsert.read_partitioned(spark, root, rows.schema, part)) == merged
+
+
 def test_price_merge_is_idempotent(spark, scratch):
     t = Tables(spark, data_dir("sf0.001"))
     root = os.path.join(scratch, "prices")
