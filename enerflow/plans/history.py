crisis_report_history: only quotes of crisis days are shuffled, and rates join in one pass

Symptom: the whole price history was shuffled twice and sorted twice more, though only days inside a crisis window reach a report.
Evidence: on 0.09 GB, 2,526,009 price rows were ranked and read again by two branches, one for dollar prices and one for prices that need a rate.
Fix: quotes of other days are dropped before the first shuffle, except malformed prices, which still fail the job. One left join adds the rates, in place of two branches and a union.
Effect: at 1 GB of input CPU 1433 -> 1203 s, shuffle 1.75 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 72 -> 72 s, peak JVM execution memory of a task 672 -> 235 MB; at 6 GB of input CPU 11036 -> 8254 s, shuffle 15.72 -> 10.30 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 48 -> 49 s, peak JVM execution memory of a task 675 -> 340 MB; with hot keys, at 1 GB of input CPU 1455 -> 1134 s, shuffle 1.75 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 71 -> 64 s, peak JVM execution memory of a task 672 -> 235 MB.

@@ -54,19 +54,31 @@ def _rate_versions(fx_quotes: DataFrame) -> DataFrame:
         F.col("known_from").alias("rate_from"), F.lead("known_from").over(series).alias("rate_to"))
 
 
-def usd_versions(price_quotes: DataFrame, instruments: DataFrame, fx_quotes: DataFrame) -> DataFrame:
-    """Every US-dollar close of known instruments and the days on which it was known."""
-    quotes = price_quotes.select("ticker", strict_date("trade_date").alias("trade_date"),
-                                 strict_decimal("close_price").alias("close_price"), "api_fetched_at")
-    quotes = quotes.join(instruments.select("ticker"), "ticker", "left_semi")
+def quotes_within(price_quotes: DataFrame, windows: DataFrame) -> DataFrame:
+    """The quotes of days inside any window.
+
+    A price that is not a number stays whatever its day, so that it fails the job and does not go unseen.
+    """
+    start, end = F.col("analysis_window_start"), F.col("analysis_window_end")
+    days = windows.select(F.explode(F.when(start <= end, F.sequence(start, end))).alias("_day")).distinct()
+    malformed = F.col("close_price").isNotNull() & F.col("close_price").try_cast("decimal(18,6)").isNull()
+    return (price_quotes.join(F.broadcast(days), strict_date("trade_date") == F.col("_day"), "left")
+            .filter(F.col("_day").isNotNull() | malformed).drop("_day"))
+
+
+def usd_versions(price_quotes: DataFrame, instruments: DataFrame, fx_quotes: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every US-dollar close of known instruments inside any window and the days on which it was known."""
+    known = price_quotes.join(instruments.select("ticker"), "ticker", "left_semi")
+    quotes = quotes_within(known, windows).select(
+        "ticker", strict_date("trade_date").alias("trade_date"), strict_decimal("close_price").alias("close_price"), "api_fetched_at")
     prices = known_versions(quotes, ["ticker", "trade_date"], "close_price").join(instruments.select("ticker", "currency"), "ticker")
     needs_rate = F.coalesce(F.col("currency").isin("INR", "EUR"), F.lit(False))
-    none = F.lit(None)
-    plain = prices.filter(~needs_rate).withColumns({"usd_inr": none.cast("decimal(18,6)"), "eur_inr": none.cast("decimal(18,6)")})
+    rates = _rate_versions(fx_quotes).withColumnRenamed("trade_date", "_day")
     start, end = F.greatest("known_from", "rate_from"), F.least("known_to", "rate_to")
-    restated = prices.filter(needs_rate).join(_rate_versions(fx_quotes), "trade_date").withColumns(
-        {"known_from": start, "known_to": end}).filter(F.col("known_to").isNull() | (F.col("known_from") < F.col("known_to")))
-    found = plain.unionByName(restated.select(*plain.columns))
+    # Prices that need no rate match none and keep their own days: greatest and least pass over NULL.
+    found = (prices.join(rates, needs_rate & (F.col("trade_date") == F.col("_day")), "left")
+             .filter(~needs_rate | (F.col("_day").isNotNull() & (end.isNull() | (start < end))))
+             .withColumns({"known_from": start, "known_to": end}))
     price = usd_close("close_price", "currency", "usd_inr", "eur_inr").alias("close_price_usd")
     return found.select("ticker", "trade_date", price, "known_from", "known_to").filter("close_price_usd is not null")
 
@@ -114,7 +126,7 @@ def crisis_report_history(events: DataFrame, instruments: DataFrame, price_quote
     come from one scan. A task holds the closes of one instrument in one crisis, with their revisions.
     """
     windows = crisis_windows(events, as_of, pad_days).select("crisis_id", "analysis_window_start", "analysis_window_end")
-    closes = interval_join(usd_versions(price_quotes, instruments, fx_quotes), windows, "trade_date",
+    closes = interval_join(usd_versions(price_quotes, instruments, fx_quotes, windows), windows, "trade_date",
                            "analysis_window_start", "analysis_window_end", broadcast_windows=True)
     closes = closes.select(
         "crisis_id", "ticker", F.unix_date("trade_date").alias("date"), (F.col("close_price_usd") * MILLION).cast("bigint").alias("price"),

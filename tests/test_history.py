@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from enerflow.plans import clean, crisis, history
@@ -31,6 +32,7 @@ def test_history_reproduces_past_reports(spark, folder):
         assert rows_of(found.filter(stood).select(*COLUMNS)) == rows_of(_report_of(t, day)), day
     again = found.groupBy("crisis_id", "ticker", "known_from").count().filter("count > 1")
     assert again.isEmpty() and found.filter("known_to <= known_from").isEmpty()
+    found.unpersist()
 
 
 def test_revised_rates_and_withdrawn_prices_begin_versions(spark):
@@ -48,3 +50,29 @@ def test_revised_rates_and_withdrawn_prices_begin_versions(spark):
     shown = [(r.ticker, r.known_from.day, r.known_to and r.known_to.day, float(r.pre_crisis_price), float(r.post_crisis_price), r.crisis_return_pct)
              for r in found.orderBy("ticker", "known_from").collect()]
     assert shown == [("A", 3, 5, 1.25, 1.25, 0.0), ("A", 5, 7, 2.0, 2.0, 0.0), ("B", 1, 3, 5.0, 5.0, 0.0), ("B", 3, None, 5.0, 9.0, 80.0)]
+
+
+def test_only_quotes_of_crisis_days_are_followed(spark):
+    # Quotes and crises made up for the test; the second crisis ends before it starts.
+    day = dt.date
+    windows = spark.createDataFrame([(1, day(2024, 4, 2), day(2024, 4, 4)), (2, day(2024, 6, 9), day(2024, 6, 1)), (3, day(2024, 4, 4), day(2024, 4, 5))],
+                                    "crisis_id long, analysis_window_start date, analysis_window_end date")
+    instruments = spark.createDataFrame([("A", "USD")], "ticker string, currency string")
+    loaded = dt.datetime(2024, 7, 1)
+    schema = "ticker string, trade_date string, close_price string, api_fetched_at timestamp"
+    dates = ["2024-04-01", "2024-04-02", "2024-04-04", "2024-04-05", "2024-04-06", "2024-06-05", None]
+    quotes = spark.createDataFrame([("A", date, "5", loaded) for date in dates], schema)
+    rates = spark.createDataFrame([], "currency_pair string, trade_date string, close_rate string, api_fetched_at timestamp")
+    found = history.usd_versions(quotes, instruments, rates, windows)
+    assert sorted(r.trade_date for r in found.collect()) == [day(2024, 4, 2), day(2024, 4, 4), day(2024, 4, 5)]
+    # Malformed texts fail the job on any day.
+    for bad in (("A", "2024-04-01", "n/a", loaded), ("A", "soon", "5", loaded)):
+        with pytest.raises(PySparkException):
+            history.usd_versions(quotes.unionByName(spark.createDataFrame([bad], schema)), instruments, rates, windows).collect()
+
+
+def test_series_of_loads_are_ordered_once(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    found = history.crisis_report_history(t.crisis_events, t.instruments, t.price_quotes, t.fx_quotes)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [lag(") == 2  # prices and rates
