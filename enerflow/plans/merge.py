@@ -29,7 +29,6 @@ from enerflow.operators.upsert import (
     with_part_schema,
     write_partitioned,
 )
-from enerflow.session import remove_scratch, scratch_path
 from enerflow.plans import clean
 from enerflow.plans.clean import CLEAN_FX_RATES_SQL, CLEAN_STOCK_PRICES_SQL
 
@@ -115,7 +114,8 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
     table, index = f"{root}/table", f"{root}/index"
     typed = clean.type_quotes(clean.latest_known_quotes(batch_quotes, instruments))
     fresh = clean.price_rows(typed, instruments, fx_rates).withColumn("month", month_of("trade_date")).persist()
-    idx = read_partitioned(spark, index, INDEX_SCHEMA, _index_month())
+    indexed = spark.read.schema(with_part_schema(INDEX_SCHEMA, _index_month())).parquet(index)
+    idx = indexed.drop(PART)
 
     touched = fresh.select("ticker", "month").distinct()
     following = asof_lookup(touched, idx, ["ticker"], "month", "month", [], "next_",
@@ -126,8 +126,12 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
                .distinct())
     # Trade months, bounded by the calendar: as literals they let the scan skip all others.
     months_to_rewrite = [row["month"] for row in rewrite.collect()]
-    stored = spark.read.schema(with_part_schema(CLEAN_PRICE_SCHEMA, _month())).parquet(table)
-    current = stored.filter(F.col(PART).isin(months_to_rewrite)).withColumnRenamed(PART, "month")
+
+    def rewritten_months() -> DataFrame:
+        stored = spark.read.schema(with_part_schema(CLEAN_PRICE_SCHEMA, _month())).parquet(table)
+        return stored.filter(F.col(PART).isin(months_to_rewrite))
+
+    current = rewritten_months().withColumnRenamed(PART, "month")
     tickers = fresh.select("ticker").distinct()
     unchanged = current.join(tickers, "ticker", "left_anti")
     kept = (current.join(tickers, "ticker", "left_semi")
@@ -135,8 +139,10 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
     rows = (kept.drop("daily_return_pct", "is_valid").unionByName(fresh)
             .withColumn("_context", F.lit(False)))
     # The row before each rewritten month of a batch instrument, when that row
-    # lies in a month that is not rewritten: context for the first return.
-    months = rows.select("ticker", "month").distinct()
+    # lies in a month that is not rewritten: context for the first return. The
+    # index and the batch know the instrument's months, without its price rows.
+    months = (indexed.filter(F.col(PART).isin(months_to_rewrite)).join(tickers, "ticker", "left_semi")
+              .select("ticker", "month").unionByName(touched).distinct())
     before = asof_lookup(months, idx.select("ticker", "month", "last_date", "last_close"),
                          ["ticker"], "month", "month", ["last_date", "last_close"], "prev_",
                          strict=True)
@@ -154,12 +160,8 @@ def merge_price_rows(spark: SparkSession, root: str, batch_quotes: DataFrame,
     new_rows = (recomputed.select(*clean.CLEAN_PRICE_COLUMNS)
                 .unionByName(unchanged.select(*clean.CLEAN_PRICE_COLUMNS))
                 .withColumn(PART, _month().expr))
-    staged = scratch_path(spark, "merge-prices")
-    new_rows.write.parquet(staged)
-    staged_rows = spark.read.parquet(staged)
-    overwrite_partitions(staged_rows, table)
-    overwrite_partitions(month_index(staged_rows.drop(PART)).withColumn(PART, _index_month().expr), index)
-    remove_scratch(spark, staged)
+    overwrite_partitions(new_rows, table)
+    overwrite_partitions(month_index(rewritten_months().drop(PART)).withColumn(PART, _index_month().expr), index)
     fresh.unpersist()
     return read_price_table(spark, root)
 

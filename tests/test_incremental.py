@@ -56,6 +56,18 @@ def test_merge_writes_rows_only_to_the_table(spark, scratch, written):
     assert rows_of(upsert.read_partitioned(spark, root, rows.schema, part)) == merged
 
 
+def test_price_merge_writes_rows_only_to_the_table_and_its_index(spark, scratch, written):
+    t = Tables(spark, data_dir("sf0.001"))
+    root, fx = os.path.join(scratch, "prices"), clean.clean_fx_rates(t.fx_quotes)
+    before, batch = merge.split_at(t.price_quotes, merge.DEFAULT_CUTOFF)
+    merge.write_price_table(clean.clean_stock_prices(before, t.instruments, fx), root)
+    written.clear()
+    merged = merge.merge_price_rows(spark, root, batch, t.instruments, fx)
+    assert written == [f"{root}/table", f"{root}/index"]
+    index = merge.read_partitioned(spark, f"{root}/index", merge.INDEX_SCHEMA, upsert.by_month("month"))
+    assert rows_of(index) == rows_of(merge.month_index(merged))
+
+
 def test_price_merge_is_idempotent(spark, scratch):
     t = Tables(spark, data_dir("sf0.001"))
     root = os.path.join(scratch, "prices")
